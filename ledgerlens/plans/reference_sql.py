@@ -1,0 +1,61 @@
+"""DuckDB SQL stating what the ledger jobs return, used to test them.
+
+Each constant is a complete query over views named after the stored tables
+(``ledger_lines``, ``insurers``, ...).  The typed-ledger fragment reads dates
+and balances by the same rules as :mod:`ledgerlens.functions.cleaning`.
+"""
+
+MISSING_TOKENS_SQL = (
+    "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+)
+
+
+def _amount(col: str) -> str:
+    return (
+        f"CASE WHEN {col} IS NULL OR {col} IN ({MISSING_TOKENS_SQL}) THEN NULL "
+        f"ELSE TRY_CAST(trim(replace({col}, ',', '.'), ' ') AS DECIMAL(18,2)) END"
+    )
+
+
+TYPED_LEDGER_SQL = f"""
+SELECT *,
+  trim(reg_ans, ' ') AS k,
+  COALESCE(TRY_STRPTIME(trim(data, ' '), '%Y-%m-%d'), TRY_STRPTIME(trim(data, ' '), '%d/%m/%Y'))::DATE AS d,
+  {_amount('vl_saldo_inicial')} AS o,
+  {_amount('vl_saldo_final')} AS c
+FROM ledger_lines
+"""
+
+CLAIMS_FILTER_SQL = (
+    "descricao LIKE '%EVENTOS/ SINISTROS CONHECIDOS OU AVISADOS%' AND descricao LIKE '%MEDICO HOSPITALAR%'"
+)
+
+
+def _ranking(period_sql: str, diff: str, key: str, total: str, claims: bool, k: int = 10) -> str:
+    account = f"AND {CLAIMS_FILTER_SQL}" if claims else ""
+    return f"""
+WITH t AS ({TYPED_LEDGER_SQL}),
+g AS (
+  SELECT t.reg_ans, r.cnpj, r.razao_social, SUM({diff}) AS total
+  FROM t LEFT JOIN insurers r ON t.k = trim(r.registro_ans, ' ')
+  WHERE t.d IS NOT NULL AND {period_sql} {account}
+  GROUP BY t.reg_ans, r.cnpj, r.razao_social
+)
+SELECT reg_ans AS {key}, COALESCE(cnpj, 'NÃO INFORMADO') AS cnpj,
+       COALESCE(razao_social, 'NÃO INFORMADO') AS razao_social, CAST(total AS DOUBLE) AS {total}
+FROM g
+ORDER BY total DESC NULLS FIRST, reg_ans ASC NULLS LAST, g.cnpj ASC NULLS LAST, g.razao_social ASC NULLS LAST
+LIMIT {k}
+"""
+
+
+TOP_CLAIMS_TRAILING_MONTHS_SQL = _ranking(
+    "t.d >= DATE '2024-10-15'", "t.o - t.c", "operadora", "total_despesa", True
+)
+TOP_CLAIMS_PREVIOUS_QUARTER_SQL = _ranking(
+    "t.d >= DATE '2024-10-01' AND t.d < DATE '2025-01-01'", "t.o - t.c", "operadora", "total_despesa", True
+)
+TOP_EXPENSE_PREVIOUS_YEAR_SQL = _ranking(
+    "t.d >= DATE '2024-01-01' AND t.d < DATE '2025-01-01'", "t.c - t.o", "reg_ans", "despesa", False
+)
