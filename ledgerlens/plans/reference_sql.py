@@ -59,3 +59,293 @@ TOP_CLAIMS_PREVIOUS_QUARTER_SQL = _ranking(
 TOP_EXPENSE_PREVIOUS_YEAR_SQL = _ranking(
     "t.d >= DATE '2024-01-01' AND t.d < DATE '2025-01-01'", "t.c - t.o", "reg_ans", "despesa", False
 )
+
+# Per-key, per-period aggregates -------------------------------------------
+
+_QUARTER_ROWS = f"""
+SELECT *, year(d) AS y, quarter(d) AS q, year(d) * 4 + quarter(d) - 1 AS qi
+FROM ({TYPED_LEDGER_SQL}) WHERE d IS NOT NULL
+"""
+
+CLAIMS_BY_INSURER_QUARTER_SQL = f"""
+SELECT k AS reg_ans, y AS year, q AS quarter, CAST(SUM(o - c) AS DOUBLE) AS claims, COUNT(*) AS lines
+FROM ({_QUARTER_ROWS}) WHERE {CLAIMS_FILTER_SQL}
+GROUP BY k, y, q
+"""
+
+_CLAIMS_EXACT = f"""
+SELECT k AS reg_ans, y AS year, q AS quarter, qi, SUM(o - c) AS claims
+FROM ({_QUARTER_ROWS}) WHERE {CLAIMS_FILTER_SQL}
+GROUP BY k, y, q, qi
+"""
+
+EXPENSE_BY_INSURER_YEAR_SQL = f"""
+SELECT k AS reg_ans, year(d) AS year, CAST(SUM(c - o) AS DOUBLE) AS despesa, COUNT(*) AS lines
+FROM ({TYPED_LEDGER_SQL}) WHERE d IS NOT NULL
+GROUP BY k, year(d)
+"""
+
+BALANCE_BY_ACCOUNT_QUARTER_SQL = f"""
+SELECT cd_conta_contabil, y AS year, q AS quarter, CAST(SUM(o) AS DOUBLE) AS opening,
+       CAST(SUM(c) AS DOUBLE) AS closing, COUNT(*) AS lines
+FROM ({_QUARTER_ROWS}) GROUP BY cd_conta_contabil, y, q
+"""
+
+TOP_CLAIMS_EACH_QUARTER_SQL = f"""
+SELECT year, quarter, rank, reg_ans, claims FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter
+         ORDER BY claims DESC NULLS FIRST, reg_ans ASC NULLS LAST) AS INTEGER) AS rank
+  FROM ({CLAIMS_BY_INSURER_QUARTER_SQL})) WHERE rank <= 10
+"""
+
+TOP_EXPENSE_EACH_YEAR_SQL = f"""
+SELECT year, rank, reg_ans, despesa FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year
+         ORDER BY despesa DESC NULLS FIRST, reg_ans ASC NULLS LAST) AS INTEGER) AS rank
+  FROM ({EXPENSE_BY_INSURER_YEAR_SQL})) WHERE rank <= 10
+"""
+
+CLAIMS_MARKET_SHARE_SQL = f"""
+SELECT reg_ans, year, quarter, CAST(claims AS DOUBLE) AS claims,
+  CASE WHEN SUM(claims) OVER (PARTITION BY year, quarter) <> 0
+       THEN CAST(claims AS DOUBLE) / CAST(SUM(claims) OVER (PARTITION BY year, quarter) AS DOUBLE) END AS share
+FROM ({_CLAIMS_EXACT})
+"""
+
+CLAIMS_QUARTER_OVER_QUARTER_SQL = f"""
+SELECT a.reg_ans, a.year, a.quarter, CAST(a.claims AS DOUBLE) AS claims, CAST(b.claims AS DOUBLE) AS prev_claims,
+       CAST(a.claims - b.claims AS DOUBLE) AS change
+FROM ({_CLAIMS_EXACT}) a LEFT JOIN ({_CLAIMS_EXACT}) b
+  ON a.reg_ans IS NOT DISTINCT FROM b.reg_ans AND b.qi = a.qi - 1
+"""
+
+CLAIMS_TRAILING_FOUR_QUARTERS_SQL = f"""
+SELECT a.reg_ans, a.year, a.quarter, CAST(SUM(b.claims) AS DOUBLE) AS claims_4q,
+       CAST(COUNT(*) AS INTEGER) AS quarters_present
+FROM ({_CLAIMS_EXACT}) a JOIN ({_CLAIMS_EXACT}) b
+  ON a.reg_ans IS NOT DISTINCT FROM b.reg_ans AND b.qi BETWEEN a.qi - 3 AND a.qi
+GROUP BY a.reg_ans, a.year, a.quarter
+"""
+
+CLAIMS_RANK_PREVIOUS_QUARTER_SQL = _ranking(
+    "t.d >= DATE '2024-10-01' AND t.d < DATE '2025-01-01'", "t.o - t.c", "operadora", "total_despesa", True,
+    k=1000000000,
+).replace(
+    "SELECT reg_ans AS operadora,",
+    "SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS FIRST, reg_ans ASC NULLS LAST, "
+    "g.cnpj ASC NULLS LAST, g.razao_social ASC NULLS LAST) AS INTEGER) AS rank, reg_ans AS operadora,",
+)
+
+CLAIMS_RANK_MOVEMENT_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter
+         ORDER BY claims DESC NULLS FIRST, reg_ans ASC NULLS LAST) AS INTEGER) AS rk
+  FROM ({CLAIMS_BY_INSURER_QUARTER_SQL}))
+SELECT a.reg_ans, a.claims AS claims_now, a.rk AS rank_now, b.rk AS rank_before, b.rk - a.rk AS moved
+FROM r a LEFT JOIN r b ON a.reg_ans IS NOT DISTINCT FROM b.reg_ans AND b.year = 2024 AND b.quarter = 3
+WHERE a.year = 2024 AND a.quarter = 4
+"""
+
+PARSE_LEDGER_VALUES_SQL = f"""
+SELECT d AS data, k AS reg_ans, cd_conta_contabil, descricao, o AS vl_saldo_inicial, c AS vl_saldo_final,
+       source_file, row_no
+FROM ({TYPED_LEDGER_SQL})
+"""
+
+
+def _missing(col: str) -> str:
+    return f"({col} IS NULL OR {col} IN ({MISSING_TOKENS_SQL}))"
+
+
+QUARANTINE_LEDGER_ROWS_SQL = f"""
+SELECT source_file, row_no,
+  CASE WHEN NOT {_missing('data')} AND d IS NULL THEN 'date' ELSE 'amount' END AS reason,
+  concat_ws(';', COALESCE(data, ''), COALESCE(reg_ans, ''), COALESCE(cd_conta_contabil, ''),
+            COALESCE(descricao, ''), COALESCE(vl_saldo_inicial, ''), COALESCE(vl_saldo_final, '')) AS raw
+FROM ({TYPED_LEDGER_SQL})
+WHERE (NOT {_missing('data')} AND d IS NULL)
+   OR (NOT {_missing('vl_saldo_inicial')} AND o IS NULL)
+   OR (NOT {_missing('vl_saldo_final')} AND c IS NULL)
+"""
+
+DEDUPE_RELOADED_LEDGER_SQL = """
+SELECT DISTINCT ON (source_file, row_no) * FROM ledger_lines
+"""
+
+WRITE_PARTITIONED_LEDGER_SQL = f"""
+SELECT *, CAST(year(data) AS INTEGER) AS year, CAST(quarter(data) AS INTEGER) AS quarter
+FROM ({PARSE_LEDGER_VALUES_SQL})
+"""
+
+REGISTRY_CURRENT_SQL = """
+SELECT * REPLACE (trim(registro_ans, ' ') AS registro_ans) FROM insurers
+QUALIFY id = max(id) OVER (PARTITION BY trim(registro_ans, ' '))
+"""
+
+JOIN_LEDGER_REGISTRY_SQL = """
+SELECT l.*, r.id, r.cnpj, r.razao_social, r.nome_fantasia
+FROM ledger_lines l LEFT JOIN insurers r ON trim(l.reg_ans, ' ') = trim(r.registro_ans, ' ')
+"""
+
+DUPLICATE_REGISTRY_KEYS_SQL = """
+SELECT trim(registro_ans, ' ') AS registro_ans, COUNT(*) AS copies, list_sort(list(id)) AS ids,
+       COUNT(DISTINCT cnpj) AS distinct_cnpj, COUNT(DISTINCT razao_social) AS distinct_names
+FROM insurers GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+PADDED_KEY_VARIANTS_SQL = """
+WITH g AS (SELECT trim(reg_ans, ' ') AS k, reg_ans AS raw_reg_ans, COUNT(*) AS lines
+           FROM ledger_lines WHERE reg_ans IS NOT NULL GROUP BY 1, 2)
+SELECT k AS reg_ans, raw_reg_ans, lines FROM g
+WHERE k IN (SELECT k FROM g GROUP BY k HAVING COUNT(*) >= 2)
+"""
+
+REPEATED_LEDGER_LINES_SQL = """
+SELECT source_file, data, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final,
+       COUNT(*) AS copies, COUNT(DISTINCT row_no) AS row_numbers
+FROM ledger_lines
+GROUP BY source_file, data, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final
+HAVING COUNT(*) >= 2
+"""
+
+LATE_STATEMENT_ROWS_SQL = f"""
+SELECT DISTINCT ON (source_file, row_no) source_file, row_no, reg_ans, d AS statement_date,
+  CAST(regexp_extract(source_file, '^[^/]*/([1-4])T([0-9]{{4}})', 2) AS INTEGER) AS file_year,
+  CAST(regexp_extract(source_file, '^[^/]*/([1-4])T([0-9]{{4}})', 1) AS INTEGER) AS file_quarter,
+  CAST((file_year * 4 + file_quarter - 1) - (year(d) * 4 + quarter(d) - 1) AS INTEGER) AS quarters_late
+FROM ({TYPED_LEDGER_SQL})
+WHERE d IS NOT NULL AND regexp_matches(source_file, '^[^/]*/[1-4]T[0-9]{{4}}')
+  AND (file_year * 4 + file_quarter - 1) - (year(d) * 4 + quarter(d) - 1) >= 1
+"""
+
+LEDGER_FILE_QUALITY_SQL = f"""
+WITH t AS ({TYPED_LEDGER_SQL}),
+keys AS (SELECT DISTINCT trim(registro_ans, ' ') AS rk FROM insurers)
+SELECT source_file, COUNT(*) AS lines, COUNT(*) - COUNT(DISTINCT row_no) AS reloaded,
+  COUNT(*) FILTER (WHERE NOT {_missing('data')} AND d IS NULL) AS bad_date,
+  COUNT(*) FILTER (WHERE {_missing('data')}) AS missing_date,
+  COUNT(*) FILTER (WHERE (NOT {_missing('vl_saldo_inicial')} AND o IS NULL)
+                      OR (NOT {_missing('vl_saldo_final')} AND c IS NULL)) AS bad_amount,
+  COUNT(*) FILTER (WHERE {_missing('vl_saldo_inicial')} OR {_missing('vl_saldo_final')}) AS missing_amount,
+  COUNT(*) FILTER (WHERE reg_ans <> trim(reg_ans, ' ')) AS padded_key,
+  COUNT(*) FILTER (WHERE reg_ans IS NOT NULL AND trim(reg_ans, ' ') NOT IN (SELECT rk FROM keys)) AS unknown_key
+FROM t GROUP BY source_file
+"""
+
+UNMATCHED_LEDGER_KEYS_SQL = """
+SELECT trim(reg_ans, ' ') AS reg_ans, COUNT(*) AS lines, COUNT(DISTINCT source_file) AS files
+FROM ledger_lines
+WHERE reg_ans IS NOT NULL AND trim(reg_ans, ' ') <> ''
+  AND trim(reg_ans, ' ') NOT IN (SELECT trim(registro_ans, ' ') FROM insurers)
+GROUP BY 1
+"""
+
+FILING_COVERAGE_SQL = f"""
+WITH keys AS (SELECT DISTINCT trim(registro_ans, ' ') AS rk FROM insurers),
+f AS (SELECT DISTINCT k, qi FROM ({_QUARTER_ROWS})),
+s AS (SELECT k, COUNT(*) AS n, MIN(qi) AS a, MAX(qi) AS b FROM f GROUP BY k)
+SELECT rk AS registro_ans, CAST(COALESCE(n, 0) AS INTEGER) AS quarters_filed,
+  CASE WHEN a IS NOT NULL THEN CAST(a // 4 AS VARCHAR) || '-Q' || CAST(a % 4 + 1 AS VARCHAR) END AS first_quarter,
+  CASE WHEN b IS NOT NULL THEN CAST(b // 4 AS VARCHAR) || '-Q' || CAST(b % 4 + 1 AS VARCHAR) END AS last_quarter,
+  CAST(CASE WHEN n IS NULL THEN 0 ELSE b - a + 1 - n END AS INTEGER) AS missing
+FROM keys LEFT JOIN s ON keys.rk = s.k
+"""
+
+INSURERS_WITHOUT_FILINGS_SQL = f"""
+SELECT trim(registro_ans, ' ') AS registro_ans, list_sort(list(id)) AS ids FROM insurers
+WHERE trim(registro_ans, ' ') NOT IN (
+  SELECT k FROM ({TYPED_LEDGER_SQL}) WHERE d >= DATE '2024-10-01' AND d < DATE '2025-01-01' AND k IS NOT NULL)
+GROUP BY 1
+"""
+
+BALANCE_CONTINUITY_BREAKS_SQL = f"""
+WITH t AS (SELECT * FROM ({_QUARTER_ROWS.replace('FROM ledger_lines', 'FROM (SELECT DISTINCT ON (source_file, row_no) * FROM ledger_lines)')})),
+g AS (SELECT k, cd_conta_contabil AS acct, y, q, qi, SUM(c) AS closing, SUM(o) AS opening
+      FROM t GROUP BY k, cd_conta_contabil, y, q, qi)
+SELECT a.k AS reg_ans, a.acct AS cd_conta_contabil, a.y AS year, a.q AS quarter,
+  CAST(a.closing AS DECIMAL(38,2)) AS closing, CAST(b.opening AS DECIMAL(38,2)) AS next_opening,
+  CAST(b.opening - a.closing AS DECIMAL(38,2)) AS difference
+FROM g a JOIN g b ON a.k = b.k AND a.acct = b.acct AND b.qi = a.qi + 1
+WHERE a.closing IS NOT NULL AND b.opening IS NOT NULL AND a.closing <> b.opening
+""".replace("FROM ({TYPED", "FROM ({TYPED")
+
+CLAIMS_ACCOUNTS_CATALOG_SQL = f"""
+SELECT cd_conta_contabil, descricao, COUNT(*) AS lines,
+  COALESCE({CLAIMS_FILTER_SQL}, false) AS is_claims,
+  NOT COALESCE({CLAIMS_FILTER_SQL}, false) AND COALESCE(
+    regexp_replace(upper(strip_accents(descricao)), '\\s+', '', 'g') LIKE '%EVENTOS/SINISTROSCONHECIDOSOUAVISADOS%'
+    AND regexp_replace(upper(strip_accents(descricao)), '\\s+', '', 'g') LIKE '%MEDICOHOSPITALAR%', false) AS near_miss
+FROM ledger_lines GROUP BY cd_conta_contabil, descricao
+"""
+
+CLAIMS_BY_STATE_SQL = f"""
+SELECT r.uf, CAST(SUM(t.o - t.c) AS DOUBLE) AS claims, COUNT(DISTINCT t.k) AS insurers, COUNT(*) AS lines
+FROM ({TYPED_LEDGER_SQL}) t LEFT JOIN insurers r ON t.k = trim(r.registro_ans, ' ')
+WHERE t.d >= DATE '2024-10-01' AND t.d < DATE '2025-01-01' AND {CLAIMS_FILTER_SQL}
+GROUP BY r.uf
+"""
+
+LANDED_DUPLICATES_SQL = """
+SELECT file_name, COUNT(*) AS times, MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed
+FROM landed_files GROUP BY file_name HAVING COUNT(*) >= 2
+"""
+
+# Search -------------------------------------------------------------------
+
+_REGISTRY_COLUMNS = (
+    "id, registro_ans, cnpj, razao_social, nome_fantasia, modalidade, logradouro, numero, complemento, bairro, "
+    "cidade, uf, cep, ddd, telefone, fax, endereco_eletronico, representante, cargo_representante, "
+    "regiao_de_comercializacao, data_registro_ans"
+)
+
+SEARCH_REGISTRY_SQL = f"""
+SELECT {_REGISTRY_COLUMNS} FROM insurers
+WHERE lower(razao_social) LIKE '%saúde%' ESCAPE '\\' OR lower(nome_fantasia) LIKE '%saúde%' ESCAPE '\\'
+"""
+
+SEARCH_REGISTRY_LITERAL_SQL = SEARCH_REGISTRY_SQL
+
+_TERM_MATCHES = """
+SELECT t.filtro, r.id
+FROM (SELECT DISTINCT filtro FROM search_requests WHERE filtro IS NOT NULL AND filtro <> '') t
+JOIN insurers r ON
+  lower(r.razao_social) LIKE '%' || replace(lower(t.filtro), '\\', '\\\\') || '%' ESCAPE '\\'
+  OR lower(r.nome_fantasia) LIKE '%' || replace(lower(t.filtro), '\\', '\\\\') || '%' ESCAPE '\\'
+"""
+
+ANSWER_SEARCH_REQUESTS_SQL = _TERM_MATCHES
+
+SEARCH_HITS_PER_REQUEST_SQL = f"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM search_requests),
+h AS (SELECT filtro, COUNT(*) AS n FROM ({_TERM_MATCHES}) GROUP BY filtro)
+SELECT req.request_id, req.requested_at, req.filtro,
+  CASE WHEN req.filtro IS NULL OR req.filtro = '' THEN (SELECT COUNT(*) FROM insurers)
+       ELSE COALESCE(h.n, 0) END AS hits
+FROM req LEFT JOIN h ON req.filtro = h.filtro
+"""
+
+ZERO_RESULT_SEARCHES_SQL = f"""
+SELECT filtro, COUNT(DISTINCT request_id) AS requests, MAX(requested_at) AS last_requested
+FROM search_requests
+WHERE filtro IS NOT NULL AND filtro <> '' AND filtro NOT IN (SELECT filtro FROM ({_TERM_MATCHES}))
+GROUP BY filtro
+"""
+
+SEARCH_TERM_FREQUENCY_SQL = """
+SELECT NULLIF(lower(regexp_replace(filtro, '^\\s+|\\s+$', '', 'g')), '') AS term,
+  COUNT(DISTINCT request_id) AS requests, MIN(requested_at) AS first_requested, MAX(requested_at) AS last_requested
+FROM search_requests GROUP BY 1
+"""
+
+SEARCH_REQUESTS_HOURLY_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM search_requests)
+SELECT date_trunc('hour', requested_at) AS hour_start, COUNT(*) AS requests,
+  COUNT(*) FILTER (WHERE filtro IS NULL OR regexp_replace(filtro, '^\\s+|\\s+$', '', 'g') = '') AS blank,
+  COUNT(DISTINCT filtro) FILTER (WHERE NOT (filtro IS NULL OR regexp_replace(filtro, '^\\s+|\\s+$', '', 'g') = '')) AS terms
+FROM req GROUP BY 1
+"""
+
+APPROX_TOP_SEARCH_TERMS_SQL = f"""
+SELECT term, CAST(requests AS DOUBLE) AS requests FROM ({SEARCH_TERM_FREQUENCY_SQL})
+WHERE term IS NOT NULL ORDER BY requests DESC, term LIMIT 20
+"""
