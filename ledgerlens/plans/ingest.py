@@ -327,3 +327,53 @@ def load_registry(spark: SparkSession, folder: str, out_path: str | None = None,
         out_path or f"{work}/insurers",
         rejects_path or f"{work}/rejects",
     )
+
+
+# Refresh -----------------------------------------------------------------------
+
+REFRESH_AS_OF = "2025-07-15"
+
+
+def refreshed_ledger(stored_ledger: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Stored text rows and newly loaded typed rows in one typed layout."""
+    from ledgerlens.operators.ledger import with_typed_values
+
+    def typed(df: DataFrame) -> DataFrame:
+        t = with_typed_values(df)
+        return t.select(
+            "reg_ans",
+            "descricao",
+            F.col("_date").alias("data"),
+            F.col("_opening").alias("vl_saldo_inicial"),
+            F.col("_closing").alias("vl_saldo_final"),
+        )
+
+    return typed(stored_ledger).unionByName(typed(accepted))
+
+
+def quarterly_refresh(spark: SparkSession, folder: str, as_of: str = REFRESH_AS_OF, k: int = 10,
+                      work_dir: str | None = None) -> DataFrame:
+    """Load new archives and registry batches, then rank claims for the quarter just closed."""
+    from functools import partial
+
+    from ledgerlens.functions.periods import previous_quarter
+    from ledgerlens.operators.insurer_ranking import CLAIMS, rank_insurers
+
+    work = work_dir or new_work_dir(spark, "refresh")
+    stored = ledger(spark, folder)
+    loaded = run_ledger_load(
+        spark, read_table(spark, folder, LEDGER_ARCHIVES), stored, f"{work}/ledger_loaded", f"{work}/rejects"
+    )
+    current_registry = run_registry_load(
+        spark, read_table(spark, folder, REGISTRY_FILES), registry(spark, folder), f"{work}/insurers",
+        f"{work}/rejects",
+    )
+    ranking = rank_insurers(
+        refreshed_ledger(stored, loaded.accepted.drop("run")),
+        current_registry,
+        partial(previous_quarter, as_of=as_of),
+        CLAIMS,
+        k,
+    )
+    ranking.write.mode("overwrite").parquet(f"{work}/ranking")
+    return spark.read.parquet(f"{work}/ranking")
