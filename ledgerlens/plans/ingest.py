@@ -178,20 +178,25 @@ def run_ledger_load(
     stored_ledger: DataFrame,
     loaded_path: str,
     rejects_path: str,
+    run_id: str | None = None,
 ) -> LedgerLoad:
     """Load the archives not yet in the ledger; append accepted rows and rejects.
 
     ``loaded_path`` is a table folder holding one sub-folder per run; it is
     read with merged schemas, so a run with a new header adds a column.
+    A given ``run_id`` names the run folder, so running the same load again
+    under the same id replaces its own rows instead of adding to them.
     """
     previous = read_if_exists(spark, loaded_path, merge_schema=True)
+    if previous is not None and run_id is not None:
+        previous = previous.filter(F.col("run") != run_id)
     todo = new_archives(archives, loaded_archive_names(stored_ledger, previous)).persist(StorageLevel.MEMORY_AND_DISK)
     inv = ingest.inventory(todo).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
     recs = ingest.records(todo, columns)
     typed = ingest.typed_ledger_rows(recs, columns).persist(StorageLevel.MEMORY_AND_DISK)
 
-    run_path = f"{loaded_path.rstrip('/')}/run={uuid.uuid4().hex[:16]}"
+    run_path = f"{loaded_path.rstrip('/')}/run={run_id or "r" + uuid.uuid4().hex[:16]}"
     accepted = ingest.accepted_ledger(typed, columns)
     accepted.write.mode("overwrite").parquet(run_path)
 
