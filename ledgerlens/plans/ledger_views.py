@@ -137,3 +137,25 @@ def approx_distinct_filers_by_quarter(spark: SparkSession, folder: str) -> DataF
 def approx_claims_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of quarterly claims per calendar quarter."""
     return claims_quantiles(ledger(spark, folder))
+
+
+def registry_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry rows grouped into entities through shared keys or tax ids."""
+    from ledgerlens.operators.components import registry_entity_groups as groups
+
+    return groups(registry(spark, folder))
+
+
+def forecast_claims_next_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each insurer's claims forecast for the quarter after the ledger's latest."""
+    from ledgerlens.operators.forecast import forecast_next_quarter
+
+    return forecast_next_quarter(ledger(spark, folder))
+
+
+def export_registry_to_database(spark: SparkSession, folder: str, url: str, table: str = "insurers",
+                                properties: dict[str, str] | None = None, partitions: int = 8) -> DataFrame:
+    """Copy the registry into a database table and read it back in parallel by id range."""
+    from ledgerlens.sources.jdbc import round_trip
+
+    return round_trip(registry(spark, folder), url, table, "id", partitions, properties)

@@ -349,3 +349,18 @@ APPROX_TOP_SEARCH_TERMS_SQL = f"""
 SELECT term, CAST(requests AS DOUBLE) AS requests FROM ({SEARCH_TERM_FREQUENCY_SQL})
 WHERE term IS NOT NULL ORDER BY requests DESC, term LIMIT 20
 """
+
+# Entity groups: recursive closure over shared keys and tax ids.
+REGISTRY_ENTITY_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT a.id AS src, b.id AS dst FROM insurers a JOIN insurers b
+    ON trim(a.registro_ans, ' ') = trim(b.registro_ans, ' ') OR (a.cnpj IS NOT NULL AND a.cnpj = b.cnpj)
+),
+r(src, dst) AS (
+  SELECT src, dst FROM e
+  UNION
+  SELECT r.src, e.dst FROM r JOIN e ON r.dst = e.src
+),
+g AS (SELECT src AS id, MIN(dst) AS group_id FROM r GROUP BY src)
+SELECT id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""
