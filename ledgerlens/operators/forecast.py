@@ -85,3 +85,46 @@ def backtest(ledger: DataFrame, holdout_qidx: int, window: int = DEFAULT_WINDOW)
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_model"),
         F.avg(F.abs(F.col("last_claims") - F.col("actual"))).alias("mae_last_value"),
     )
+
+
+def backtest_each_quarter(ledger: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Forecast error on every quarter of the history, each fitted only on the quarters before it.
+
+    Each (insurer, quarter) row is paired with the same insurer's rows of the
+    ``window`` quarters before it (an equi-join on the insurer with a range
+    condition, so at most ``window`` pairs per row), fitted with the grouped
+    sums of :func:`fit_and_forecast`, and compared with the actual claims and
+    with the last-value forecast.  One row per quarter with at least one
+    forecast.
+    """
+    history = claims_history(ledger)
+    targets = history.select("reg_ans", F.col("_qidx").alias("_target"), F.col("y").alias("actual"))
+    past = history.select(F.col("reg_ans").alias("_r"), "_qidx", "y")
+    pairs = targets.join(
+        past,
+        (targets["reg_ans"] == past["_r"])
+        & (past["_qidx"] < targets["_target"])
+        & (past["_qidx"] >= targets["_target"] - window),
+    )
+    x = (F.col("_qidx") - F.col("_target")).cast("double")
+    sums = pairs.groupBy("reg_ans", "_target", "actual").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(x).alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(x * F.col("y")).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
+        F.max_by("y", "_qidx").alias("last_claims"),
+    )
+    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
+    forecast = F.when(slope.isNotNull(), (F.col("sy") - slope * F.col("sx")) / F.col("n")).otherwise(
+        F.col("sy") / F.col("n")
+    )
+    scored = sums.withColumn("forecast", forecast)
+    return scored.groupBy(
+        F.floor(F.col("_target") / 4).cast("int").alias("year"), (F.col("_target") % 4 + 1).cast("int").alias("quarter")
+    ).agg(
+        F.count(F.lit(1)).alias("insurers"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_model"),
+        F.avg(F.abs(F.col("last_claims") - F.col("actual"))).alias("mae_last_value"),
+    )

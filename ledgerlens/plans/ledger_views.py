@@ -159,3 +159,10 @@ def export_registry_to_database(spark: SparkSession, folder: str, url: str, tabl
     from ledgerlens.sources.jdbc import round_trip
 
     return round_trip(registry(spark, folder), url, table, "id", partitions, properties)
+
+
+def claims_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast error per held-out quarter, next to the last-value forecast's error."""
+    from ledgerlens.operators.forecast import backtest_each_quarter
+
+    return backtest_each_quarter(ledger(spark, folder))

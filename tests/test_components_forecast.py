@@ -34,3 +34,15 @@ def test_forecast_on_ledger_and_held_out_quarter(spark, data_dir):
     score = backtest(ledger, 2024 * 4 + 3).first()
     assert score["insurers"] > 0
     assert score["mae_model"] is not None and score["mae_last_value"] is not None
+
+
+def test_backtest_each_quarter_matches_single_quarter(spark, data_dir):
+    from ledgerlens.operators.forecast import backtest_each_quarter
+
+    ledger = spark.read.parquet(f"{data_dir}/sf0.01/ledger_lines.parquet")
+    every = {(r["year"], r["quarter"]): r for r in backtest_each_quarter(ledger).collect()}
+    one = backtest(ledger, 2024 * 4 + 3).first()
+    got = every[(2024, 4)]
+    assert got["insurers"] == one["insurers"]
+    assert got["mae_model"] == pytest.approx(one["mae_model"])
+    assert got["mae_last_value"] == pytest.approx(one["mae_last_value"])
