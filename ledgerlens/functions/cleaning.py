@@ -76,13 +76,30 @@ def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
     return F.when(~is_missing(c), text.try_cast(type_))
 
 
+# Shape of the text each date format can read.  Checking the shape first
+# keeps text of another shape away from the formatter, whose failures are
+# slow, and ISO dates are read by the plain date cast, which is equally
+# strict for text of that shape.
+_DATE_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
+
+
 def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Read a statement date: trimmed of spaces, first format that fits wins.
 
-    Formats are strict, so ``31/02/2024`` and ``ontem`` give NULL.
+    Formats are strict, so ``31/02/2024``, ``2024-1-5`` and ``ontem`` give
+    NULL.
     """
     text = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    out = None
+    for fmt in formats:
+        value = text.try_cast("date") if fmt == "yyyy-MM-dd" else F.try_to_date(text, fmt)
+        shape = _DATE_SHAPES.get(fmt)
+        fits = text.rlike(shape) if shape else value.isNotNull()
+        out = F.when(fits, value) if out is None else out.when(fits, value)
+    return out
 
 
 def trim_key(c: Column | str) -> Column:

@@ -12,17 +12,16 @@ parallel:
   records costs one row per map task);
 * the per-key updates are joined to the stored rows on the trimmed key and
   overwrite the supplied columns;
-* keys the registry did not have become new rows, with ids above the previous
-  maximum in order of their first record.
+* keys the registry did not have become new rows, with consecutive ids above
+  the previous maximum in order of their first record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cleaning import trim_key
-from ledgerlens.operators.ranking import global_rank
 
 
 def _order_key() -> F.Column:
@@ -65,8 +64,8 @@ def upsert_registry(registry: DataFrame, batch: DataFrame, columns: list[str]) -
 
     fresh = updates.join(keyed.select("_rkey").distinct(), updates["_key"] == F.col("_rkey"), "left_anti")
     max_id = registry.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    ranked = global_rank(fresh, [F.col("_first").asc(), F.col("_key").asc()], name="_n")
-    new_rows = ranked.select(
+    numbered = number_in_load_order(fresh)
+    new_rows = numbered.select(
         *[
             (max_id + F.col("_n")).cast("long").alias("id")
             if c == "id"
@@ -79,6 +78,27 @@ def upsert_registry(registry: DataFrame, batch: DataFrame, columns: list[str]) -
     return existing.unionByName(new_rows)
 
 
+def number_in_load_order(fresh: DataFrame) -> DataFrame:
+    """Number new keys 1, 2, ... in the order of their first record (file, then record).
+
+    Keys are counted per file (one row per file), the files' offsets are
+    summed in path order over that small per-file table, and keys are
+    numbered inside their own file with a window partitioned by file, so no
+    step gathers every new key into one task.
+    """
+    first = fresh.withColumns({"_file": F.col("_first.source_file"), "_row": F.col("_first.row_no")})
+    per_file = first.groupBy("_file").agg(F.count(F.lit(1)).alias("_keys"))
+    # One row per delivered file of the batch.
+    offsets = per_file.select(
+        "_file",
+        F.coalesce(
+            F.sum("_keys").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    within = F.row_number().over(Window.partitionBy("_file").orderBy("_row", "_key"))
+    return first.join(F.broadcast(offsets), "_file").withColumn("_n", F.col("_offset") + within)
+
+
 def registry_changes(registry: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
     """Stored values each incoming record would change, compared with the registry as given."""
     compared = [c for c in columns if c in registry.columns and c != "registro_ans"]

@@ -315,9 +315,13 @@ def run_registry_load(spark: SparkSession, files: DataFrame, stored: DataFrame,
                       rejects_path: str) -> DataFrame:
     """Upsert the batch files into the registry, write it to ``out_path`` and return it."""
     batch = read_registry_batch(files)
-    merged = upsert.upsert_registry(stored, batch.rows, batch.columns)
+    # The parsed delivery feeds several branches of the upsert; parse it once.
+    rows = batch.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    merged = upsert.upsert_registry(stored, rows, batch.columns)
     merged.write.mode("overwrite").parquet(out_path)
     _append_new_rejects(spark, batch.rejects, rejects_path)
+    rows.unpersist()
+    batch.inventory.unpersist()
     return spark.read.parquet(out_path)
 
 
