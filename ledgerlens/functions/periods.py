@@ -8,9 +8,11 @@ column whose bounds are literals, so Catalyst folds them into constants.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -87,3 +89,61 @@ def quarter_index(year: Column, quarter: Column) -> Column:
 def quarter_label(year: Column, quarter: Column) -> Column:
     """'yyyy-Qn' text for a quarter."""
     return F.concat(year.cast("string"), F.lit("-Q"), quarter.cast("string"))
+
+
+def add_months(d: dt.date, months: int) -> dt.date:
+    """``d`` shifted by whole months, the day clamped to the month's length."""
+    index = d.year * 12 + (d.month - 1) + months
+    year, month = divmod(index, 12)
+    month += 1
+    return dt.date(year, month, min(d.day, calendar.monthrange(year, month)[1]))
+
+
+@dataclass(frozen=True)
+class Period:
+    """A half-open date range [start, end); either bound may be open (None)."""
+
+    start: dt.date | None
+    end: dt.date | None
+
+    def contains(self, date_col: Column | str) -> Column:
+        c = F.col(date_col) if isinstance(date_col, str) else date_col
+        out = F.lit(True)
+        if self.start is not None:
+            out = out & (c >= F.lit(self.start))
+        if self.end is not None:
+            out = out & (c < F.lit(self.end))
+        return out
+
+    def __call__(self, date_col: Column | str) -> Column:
+        return self.contains(date_col)
+
+    def prune(self, df: DataFrame) -> DataFrame:
+        """Restrict a ledger partitioned by year and quarter to the partitions the period touches.
+
+        The predicate is on the partition columns, so the scan skips other
+        partitions' files; rows are still filtered by :meth:`contains`.
+        """
+        if not {"year", "quarter"} <= set(df.columns):
+            return df
+        idx = quarter_index(F.col("year"), F.col("quarter"))
+        out = df
+        if self.start is not None:
+            out = out.filter(idx >= self.start.year * 4 + quarter_of(self.start) - 1)
+        if self.end is not None:
+            last = self.end - dt.timedelta(days=1)
+            out = out.filter(idx <= last.year * 4 + quarter_of(last) - 1)
+        return out
+
+
+def trailing_months_period(as_of: dt.date | str | None, months: int = 3) -> Period:
+    """From the reference date minus ``months`` months, with no upper bound."""
+    return Period(add_months(as_date(as_of), -months), None)
+
+
+def previous_quarter_period(as_of: dt.date | str | None) -> Period:
+    return Period(*previous_quarter_bounds(as_of))
+
+
+def previous_year_period(as_of: dt.date | str | None) -> Period:
+    return Period(*previous_year_bounds(as_of))

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cleaning import fill_label
+from ledgerlens.functions.periods import Period
 from ledgerlens.operators.ledger import (
     closing_minus_opening,
     opening_minus_closing,
@@ -49,7 +50,9 @@ def grouped_totals(
 ) -> DataFrame:
     """(reg_ans raw, _key, cnpj, razao_social, total decimal) per ranking group.
 
-    ``period`` maps the typed date column to a predicate.  ``kind`` is
+    ``period`` maps the typed date column to a predicate.  A
+    :class:`~ledgerlens.functions.periods.Period` also prunes a ledger
+    partitioned by year and quarter to the partitions it touches.  ``kind`` is
     ``"claims"`` (claims accounts, opening minus closing) or ``"expense"``
     (all accounts, closing minus opening).
     """
@@ -61,6 +64,8 @@ def grouped_totals(
         diff = closing_minus_opening()
     else:
         raise ValueError(f"unknown ranking kind {kind!r}")
+    if isinstance(period, Period):
+        rows = period.prune(rows)
     typed = with_typed_values(rows).filter(period(F.col("_date")))
     per_key = typed.groupBy("reg_ans", "_key").agg(F.sum(diff).alias("_sum"))
     labelled = join_registry(per_key, registry, ["cnpj", "razao_social"])

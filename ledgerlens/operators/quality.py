@@ -104,51 +104,58 @@ def late_statement_rows(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_file_quality(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per source file: lines and counts of each kind of defect."""
+    """Per source file: lines and counts of each kind of defect.
+
+    One scan and one large shuffle: rows are first reduced to one row per
+    (file, record number) -- copies of a record are identical, so they share
+    their key and their defects -- then to one row per (file, key), which is
+    joined with the registry keys and summed per file.
+    """
     typed = with_typed_values(ledger)
     bad_date = ~is_missing("data") & F.col("_date").isNull()
     missing_amount = is_missing("vl_saldo_inicial") | is_missing("vl_saldo_final")
     bad_amount = (~is_missing("vl_saldo_inicial") & F.col("_opening").isNull()) | (
         ~is_missing("vl_saldo_final") & F.col("_closing").isNull()
     )
-    padded = F.col("reg_ans") != F.col("_key")
+    padded = F.coalesce(F.col("reg_ans") != F.col("_key"), F.lit(False))
+    flags = {
+        "bad_date": bad_date,
+        "missing_date": is_missing("data"),
+        "bad_amount": bad_amount,
+        "missing_amount": missing_amount,
+        "padded_key": padded,
+    }
 
     def count_if(c):
         return F.sum(F.when(c, 1).otherwise(0)).cast("long")
 
-    flags = typed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        count_if(bad_date).alias("bad_date"),
-        count_if(is_missing("data")).alias("missing_date"),
-        count_if(bad_amount).alias("bad_amount"),
-        count_if(missing_amount).alias("missing_amount"),
-        count_if(padded).alias("padded_key"),
-    )
-    distinct_rows = (
-        ledger.select("source_file", "row_no").distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
+    per_record = typed.groupBy("source_file", "row_no", "_key").agg(
+        F.count(F.lit(1)).alias("_n"), *[count_if(c).alias(name) for name, c in flags.items()]
     )
-    per_key = (
-        ledger.filter(F.col("reg_ans").isNotNull())
-        .groupBy("source_file", trim_key("reg_ans").alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_record.groupBy("source_file", "_key").agg(
+        F.sum("_n").alias("_lines"),
+        F.count(F.lit(1)).alias("_records"),
+        *[F.sum(name).alias(name) for name in flags],
     )
-    unknown = (
-        per_key.join(registry_keys(registry), per_key["_key"] == F.col("_rkey"), "left_anti")
-        .groupBy("source_file")
-        .agg(F.sum("_n").alias("unknown_key"))
+    keys = registry_keys(registry)
+    known = per_key.join(keys, per_key["_key"] == keys["_rkey"], "left")
+    unknown = F.col("_key").isNotNull() & F.col("_rkey").isNull()
+    out = known.groupBy("source_file").agg(
+        F.sum("_lines").alias("lines"),
+        (F.sum("_lines") - F.sum("_records")).alias("reloaded"),
+        *[F.sum(name).cast("long").alias(name) for name in flags],
+        F.sum(F.when(unknown, F.col("_lines")).otherwise(0)).cast("long").alias("unknown_key"),
     )
-    # source_file is never NULL in a stored ledger; all three sides have one row per file.
-    out = flags.join(distinct_rows, "source_file", "left").join(unknown, "source_file", "left")
     return out.select(
         "source_file",
-        "lines",
-        (F.col("lines") - F.col("_rows")).alias("reloaded"),
+        F.col("lines").cast("long"),
+        F.col("reloaded").cast("long"),
         "bad_date",
         "missing_date",
         "bad_amount",
         "missing_amount",
         "padded_key",
-        F.coalesce(F.col("unknown_key"), F.lit(0)).cast("long").alias("unknown_key"),
+        "unknown_key",
     )
 
 

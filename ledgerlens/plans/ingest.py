@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import ingest, upsert
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.delimited import LATIN1, UTF8
-from ledgerlens.sources.sinks import REJECTS_SCHEMA, as_rejects
+from ledgerlens.sources.sinks import REJECTS_SCHEMA, as_rejects, write_table
 from ledgerlens.sources.tables import LEDGER_ARCHIVES, REGISTRY_FILES, ledger, read_table, registry
 
 REGISTRY_SUFFIX = ".csv"
@@ -198,7 +198,8 @@ def run_ledger_load(
 
     run_path = f"{loaded_path.rstrip('/')}/run={run_id or "r" + uuid.uuid4().hex[:16]}"
     accepted = ingest.accepted_ledger(typed, columns)
-    accepted.write.mode("overwrite").parquet(run_path)
+    partitioned = accepted.withColumns({"year": F.year("data"), "quarter": F.quarter("data")})
+    write_table(partitioned, run_path, partition_by=["year", "quarter"])
 
     row_rejects = as_rejects(ingest.rejected_rows(typed), "row")
     file_rejects = as_rejects(ledger_file_rejects(inv), "file")
@@ -210,7 +211,7 @@ def run_ledger_load(
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("long").alias("rejected"),
     )
     return LedgerLoad(
-        accepted=spark.read.parquet(run_path),
+        accepted=spark.read.schema(partitioned.schema).parquet(run_path).drop("year", "quarter"),
         rejects=read_if_exists(spark, rejects_path) or spark.createDataFrame([], REJECTS_SCHEMA),
         inventory=inv,
         records=counts,
@@ -219,10 +220,18 @@ def run_ledger_load(
     )
 
 
-def read_loaded_ledger(spark: SparkSession, loaded_path: str) -> DataFrame | None:
-    """Every row the ledger loads appended, all runs, columns merged."""
+def read_loaded_ledger(spark: SparkSession, loaded_path: str, keep_partitions: bool = False) -> DataFrame | None:
+    """Every row the ledger loads appended, all runs, columns merged.
+
+    The table is partitioned by run, statement year and quarter; with
+    ``keep_partitions`` the year and quarter columns stay, so period filters
+    prune the scan.
+    """
     df = read_if_exists(spark, loaded_path, merge_schema=True)
-    return None if df is None else df.drop("run")
+    if df is None:
+        return None
+    df = df.drop("run")
+    return df if keep_partitions else df.drop("year", "quarter")
 
 
 def load_ledger(spark: SparkSession, folder: str, loaded_path: str | None = None,

@@ -9,18 +9,15 @@ set so results are reproducible, and ``None`` means today.
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import (
-
-    previous_quarter,
     previous_quarter_bounds,
-    previous_year,
+    previous_quarter_period,
+    previous_year_period,
     quarter_of,
-    trailing_months,
+    trailing_months_period,
 )
 from ledgerlens.operators import balances
 from ledgerlens.operators.insurer_ranking import CLAIMS, EXPENSE, full_ranking, rank_insurers
@@ -33,19 +30,19 @@ DEFAULT_AS_OF = dt.date(2025, 1, 15)
 def top_claims_trailing_months(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = 10,
                                months: int = 3) -> DataFrame:
     """Ten insurers with the largest claims expense since as_of minus three months."""
-    period = partial(trailing_months, as_of=as_of, months=months)
+    period = trailing_months_period(as_of, months)
     return rank_insurers(ledger(spark, folder), registry(spark, folder), period, CLAIMS, k)
 
 
 def top_claims_previous_quarter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Ten insurers with the largest claims expense in the previous calendar quarter."""
-    period = partial(previous_quarter, as_of=as_of)
+    period = previous_quarter_period(as_of)
     return rank_insurers(ledger(spark, folder), registry(spark, folder), period, CLAIMS, k)
 
 
 def top_expense_previous_year(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Ten insurers with the largest all-account balance increase in the previous year."""
-    period = partial(previous_year, as_of=as_of)
+    period = previous_year_period(as_of)
     return rank_insurers(
         ledger(spark, folder), registry(spark, folder), period, EXPENSE, k, key_name="reg_ans", total_name="despesa"
     )
@@ -53,7 +50,7 @@ def top_expense_previous_year(spark: SparkSession, folder: str, as_of=DEFAULT_AS
 
 def claims_rank_previous_quarter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The whole claims ranking of the previous calendar quarter, with ranks."""
-    period = partial(previous_quarter, as_of=as_of)
+    period = previous_quarter_period(as_of)
     return full_ranking(ledger(spark, folder), registry(spark, folder), period, CLAIMS)
 
 

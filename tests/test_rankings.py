@@ -4,6 +4,7 @@ import datetime as dt
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import previous_quarter, previous_year, trailing_months
 from ledgerlens.operators.insurer_ranking import CLAIMS, EXPENSE, full_ranking, rank_insurers
@@ -116,3 +117,21 @@ def test_search_registry(registry, term, literal, ids):
 def test_search_plan_has_no_shuffle(registry):
     plan = search_registry(registry, "saúde")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_partitioned_ledger_is_pruned_and_agrees(spark, data_dir, tmp_path):
+    from ledgerlens.functions.periods import previous_quarter_period
+    from ledgerlens.operators.ledger import parse_ledger_values
+    from ledgerlens.sources.sinks import write_table
+
+    text = spark.read.parquet(f"{data_dir}/sf0.01/ledger_lines.parquet")
+    registry = spark.read.parquet(f"{data_dir}/sf0.01/insurers.parquet")
+    typed = parse_ledger_values(text)
+    path = str(tmp_path / "typed")
+    write_table(typed.withColumns({"year": F.year("data"), "quarter": F.quarter("data")}), path, ["year", "quarter"])
+    partitioned = spark.read.parquet(path)
+    period = previous_quarter_period(AS_OF)
+    pruned = rank_insurers(partitioned, registry, period, CLAIMS, 10)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [isnotnull(quarter" in plan
+    assert pruned.collect() == rank_insurers(typed, registry, period, CLAIMS, 10).collect()
