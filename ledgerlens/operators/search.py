@@ -66,17 +66,20 @@ def _term_grams(terms: DataFrame) -> DataFrame:
     return terms.select("filtro", F.array_distinct(grams).alias("_grams"), underscores.alias("_u"))
 
 
-def _name_grams(registry: DataFrame) -> DataFrame:
-    """(id, gram) for every 1-, 2- and 3-character substring of the lower-cased names."""
+def _name_grams(registry: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
+    """(id, gram) for every substring of the given lengths of the lower-cased names."""
     names = F.array_compact(F.array(*[F.lower(F.col(c)) for c in NAME_COLUMNS]))
 
     def grams_of(s):
         starts = F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1)))
-        return F.flatten(
-            F.transform(starts, lambda i: F.array(*[F.substring(s, i, n) for n in range(1, GRAM + 1)]))
-        )
+        return F.flatten(F.transform(starts, lambda i: F.array(*[F.substring(s, i, n) for n in lengths])))
 
-    all_grams = F.array_distinct(F.filter(F.flatten(F.transform(names, grams_of)), lambda g: F.length(g) > 0))
+    # A substring taken near the end of a name is shorter than asked; keep
+    # only grams of the requested lengths.
+    wanted = F.array(*[F.lit(n) for n in lengths])
+    all_grams = F.array_distinct(
+        F.filter(F.flatten(F.transform(names, grams_of)), lambda g: F.array_contains(wanted, F.length(g)))
+    )
     return registry.select("id", F.explode(all_grams).alias("gram"))
 
 
@@ -85,22 +88,32 @@ def match_terms(terms: DataFrame, registry: DataFrame) -> DataFrame:
 
     ``terms`` holds distinct, non-empty ``filtro`` values.  Each pair is
     produced once; duplicate registry rows each give their own pair.
+
+    Names are indexed only by the gram lengths the terms use (three
+    characters, plus one or two for terms whose literal runs are that
+    short), and gram frequencies are counted only for grams some term uses.
     """
     spec = _term_grams(terms)
-    name_grams = _name_grams(registry)
-    freq = name_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
-
     anchored = spec.filter(F.size("_grams") > 0).select("filtro", F.explode("_grams").alias("gram"))
-    # A term whose gram appears in no name cannot match anything.
-    rated = anchored.join(freq, "gram")
-    best = rated.groupBy("filtro").agg(F.min_by("gram", "_freq").alias("gram"), F.count(F.lit(1)).alias("_seen"))
-    total = anchored.groupBy("filtro").agg(F.count(F.lit(1)).alias("_needed"))
-    best = best.join(total, "filtro").filter(F.col("_seen") == F.col("_needed")).select("filtro", "gram")
-    candidates = best.join(name_grams, "gram").select("filtro", "id")
-
-    names = registry.select("id", *NAME_COLUMNS)
-    checked = candidates.join(names, "id").filter(name_matches(like_pattern_col("filtro")))
-    anchored_pairs = checked.select("filtro", "id")
+    # At most GRAM distinct lengths reach the driver.
+    lengths = tuple(sorted(r[0] for r in anchored.select(F.length("gram")).distinct().collect()))
+    name_grams = _name_grams(registry, lengths) if lengths else None
+
+    pairs = None
+    if name_grams is not None:
+        used = anchored.select("gram").distinct()
+        freq = name_grams.join(used, "gram", "left_semi").groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
+        # A term whose gram appears in no name cannot match anything.
+        rated = anchored.join(freq, "gram")
+        best = rated.groupBy("filtro").agg(
+            F.min_by("gram", "_freq").alias("gram"), F.count(F.lit(1)).alias("_seen")
+        )
+        total = anchored.groupBy("filtro").agg(F.count(F.lit(1)).alias("_needed"))
+        best = best.join(total, "filtro").filter(F.col("_seen") == F.col("_needed")).select("filtro", "gram")
+        candidates = best.join(name_grams, "gram").select("filtro", "id")
+        names = registry.select("id", *NAME_COLUMNS)
+        checked = candidates.join(names, "id").filter(name_matches(like_pattern_col("filtro")))
+        pairs = checked.select("filtro", "id")
 
     # Wildcard-only terms: '_' needs one character each, '%' any run.  Terms
     # are grouped by underscore count, which is at most the longest name
@@ -108,12 +121,12 @@ def match_terms(terms: DataFrame, registry: DataFrame) -> DataFrame:
     # the registry's longest name.
     wild = spec.filter(F.size("_grams") == 0).select("filtro", "_u")
     longest = F.greatest(*[F.coalesce(F.length(F.col(c)), F.lit(-1)) for c in NAME_COLUMNS])
-    lengths = registry.select("id", longest.alias("_len")).filter(F.col("_len") >= 0)
-    max_len = lengths.agg(F.max("_len")).scalar()
+    lengths_df = registry.select("id", longest.alias("_len")).filter(F.col("_len") >= 0)
+    max_len = lengths_df.agg(F.max("_len")).scalar()
     needs = wild.select("_u").distinct().filter(F.col("_u") <= max_len)
-    wild_ids = lengths.join(F.broadcast(needs), F.col("_len") >= F.col("_u")).select("_u", "id")
+    wild_ids = lengths_df.join(F.broadcast(needs), F.col("_len") >= F.col("_u")).select("_u", "id")
     wild_pairs = wild.join(wild_ids, "_u").select("filtro", "id")
-    return anchored_pairs.unionByName(wild_pairs)
+    return wild_pairs if pairs is None else pairs.unionByName(wild_pairs)
 
 
 def non_blank_terms(requests: DataFrame) -> DataFrame:

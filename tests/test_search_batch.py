@@ -32,3 +32,11 @@ def test_match_terms_equals_brute_force(spark):
     got = {(r["filtro"], r["id"]) for r in match_terms(terms, registry).collect()}
     expected = {(t, i) for t in TERMS for i, a, b in NAMES if brute(t, a) or brute(t, b)}
     assert got == expected
+
+
+def test_only_wildcard_or_short_terms(spark):
+    registry = spark.createDataFrame(NAMES, "id long, razao_social string, nome_fantasia string")
+    for chosen in (["%", "__"], ["a", "st"]):
+        terms = spark.createDataFrame([(t,) for t in chosen], "filtro string")
+        got = {(r["filtro"], r["id"]) for r in match_terms(terms, registry).collect()}
+        assert got == {(t, i) for t in chosen for i, a, b in NAMES if brute(t, a) or brute(t, b)}
