@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +43,16 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     the rows are range-partitioned and sorted (``orderBy``), each partition
     counts its rows, and a row's rank is the number of rows in earlier
     partitions plus its place inside its own partition.  Only one count per
-    partition reaches the driver-side plan.  ``order`` must be a total order
-    (unique keys as tie-breakers) so the result is deterministic.
+    partition is broadcast back.  ``order`` must be a total order (unique
+    keys as tie-breakers): the sort is then deterministic, so a recomputed
+    partition gets the same rows and positions, and the sorted frame is only
+    kept (memory, spilling to disk) to avoid sorting twice.
     """
-    sorted_df = df.orderBy(*order).withColumns(
-        {"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
+    sorted_df = (
+        df.orderBy(*order)
+        .withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    sorted_df = _materialize(sorted_df)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -63,11 +67,3 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         (F.col("_offset") + (F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1).cast("int"),
     )
     return ranked.drop("_pid", "_mono", "_offset")
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage so partition ids and positions are fixed once."""
-    from ledgerlens.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -21,7 +21,7 @@ from ledgerlens.functions.periods import (
 )
 from ledgerlens.operators import balances
 from ledgerlens.operators.insurer_ranking import CLAIMS, EXPENSE, full_ranking, rank_insurers
-from ledgerlens.operators.ranking import order_desc_then_keys, rank_within
+from ledgerlens.operators.ranking import global_rank, order_desc_then_keys
 from ledgerlens.sources.tables import ledger, registry
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
@@ -97,22 +97,21 @@ def balance_by_account_quarter(spark: SparkSession, folder: str) -> DataFrame:
 def claims_rank_movement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How each insurer's claims rank moved between the two latest closed quarters.
 
-    Only the two quarters are aggregated: the date predicate is applied
-    before the grouping.
+    Only the two quarters are aggregated (the date range is applied before
+    the grouping), and each quarter is ranked with the distributed global
+    rank, so no task holds every insurer of a quarter.
     """
-    start, _ = previous_quarter_bounds(as_of)
-    current = (start.year, quarter_of(start))
-    before = previous_quarter_bounds(start)[0]
-    prior = (before.year, quarter_of(before))
-    ld = ledger(spark, folder)
-    base = balances.claims_by_insurer_quarter_between(ld, before, previous_quarter_bounds(as_of)[1])
-    ranked = rank_within(base, ["year", "quarter"], order_desc_then_keys("claims", ["reg_ans"]))
-    now = ranked.filter((F.col("year") == current[0]) & (F.col("quarter") == current[1])).select(
-        "reg_ans", F.col("claims").alias("claims_now"), F.col("rank").alias("rank_now")
-    )
-    then = ranked.filter((F.col("year") == prior[0]) & (F.col("quarter") == prior[1])).select(
-        F.col("reg_ans").alias("_k"), F.col("rank").alias("rank_before")
-    )
+    start, end = previous_quarter_bounds(as_of)
+    before, _ = previous_quarter_bounds(start)
+    base = balances.claims_by_insurer_quarter_between(ledger(spark, folder), before, end)
+    order = order_desc_then_keys("claims", ["reg_ans"])
+
+    def ranked(d):
+        quarter = base.filter((F.col("year") == d.year) & (F.col("quarter") == quarter_of(d)))
+        return global_rank(quarter, order)
+
+    now = ranked(start).select("reg_ans", F.col("claims").alias("claims_now"), F.col("rank").alias("rank_now"))
+    then = ranked(before).select(F.col("reg_ans").alias("_k"), F.col("rank").alias("rank_before"))
     joined = now.join(then, now["reg_ans"].eqNullSafe(then["_k"]), "left")
     return joined.select(
         "reg_ans",
@@ -121,5 +120,3 @@ def claims_rank_movement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
         F.col("rank_before").cast("int"),
         (F.col("rank_before") - F.col("rank_now")).cast("int").alias("moved"),
     )
-
-
