@@ -298,8 +298,14 @@ _REGISTRY_COLUMNS = (
     "regiao_de_comercializacao, data_registro_ans"
 )
 
+# With no term the search returns every registry row.
 SEARCH_REGISTRY_SQL = f"""
 SELECT {_REGISTRY_COLUMNS} FROM insurers
+"""
+
+# The same search for the term 'saúde'.
+SEARCH_REGISTRY_SAUDE_SQL = f"""
+SELECT {_REGISTRY_COLUMNS} FROM insurers
 WHERE lower(razao_social) LIKE '%saúde%' ESCAPE '\\' OR lower(nome_fantasia) LIKE '%saúde%' ESCAPE '\\'
 """
 

@@ -9,7 +9,7 @@ from ledgerlens.operators import search as ops
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import SEARCH_REQUESTS, read_table, registry
 
-DEFAULT_TERM = "saúde"
+DEFAULT_TERM = None
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,9 @@ def test_job_matches_sql(spark, folder, duck, sql_name):
     got = sorted(norm(r) for r in CASES[sql_name](spark, folder).collect())
     expected = sorted(norm(r) for r in duck.execute(getattr(reference_sql, sql_name)).fetchall())
     assert got == expected
+
+
+def test_search_for_a_term_matches_sql(spark, folder, duck):
+    got = sorted(norm(r) for r in search.search_registry(spark, folder, "saúde").collect())
+    expected = sorted(norm(r) for r in duck.execute(reference_sql.SEARCH_REGISTRY_SAUDE_SQL).fetchall())
+    assert got == expected and got
