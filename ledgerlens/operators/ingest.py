@@ -72,9 +72,9 @@ def _files(df: DataFrame) -> DataFrame:
     return df.select("path", "content")
 
 
-def inventory(files: DataFrame, plain_suffix: str | None = None) -> DataFrame:
+def inventory(files: DataFrame, plain_suffix: str | None = None, delimiter: str = delimited.DELIMITER) -> DataFrame:
     """Members of delivered archives (or plain files) with size, encoding, status and header."""
-    body = partial(delimited.inventory_batches, plain_suffix=plain_suffix)
+    body = partial(delimited.inventory_batches, plain_suffix=plain_suffix, delimiter=delimiter)
     return _files(files).mapInArrow(body, delimited.INVENTORY_SCHEMA)
 
 
@@ -95,9 +95,10 @@ def output_columns(inv: DataFrame, canonical: tuple[str, ...]) -> list[str]:
     return list(canonical) + extras
 
 
-def records(files: DataFrame, columns: list[str], plain_suffix: str | None = None) -> DataFrame:
+def records(files: DataFrame, columns: list[str], plain_suffix: str | None = None,
+            delimiter: str = delimited.DELIMITER) -> DataFrame:
     """Data records of every loadable member, cells aligned to ``columns``."""
-    body = partial(delimited.record_batches, columns=columns, plain_suffix=plain_suffix)
+    body = partial(delimited.record_batches, columns=columns, plain_suffix=plain_suffix, delimiter=delimiter)
     return _files(files).mapInArrow(body, delimited.RECORD_SCHEMA)
 
 

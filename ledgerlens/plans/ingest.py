@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, upsert
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources.delimited import LATIN1, UTF8
-from ledgerlens.sources.sinks import REJECTS_SCHEMA, as_rejects, write_table
+from ledgerlens.sources.delimited import DELIMITER, LATIN1, UTF8
+from ledgerlens.sources.sinks import REJECTS_SCHEMA, append_new_rows, as_rejects, write_table
 from ledgerlens.sources.tables import LEDGER_ARCHIVES, REGISTRY_FILES, ledger, read_table, registry
 
 REGISTRY_SUFFIX = ".csv"
@@ -159,17 +159,8 @@ class LedgerLoad:
 
 
 def _append_new_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        rejects = rejects.join(
-            existing.select("source_file", "row_no", "stage", "reason"),
-            rejects["source_file"].eqNullSafe(existing["source_file"])
-            & rejects["row_no"].eqNullSafe(existing["row_no"])
-            & (rejects["stage"] == existing["stage"])
-            & (rejects["reason"] == existing["reason"]),
-            "left_anti",
-        )
-    rejects.write.mode("append").parquet(path)
+    """Append rejects not recorded yet, so a repeated load does not repeat them."""
+    append_new_rows(rejects, path, key=["source_file", "row_no", "stage", "reason"])
 
 
 def run_ledger_load(
@@ -179,6 +170,7 @@ def run_ledger_load(
     loaded_path: str,
     rejects_path: str,
     run_id: str | None = None,
+    delimiter: str = DELIMITER,
 ) -> LedgerLoad:
     """Load the archives not yet in the ledger; append accepted rows and rejects.
 
@@ -191,9 +183,9 @@ def run_ledger_load(
     if previous is not None and run_id is not None:
         previous = previous.filter(F.col("run") != run_id)
     todo = new_archives(archives, loaded_archive_names(stored_ledger, previous)).persist(StorageLevel.MEMORY_AND_DISK)
-    inv = ingest.inventory(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    inv = ingest.inventory(todo, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
-    recs = ingest.records(todo, columns)
+    recs = ingest.records(todo, columns, delimiter=delimiter)
     typed = ingest.typed_ledger_rows(recs, columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     run_path = f"{loaded_path.rstrip('/')}/run={run_id or "r" + uuid.uuid4().hex[:16]}"
@@ -294,11 +286,11 @@ class RegistryBatch:
     inventory: DataFrame
 
 
-def read_registry_batch(files: DataFrame) -> RegistryBatch:
+def read_registry_batch(files: DataFrame, delimiter: str = DELIMITER) -> RegistryBatch:
     """Cleaned records of registry batch files with the header names each file supplied."""
-    inv = ingest.inventory(files, REGISTRY_SUFFIX).persist(StorageLevel.MEMORY_AND_DISK)
+    inv = ingest.inventory(files, REGISTRY_SUFFIX, delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.REGISTRY_FILE_COLUMNS)
-    recs = ingest.records(files, columns, REGISTRY_SUFFIX)
+    recs = ingest.records(files, columns, REGISTRY_SUFFIX, delimiter)
     supplied = ingest.loadable(inv).select(
         F.col("path").alias("source_file"), F.array_sort(F.array_distinct("names")).alias("supplied")
     )
@@ -321,9 +313,9 @@ def registry_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_registry_load(spark: SparkSession, files: DataFrame, stored: DataFrame, out_path: str,
-                      rejects_path: str) -> DataFrame:
+                      rejects_path: str, delimiter: str = DELIMITER) -> DataFrame:
     """Upsert the batch files into the registry, write it to ``out_path`` and return it."""
-    batch = read_registry_batch(files)
+    batch = read_registry_batch(files, delimiter)
     # The parsed delivery feeds several branches of the upsert; parse it once.
     rows = batch.rows.persist(StorageLevel.MEMORY_AND_DISK)
     merged = upsert.upsert_registry(stored, rows, batch.columns)
@@ -395,3 +387,37 @@ def quarterly_refresh(spark: SparkSession, folder: str, as_of: str = REFRESH_AS_
     )
     ranking.write.mode("overwrite").parquet(f"{work}/ranking")
     return spark.read.parquet(f"{work}/ranking")
+
+
+# Loads from landing folders ------------------------------------------------------
+
+
+def load_ledger_folder(spark: SparkSession, landing: str, ledger_path: str, loaded_path: str, rejects_path: str,
+                       delimiter: str = DELIMITER) -> DataFrame:
+    """Load the ``.zip`` archives lying directly in ``landing``; return this run's accepted rows.
+
+    ``ledger_path`` is the stored text ledger (it may not exist yet).  A
+    landing folder without archives, or a missing one, loads nothing.
+    """
+    from ledgerlens.sources.files import scan_folder
+    from ledgerlens.sources.sinks import create_text_table
+
+    stored = create_text_table(spark, ledger_path, [*ingest.LEDGER_COLUMNS, "source_file"], {"row_no": "long"})
+    archives = scan_folder(spark, landing, ".zip")
+    result = run_ledger_load(spark, archives, stored, loaded_path, rejects_path, delimiter=delimiter)
+    return result.accepted
+
+
+def load_registry_folder(spark: SparkSession, landing: str, registry_path: str, out_path: str, rejects_path: str,
+                         delimiter: str = DELIMITER) -> DataFrame:
+    """Upsert the ``.csv`` batches lying directly in ``landing`` into the registry at ``registry_path``.
+
+    A registry that does not exist yet starts empty, one text column per
+    registry column plus the generated id.
+    """
+    from ledgerlens.sources.files import scan_folder
+    from ledgerlens.sources.sinks import create_text_table
+
+    stored = create_text_table(spark, registry_path, list(ingest.REGISTRY_FILE_COLUMNS), {"id": "long"})
+    files = scan_folder(spark, landing, REGISTRY_SUFFIX)
+    return run_registry_load(spark, files, stored, out_path, rejects_path, delimiter)

@@ -83,14 +83,14 @@ def _text_stream(raw, encoding: str):
     return io.TextIOWrapper(raw, encoding=codec, newline="")
 
 
-def _reader(text):
-    return csv.reader(text, delimiter=DELIMITER, quotechar=QUOTE, doublequote=True, strict=False)
+def _reader(text, delimiter: str = DELIMITER):
+    return csv.reader(text, delimiter=delimiter, quotechar=QUOTE, doublequote=True, strict=False)
 
 
-def _read_header(open_stream, encoding: str) -> list[str] | None:
+def _read_header(open_stream, encoding: str, delimiter: str = DELIMITER) -> list[str] | None:
     with open_stream() as raw:
         text = _text_stream(raw, encoding)
-        return next(_reader(text), None)
+        return next(_reader(text, delimiter), None)
 
 
 def _zip_member_opener(zf: zipfile.ZipFile, name: str):
@@ -150,7 +150,7 @@ RECORD_ARROW = pa.schema(
 )
 
 
-def _archive_inventory(path: str, content: bytes):
+def _archive_inventory(path: str, content: bytes, delimiter: str = DELIMITER):
     """Rows describing one delivered archive and its members."""
     if not is_zip_path(path):
         yield (path, None, None, None, "skipped", None, None, None)
@@ -166,7 +166,7 @@ def _archive_inventory(path: str, content: bytes):
         opener = _zip_member_opener(zf, name)
         try:
             encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
-            header = _read_header(opener, encoding) if is_loadable_member(name) else None
+            header = _read_header(opener, encoding, delimiter) if is_loadable_member(name) else None
         except Exception as exc:  # a member that cannot be decompressed
             yield (path, name, info.file_size, None, "corrupt", None, None, f"{type(exc).__name__}: {exc}")
             continue
@@ -174,14 +174,14 @@ def _archive_inventory(path: str, content: bytes):
         yield (path, name, info.file_size, encoding, status, header, _names(header), None)
 
 
-def _file_inventory(path: str, content: bytes, suffix: str):
+def _file_inventory(path: str, content: bytes, suffix: str, delimiter: str = DELIMITER):
     """Rows describing one delivered plain CSV file."""
     if not path.endswith(suffix):
         yield (path, None, None, None, "skipped", None, None, None)
         return
     opener = _bytes_opener(content)
     encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
-    header = _read_header(opener, encoding)
+    header = _read_header(opener, encoding, delimiter)
     yield (path, None, len(content), encoding, "load", header, _names(header), None)
 
 
@@ -189,7 +189,8 @@ def _names(header: list[str] | None) -> list[str] | None:
     return None if header is None else [normalize_header(h) for h in header]
 
 
-def inventory_batches(batches: Iterator[pa.RecordBatch], plain_suffix: str | None = None):
+def inventory_batches(batches: Iterator[pa.RecordBatch], plain_suffix: str | None = None,
+                      delimiter: str = DELIMITER):
     """``mapInArrow`` body: (path, content) batches to inventory rows.
 
     With ``plain_suffix`` the files are plain CSV files, otherwise ZIP archives.
@@ -200,7 +201,11 @@ def inventory_batches(batches: Iterator[pa.RecordBatch], plain_suffix: str | Non
         contents = batch.column("content")
         for i, path in enumerate(paths):
             content = contents[i].as_py() or b""
-            rows = _file_inventory(path, content, plain_suffix) if plain_suffix else _archive_inventory(path, content)
+            rows = (
+                _file_inventory(path, content, plain_suffix, delimiter)
+                if plain_suffix
+                else _archive_inventory(path, content, delimiter)
+            )
             for row in rows:
                 if (ready := out.add(row)) is not None:
                     yield ready
@@ -208,10 +213,10 @@ def inventory_batches(batches: Iterator[pa.RecordBatch], plain_suffix: str | Non
         yield ready
 
 
-def _member_records(source_file, archive, member, opener, encoding, columns):
+def _member_records(source_file, archive, member, opener, encoding, columns, delimiter=DELIMITER):
     """Records of one member aligned to ``columns`` by normalized header name."""
     with opener() as raw:
-        reader = _reader(_text_stream(raw, encoding))
+        reader = _reader(_text_stream(raw, encoding), delimiter)
         header = next(reader, None)
         if header is None:
             return
@@ -224,10 +229,11 @@ def _member_records(source_file, archive, member, opener, encoding, columns):
         for row_no, fields in enumerate(reader, start=1):
             n = len(fields)
             cells = [fields[i] if i is not None and i < n else None for i in index]
-            yield (source_file, archive, member, row_no, n, width, cells, DELIMITER.join(fields))
+            yield (source_file, archive, member, row_no, n, width, cells, delimiter.join(fields))
 
 
-def record_batches(batches: Iterator[pa.RecordBatch], columns: list[str], plain_suffix: str | None = None):
+def record_batches(batches: Iterator[pa.RecordBatch], columns: list[str], plain_suffix: str | None = None,
+                   delimiter: str = DELIMITER):
     """``mapInArrow`` body: (path, content) batches to aligned records.
 
     Archives that cannot be opened and members whose normalized headers
@@ -239,20 +245,20 @@ def record_batches(batches: Iterator[pa.RecordBatch], columns: list[str], plain_
         contents = batch.column("content")
         for i, path in enumerate(paths):
             content = contents[i].as_py() or b""
-            for row in _file_records(path, content, columns, plain_suffix):
+            for row in _file_records(path, content, columns, plain_suffix, delimiter):
                 if (ready := out.add(row)) is not None:
                     yield ready
     if (ready := out.flush()) is not None:
         yield ready
 
 
-def _file_records(path, content, columns, plain_suffix):
+def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER):
     if plain_suffix:
         if not path.endswith(plain_suffix):
             return
         opener = _bytes_opener(content)
         encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
-        yield from _member_records(path, path, None, opener, encoding, columns)
+        yield from _member_records(path, path, None, opener, encoding, columns, delimiter)
         return
     if not is_zip_path(path):
         return
@@ -267,7 +273,7 @@ def _file_records(path, content, columns, plain_suffix):
         opener = _zip_member_opener(zf, name)
         encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
         source_file = f"{archive_name(path)}/{name}"
-        yield from _member_records(source_file, path, name, opener, encoding, columns)
+        yield from _member_records(source_file, path, name, opener, encoding, columns, delimiter)
 
 
 MEMBER_ARROW = pa.schema(

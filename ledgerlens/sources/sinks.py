@@ -44,3 +44,43 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def create_text_table(spark, path: str, text_columns: list[str], typed: dict[str, str] | None = None) -> DataFrame:
+    """The table at ``path``, created empty first when absent.
+
+    A new table has the typed columns (name to SQL type) followed by one
+    nullable text column per name; an existing one is returned as it is.
+    """
+    from ledgerlens.plans.ingest import read_if_exists
+
+    existing = read_if_exists(spark, path)
+    if existing is not None:
+        return existing
+    fields = [f"`{name}` {kind}" for name, kind in (typed or {}).items()]
+    fields += [f"`{name}` string" for name in text_columns if name not in (typed or {})]
+    spark.createDataFrame([], ", ".join(fields)).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_new_rows(df: DataFrame, path: str, key: list[str] | None = None) -> None:
+    """Append ``df`` to the table at ``path``, by column name.
+
+    Without ``key`` it is a plain append.  With ``key``, only the first row
+    per key is kept and keys already in the table are left out (NULL keys
+    compare equal), so appending the same rows twice adds them once.
+    """
+    spark = df.sparkSession
+    from ledgerlens.plans.ingest import read_if_exists
+
+    out = df
+    if key:
+        out = out.dropDuplicates(key)
+        existing = read_if_exists(spark, path)
+        if existing is not None:
+            cond = None
+            for k in key:
+                term = out[k].eqNullSafe(existing[k])
+                cond = term if cond is None else cond & term
+            out = out.join(existing.select(*key), cond, "left_anti")
+    out.write.mode("append").parquet(path)

@@ -197,3 +197,39 @@ def test_quarantine_files_lists_whole_files(spark, files, tmp_path):
         ("cadastro/a.csv", "registry", "empty"),
         ("cadastro/b.csv", "registry", "header"),
     }
+
+
+def test_loads_from_landing_folders(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "4T2024_a.zip").write_bytes(zip_bytes({"4T2024.csv": UTF8_MEMBER}))
+    (landing / "empty.zip").write_bytes(b"")
+    (landing / "skip.ZIP").write_bytes(zip_bytes({"4T2024.csv": UTF8_MEMBER}))
+    nested = landing / "sub"
+    nested.mkdir()
+    (nested / "4T2024_b.zip").write_bytes(zip_bytes({"4T2024.csv": UTF8_MEMBER}))
+    from ledgerlens.plans.ingest import load_ledger_folder, load_registry_folder
+
+    accepted = load_ledger_folder(spark, str(landing), str(tmp_path / "ledger"), str(tmp_path / "loaded"),
+                                  str(tmp_path / "rejects"))
+    assert {r["source_file"] for r in accepted.collect()} == {"4T2024_a.zip/4T2024.csv"}
+    rejects = {(r["source_file"].rsplit("/", 1)[-1], r["reason"]) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    assert ("empty.zip", "corrupt") in rejects
+    assert load_ledger_folder(spark, str(tmp_path / "missing"), str(tmp_path / "ledger"), str(tmp_path / "loaded"),
+                              str(tmp_path / "rejects")).count() == 0
+
+    batches = tmp_path / "batches"
+    batches.mkdir()
+    (batches / "lote_1.csv").write_bytes("registro_ans;razao_social\n100;Alfa\n200;Beta\n".encode("utf-8"))
+    registry = load_registry_folder(spark, str(batches), str(tmp_path / "no-registry"), str(tmp_path / "reg"),
+                                    str(tmp_path / "rej"))
+    assert sorted((r["id"], r["registro_ans"], r["razao_social"]) for r in registry.collect()) == [
+        (1, "100", "Alfa"), (2, "200", "Beta")]
+
+
+def test_other_delimiter(spark, tmp_path):
+    content = "registro_ans,razao_social\n100,\"Alfa, Ltda\"\n".encode("utf-8")
+    files = deliveries(spark, {"cadastro/lote.csv": content})
+    stored = spark.createDataFrame([], "id long, registro_ans string, razao_social string")
+    out = run_registry_load(spark, files, stored, str(tmp_path / "reg"), str(tmp_path / "rej"), delimiter=",")
+    assert [(r["id"], r["razao_social"]) for r in out.collect()] == [(1, "Alfa, Ltda")]
