@@ -34,6 +34,34 @@ def _source(spark: SparkSession, landing: str, schema: str, files_per_batch: int
     return reader.parquet(landing)
 
 
+def _deliveries(spark: SparkSession, landing: str, source_format: str, files_per_batch: int | None,
+                suffix: str) -> DataFrame:
+    """Arriving deliveries in the binary-file listing layout.
+
+    ``source_format`` is ``"parquet"`` (files holding listing rows) or
+    ``"binaryFile"`` (the delivered files themselves, matched by suffix;
+    Spark's binary-file source skips zero-byte files).
+    """
+    if source_format == "parquet":
+        return _source(spark, landing, DELIVERY_SCHEMA, files_per_batch)
+    if source_format != "binaryFile":
+        raise ValueError(f"unknown delivery source format {source_format!r}")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("pathGlobFilter", f"*{suffix}")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(landing)
+    return files.select(
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length",
+        "content",
+    )
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
@@ -146,7 +174,8 @@ def claims_by_quarter(spark: SparkSession, landing: str, table: str, checkpoint:
 
 
 def load_ledger(spark: SparkSession, landing: str, stored_ledger: DataFrame, loaded_table: str, rejects: str,
-                checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+                checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None,
+                source_format: str = "parquet") -> StreamingQuery:
     """Load statement archives as they land, with every rule of the batch load.
 
     Each batch's archives go through the batch ledger load.  Accepted rows
@@ -156,7 +185,7 @@ def load_ledger(spark: SparkSession, landing: str, stored_ledger: DataFrame, loa
     """
     from ledgerlens.plans.ingest import run_ledger_load
 
-    deliveries = _source(spark, landing, DELIVERY_SCHEMA, files_per_batch)
+    deliveries = _deliveries(spark, landing, source_format, files_per_batch, ".zip")
     # Archive names of the stored ledger, computed once: one short row per archive.
     stored_names = (
         stored_ledger.select(F.concat(F.substring_index("source_file", "/", 1), F.lit("/")).alias("source_file"))
@@ -173,7 +202,8 @@ def load_ledger(spark: SparkSession, landing: str, stored_ledger: DataFrame, loa
 
 
 def upsert_registry(spark: SparkSession, landing: str, initial_registry: DataFrame, table: str, rejects: str,
-                    checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+                    checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None,
+                    source_format: str = "parquet") -> StreamingQuery:
     """Apply registry batch files as they land, one upsert per micro-batch.
 
     Files of a micro-batch are applied in path order on top of the previous
@@ -184,7 +214,7 @@ def upsert_registry(spark: SparkSession, landing: str, initial_registry: DataFra
     from ledgerlens.plans.ingest import read_registry_batch, _append_new_rejects
     from ledgerlens.operators import upsert
 
-    deliveries = _source(spark, landing, DELIVERY_SCHEMA, files_per_batch)
+    deliveries = _deliveries(spark, landing, source_format, files_per_batch, ".csv")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
