@@ -106,9 +106,10 @@ def search_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str
     latest hour seen by ``lateness``, so no request within that delay of the
     latest time is dropped, and hours older than it leave the state.  Each
     request id counts once per hour (copies of a log line share their time),
-    so duplicates need no separate state.  After every batch the changed
-    hours are merged into a new version of ``table``; a version's hours older
-    than the watermark can no longer change.
+    so duplicates need no separate state.  Each batch appends the hours it
+    changed to the change log ``table`` (one folder per epoch, replaced if
+    the epoch runs again); :func:`current_hours` reads the latest value per
+    hour.  Hours older than the watermark can no longer change.
     """
     rows = _source(spark, landing, REQUEST_SCHEMA, files_per_batch)
     hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz")
@@ -130,22 +131,16 @@ def search_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str
         )
     )
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        _merge_version(batch, table, epoch, ["hour_start"])
+    def write(batch: DataFrame, epoch: int) -> None:
+        versions.write_version(batch, table, epoch)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
-def _merge_version(updates: DataFrame, table: str, epoch: int, keys: list[str]) -> None:
-    """Write ``previous version`` with ``updates`` replacing rows of the same keys."""
-    spark = updates.sparkSession
-    previous = versions.latest_before(spark, table, epoch)
-    merged = updates
-    if previous is not None:
-        old = spark.read.parquet(previous)
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    versions.write_version(merged, table, epoch)
+def current_hours(spark: SparkSession, table: str) -> DataFrame | None:
+    """Hourly counts as of the last committed batch of :func:`search_hourly`."""
+    return versions.read_latest(spark, table, ["hour_start"])
 
 
 # Ledger ---------------------------------------------------------------------------
@@ -157,8 +152,10 @@ def claims_by_quarter(spark: SparkSession, landing: str, table: str, checkpoint:
 
     Running sums and line counts live in the checkpointed aggregation state,
     with no watermark: a restatement of any past quarter updates that
-    quarter's total whenever it arrives.  Each batch writes the full totals
-    (one row per insurer and quarter) as a new version of ``table``.
+    quarter's total whenever it arrives.  Each batch appends only the totals
+    it changed to the change log ``table`` (one folder per epoch, replaced if
+    the epoch runs again); :func:`current_claims` reads the latest total per
+    insurer and quarter.
     """
     rows = with_quarter(claims_rows(_source(spark, landing, LEDGER_TEXT_SCHEMA, files_per_batch)))
     totals = rows.groupBy(F.col("_key").alias("reg_ans"), "year", "quarter").agg(
@@ -169,10 +166,16 @@ def claims_by_quarter(spark: SparkSession, landing: str, table: str, checkpoint:
     def write(batch: DataFrame, epoch: int) -> None:
         versions.write_version(batch, table, epoch)
 
-    writer = out.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
+def current_claims(spark: SparkSession, table: str) -> DataFrame | None:
+    """Claims totals as of the last committed batch of :func:`claims_by_quarter`."""
+    out = versions.read_latest(spark, table, ["reg_ans", "year", "quarter"])
+    return None if out is None else out.select("reg_ans", "year", "quarter", "claims", "lines")
+
+
 def load_ledger(spark: SparkSession, landing: str, stored_ledger: DataFrame, loaded_table: str, rejects: str,
                 checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None,
                 source_format: str = "parquet") -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Versioned result tables written once per micro-batch.
+"""Versioned result tables and change logs written once per micro-batch.
 
 ``foreachBatch`` runs at least once per epoch: after a failure the same epoch
 may run again.  Writing each epoch's full result to its own folder,
@@ -52,3 +52,22 @@ def write_version(df: DataFrame, base: str, epoch: int) -> str:
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
     path = latest_before(spark, base)
     return None if path is None else spark.read.parquet(path)
+
+
+def read_latest(spark: SparkSession, base: str, keys: list[str]) -> DataFrame | None:
+    """Current rows of a change log: for each key, the row of the highest epoch.
+
+    A change log holds, per epoch, only the rows that changed in that
+    micro-batch (``<base>/epoch=<n>``).  Keys compare NULL-safely.
+    """
+    from pyspark.sql import functions as F
+
+    epochs = committed_epochs(spark, base)
+    if not epochs:
+        return None
+    changes = spark.read.parquet(*[version_path(base, e) for e in epochs]).withColumn(
+        "_epoch", F.regexp_extract(F.input_file_name(), r"/epoch=([0-9]+)/", 1).cast("long")
+    )
+    values = [c for c in changes.columns if c not in keys and c != "_epoch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_epoch").alias("_row"))
+    return latest.select(*keys, "_row.*")
