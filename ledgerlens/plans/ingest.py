@@ -182,10 +182,14 @@ def run_ledger_load(
     previous = read_if_exists(spark, loaded_path, merge_schema=True)
     if previous is not None and run_id is not None:
         previous = previous.filter(F.col("run") != run_id)
-    todo = new_archives(archives, loaded_archive_names(stored_ledger, previous)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Archives are re-read from their source by each pass; only the small
+    # member inventory and the parsed records are kept between passes.
+    todo = new_archives(archives, loaded_archive_names(stored_ledger, previous))
     inv = ingest.inventory(todo, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
     recs = ingest.records(todo, columns, delimiter=delimiter)
+    # Parsed once, written twice (accepted rows and rejects): kept in memory,
+    # spilling to local disk; lost blocks are parsed again from the archives.
     typed = ingest.typed_ledger_rows(recs, columns).persist(StorageLevel.MEMORY_AND_DISK)
 
     run_path = f"{loaded_path.rstrip('/')}/run={run_id or "r" + uuid.uuid4().hex[:16]}"
@@ -202,6 +206,10 @@ def run_ledger_load(
         F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("long").alias("accepted"),
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("long").alias("rejected"),
     )
+    # One row per member: keep it and release the parsed records.
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts.count()
+    typed.unpersist()
     return LedgerLoad(
         accepted=spark.read.schema(partitioned.schema).parquet(run_path).drop("year", "quarter"),
         rejects=read_if_exists(spark, rejects_path) or spark.createDataFrame([], REJECTS_SCHEMA),
