@@ -27,7 +27,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.cleaning import fill_label
+from ledgerlens.functions.cleaning import fill_label, trim_key
 from ledgerlens.functions.periods import Period
 from ledgerlens.operators.ledger import (
     closing_minus_opening,
@@ -67,7 +67,10 @@ def grouped_totals(
     if isinstance(period, Period):
         rows = period.prune(rows)
     typed = with_typed_values(rows).filter(period(F.col("_date")))
-    per_key = typed.groupBy("reg_ans", "_key").agg(F.sum(diff).alias("_sum"))
+    # Grouping by the raw key alone leaves the sums hash-partitioned by it;
+    # with the registry broadcast, the second grouping (which starts with the
+    # raw key) then needs no further shuffle.
+    per_key = typed.groupBy("reg_ans").agg(F.sum(diff).alias("_sum")).withColumn("_key", trim_key("reg_ans"))
     labelled = join_registry(per_key, registry, ["cnpj", "razao_social"])
     return labelled.groupBy("reg_ans", "cnpj", "razao_social").agg(F.sum("_sum").alias("total"))
 
