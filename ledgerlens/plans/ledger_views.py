@@ -11,6 +11,12 @@ from ledgerlens.operators.ledger import dedupe_reloaded, parse_ledger_values as
 from ledgerlens.operators.sketches import approx_claims_quantiles as claims_quantiles
 from ledgerlens.operators.sketches import approx_distinct_filers_by_quarter as distinct_filers
 from ledgerlens.plans.rankings import DEFAULT_AS_OF
+from ledgerlens.plans.sql_fragments import (
+    CLAIMS_FILTER_SQL,
+    QUARTER_ROWS_SQL,
+    TYPED_LEDGER_SQL,
+    missing_sql,
+)
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.sinks import append_rejects, write_table
 from ledgerlens.sources.tables import LANDED_FILES, ledger, read_table, registry
@@ -166,3 +172,160 @@ def claims_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerlens.operators.forecast import backtest_each_quarter
 
     return backtest_each_quarter(ledger(spark, folder))
+
+
+# DuckDB SQL stating what the jobs above return, used by the tests.
+
+PARSE_LEDGER_VALUES_SQL = f"""
+SELECT d AS data, k AS reg_ans, cd_conta_contabil, descricao, o AS vl_saldo_inicial, c AS vl_saldo_final,
+       source_file, row_no
+FROM ({TYPED_LEDGER_SQL})
+"""
+
+QUARANTINE_LEDGER_ROWS_SQL = f"""
+SELECT source_file, row_no,
+  CASE WHEN NOT {missing_sql('data')} AND d IS NULL THEN 'date' ELSE 'amount' END AS reason,
+  concat_ws(';', COALESCE(data, ''), COALESCE(reg_ans, ''), COALESCE(cd_conta_contabil, ''),
+            COALESCE(descricao, ''), COALESCE(vl_saldo_inicial, ''), COALESCE(vl_saldo_final, '')) AS raw
+FROM ({TYPED_LEDGER_SQL})
+WHERE (NOT {missing_sql('data')} AND d IS NULL)
+   OR (NOT {missing_sql('vl_saldo_inicial')} AND o IS NULL)
+   OR (NOT {missing_sql('vl_saldo_final')} AND c IS NULL)
+"""
+
+DEDUPE_RELOADED_LEDGER_SQL = """
+SELECT DISTINCT ON (source_file, row_no) * FROM ledger_lines
+"""
+
+WRITE_PARTITIONED_LEDGER_SQL = f"""
+SELECT *, CAST(year(data) AS INTEGER) AS year, CAST(quarter(data) AS INTEGER) AS quarter
+FROM ({PARSE_LEDGER_VALUES_SQL})
+"""
+
+REGISTRY_CURRENT_SQL = """
+SELECT * REPLACE (trim(registro_ans, ' ') AS registro_ans) FROM insurers
+QUALIFY id = max(id) OVER (PARTITION BY trim(registro_ans, ' '))
+"""
+
+JOIN_LEDGER_REGISTRY_SQL = """
+SELECT l.*, r.id, r.cnpj, r.razao_social, r.nome_fantasia
+FROM ledger_lines l LEFT JOIN insurers r ON trim(l.reg_ans, ' ') = trim(r.registro_ans, ' ')
+"""
+
+DUPLICATE_REGISTRY_KEYS_SQL = """
+SELECT trim(registro_ans, ' ') AS registro_ans, COUNT(*) AS copies, list_sort(list(id)) AS ids,
+       COUNT(DISTINCT cnpj) AS distinct_cnpj, COUNT(DISTINCT razao_social) AS distinct_names
+FROM insurers GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+PADDED_KEY_VARIANTS_SQL = """
+WITH g AS (SELECT trim(reg_ans, ' ') AS k, reg_ans AS raw_reg_ans, COUNT(*) AS lines
+           FROM ledger_lines WHERE reg_ans IS NOT NULL GROUP BY 1, 2)
+SELECT k AS reg_ans, raw_reg_ans, lines FROM g
+WHERE k IN (SELECT k FROM g GROUP BY k HAVING COUNT(*) >= 2)
+"""
+
+REPEATED_LEDGER_LINES_SQL = """
+SELECT source_file, data, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final,
+       COUNT(*) AS copies, COUNT(DISTINCT row_no) AS row_numbers
+FROM ledger_lines
+GROUP BY source_file, data, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final
+HAVING COUNT(*) >= 2
+"""
+
+LATE_STATEMENT_ROWS_SQL = f"""
+SELECT DISTINCT ON (source_file, row_no) source_file, row_no, reg_ans, d AS statement_date,
+  CAST(regexp_extract(source_file, '^[^/]*/([1-4])T([0-9]{{4}})', 2) AS INTEGER) AS file_year,
+  CAST(regexp_extract(source_file, '^[^/]*/([1-4])T([0-9]{{4}})', 1) AS INTEGER) AS file_quarter,
+  CAST((file_year * 4 + file_quarter - 1) - (year(d) * 4 + quarter(d) - 1) AS INTEGER) AS quarters_late
+FROM ({TYPED_LEDGER_SQL})
+WHERE d IS NOT NULL AND regexp_matches(source_file, '^[^/]*/[1-4]T[0-9]{{4}}')
+  AND (file_year * 4 + file_quarter - 1) - (year(d) * 4 + quarter(d) - 1) >= 1
+"""
+
+LEDGER_FILE_QUALITY_SQL = f"""
+WITH t AS ({TYPED_LEDGER_SQL}),
+keys AS (SELECT DISTINCT trim(registro_ans, ' ') AS rk FROM insurers)
+SELECT source_file, COUNT(*) AS lines, COUNT(*) - COUNT(DISTINCT row_no) AS reloaded,
+  COUNT(*) FILTER (WHERE NOT {missing_sql('data')} AND d IS NULL) AS bad_date,
+  COUNT(*) FILTER (WHERE {missing_sql('data')}) AS missing_date,
+  COUNT(*) FILTER (WHERE (NOT {missing_sql('vl_saldo_inicial')} AND o IS NULL)
+                      OR (NOT {missing_sql('vl_saldo_final')} AND c IS NULL)) AS bad_amount,
+  COUNT(*) FILTER (WHERE {missing_sql('vl_saldo_inicial')} OR {missing_sql('vl_saldo_final')}) AS missing_amount,
+  COUNT(*) FILTER (WHERE reg_ans <> trim(reg_ans, ' ')) AS padded_key,
+  COUNT(*) FILTER (WHERE reg_ans IS NOT NULL AND trim(reg_ans, ' ') NOT IN (SELECT rk FROM keys)) AS unknown_key
+FROM t GROUP BY source_file
+"""
+
+UNMATCHED_LEDGER_KEYS_SQL = """
+SELECT trim(reg_ans, ' ') AS reg_ans, COUNT(*) AS lines, COUNT(DISTINCT source_file) AS files
+FROM ledger_lines
+WHERE reg_ans IS NOT NULL AND trim(reg_ans, ' ') <> ''
+  AND trim(reg_ans, ' ') NOT IN (SELECT trim(registro_ans, ' ') FROM insurers)
+GROUP BY 1
+"""
+
+FILING_COVERAGE_SQL = f"""
+WITH keys AS (SELECT DISTINCT trim(registro_ans, ' ') AS rk FROM insurers),
+f AS (SELECT DISTINCT k, qi FROM ({QUARTER_ROWS_SQL})),
+s AS (SELECT k, COUNT(*) AS n, MIN(qi) AS a, MAX(qi) AS b FROM f GROUP BY k)
+SELECT rk AS registro_ans, CAST(COALESCE(n, 0) AS INTEGER) AS quarters_filed,
+  CASE WHEN a IS NOT NULL THEN CAST(a // 4 AS VARCHAR) || '-Q' || CAST(a % 4 + 1 AS VARCHAR) END AS first_quarter,
+  CASE WHEN b IS NOT NULL THEN CAST(b // 4 AS VARCHAR) || '-Q' || CAST(b % 4 + 1 AS VARCHAR) END AS last_quarter,
+  CAST(CASE WHEN n IS NULL THEN 0 ELSE b - a + 1 - n END AS INTEGER) AS missing
+FROM keys LEFT JOIN s ON keys.rk = s.k
+"""
+
+INSURERS_WITHOUT_FILINGS_SQL = f"""
+SELECT trim(registro_ans, ' ') AS registro_ans, list_sort(list(id)) AS ids FROM insurers
+WHERE trim(registro_ans, ' ') NOT IN (
+  SELECT k FROM ({TYPED_LEDGER_SQL}) WHERE d >= DATE '2024-10-01' AND d < DATE '2025-01-01' AND k IS NOT NULL)
+GROUP BY 1
+"""
+
+BALANCE_CONTINUITY_BREAKS_SQL = f"""
+WITH t AS (SELECT * FROM ({QUARTER_ROWS_SQL.replace('FROM ledger_lines', 'FROM (SELECT DISTINCT ON (source_file, row_no) * FROM ledger_lines)')})),
+g AS (SELECT k, cd_conta_contabil AS acct, y, q, qi, SUM(c) AS closing, SUM(o) AS opening
+      FROM t GROUP BY k, cd_conta_contabil, y, q, qi)
+SELECT a.k AS reg_ans, a.acct AS cd_conta_contabil, a.y AS year, a.q AS quarter,
+  CAST(a.closing AS DECIMAL(38,2)) AS closing, CAST(b.opening AS DECIMAL(38,2)) AS next_opening,
+  CAST(b.opening - a.closing AS DECIMAL(38,2)) AS difference
+FROM g a JOIN g b ON a.k = b.k AND a.acct = b.acct AND b.qi = a.qi + 1
+WHERE a.closing IS NOT NULL AND b.opening IS NOT NULL AND a.closing <> b.opening
+""".replace("FROM ({TYPED", "FROM ({TYPED")
+
+CLAIMS_ACCOUNTS_CATALOG_SQL = f"""
+SELECT cd_conta_contabil, descricao, COUNT(*) AS lines,
+  COALESCE({CLAIMS_FILTER_SQL}, false) AS is_claims,
+  NOT COALESCE({CLAIMS_FILTER_SQL}, false) AND COALESCE(
+    regexp_replace(upper(strip_accents(descricao)), '\\s+', '', 'g') LIKE '%EVENTOS/SINISTROSCONHECIDOSOUAVISADOS%'
+    AND regexp_replace(upper(strip_accents(descricao)), '\\s+', '', 'g') LIKE '%MEDICOHOSPITALAR%', false) AS near_miss
+FROM ledger_lines GROUP BY cd_conta_contabil, descricao
+"""
+
+CLAIMS_BY_STATE_SQL = f"""
+SELECT r.uf, CAST(SUM(t.o - t.c) AS DOUBLE) AS claims, COUNT(DISTINCT t.k) AS insurers, COUNT(*) AS lines
+FROM ({TYPED_LEDGER_SQL}) t LEFT JOIN insurers r ON t.k = trim(r.registro_ans, ' ')
+WHERE t.d >= DATE '2024-10-01' AND t.d < DATE '2025-01-01' AND {CLAIMS_FILTER_SQL}
+GROUP BY r.uf
+"""
+
+LANDED_DUPLICATES_SQL = """
+SELECT file_name, COUNT(*) AS times, MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed
+FROM landed_files GROUP BY file_name HAVING COUNT(*) >= 2
+"""
+
+# Entity groups: recursive closure over shared keys and tax ids.
+REGISTRY_ENTITY_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT a.id AS src, b.id AS dst FROM insurers a JOIN insurers b
+    ON trim(a.registro_ans, ' ') = trim(b.registro_ans, ' ') OR (a.cnpj IS NOT NULL AND a.cnpj = b.cnpj)
+),
+r(src, dst) AS (
+  SELECT src, dst FROM e
+  UNION
+  SELECT r.src, e.dst FROM r JOIN e ON r.dst = e.src
+),
+g AS (SELECT src AS id, MIN(dst) AS group_id FROM r GROUP BY src)
+SELECT id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""

@@ -22,6 +22,13 @@ from ledgerlens.functions.periods import (
 from ledgerlens.operators import balances
 from ledgerlens.operators.insurer_ranking import CLAIMS, EXPENSE, full_ranking, rank_insurers
 from ledgerlens.operators.ranking import global_rank, order_desc_then_keys
+from ledgerlens.plans.sql_fragments import (
+    CLAIMS_EXACT_SQL,
+    CLAIMS_FILTER_SQL,
+    QUARTER_ROWS_SQL,
+    TYPED_LEDGER_SQL,
+    ranking_sql,
+)
 from ledgerlens.sources.tables import ledger, registry
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
@@ -120,3 +127,91 @@ def claims_rank_movement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
         F.col("rank_before").cast("int"),
         (F.col("rank_before") - F.col("rank_now")).cast("int").alias("moved"),
     )
+
+
+# DuckDB SQL stating what the jobs above return, used by the tests.
+
+TOP_CLAIMS_TRAILING_MONTHS_SQL = ranking_sql(
+    "t.d >= DATE '2024-10-15'", "t.o - t.c", "operadora", "total_despesa", True
+)
+
+TOP_CLAIMS_PREVIOUS_QUARTER_SQL = ranking_sql(
+    "t.d >= DATE '2024-10-01' AND t.d < DATE '2025-01-01'", "t.o - t.c", "operadora", "total_despesa", True
+)
+
+TOP_EXPENSE_PREVIOUS_YEAR_SQL = ranking_sql(
+    "t.d >= DATE '2024-01-01' AND t.d < DATE '2025-01-01'", "t.c - t.o", "reg_ans", "despesa", False
+)
+
+CLAIMS_BY_INSURER_QUARTER_SQL = f"""
+SELECT k AS reg_ans, y AS year, q AS quarter, CAST(SUM(o - c) AS DOUBLE) AS claims, COUNT(*) AS lines
+FROM ({QUARTER_ROWS_SQL}) WHERE {CLAIMS_FILTER_SQL}
+GROUP BY k, y, q
+"""
+
+EXPENSE_BY_INSURER_YEAR_SQL = f"""
+SELECT k AS reg_ans, year(d) AS year, CAST(SUM(c - o) AS DOUBLE) AS despesa, COUNT(*) AS lines
+FROM ({TYPED_LEDGER_SQL}) WHERE d IS NOT NULL
+GROUP BY k, year(d)
+"""
+
+BALANCE_BY_ACCOUNT_QUARTER_SQL = f"""
+SELECT cd_conta_contabil, y AS year, q AS quarter, CAST(SUM(o) AS DOUBLE) AS opening,
+       CAST(SUM(c) AS DOUBLE) AS closing, COUNT(*) AS lines
+FROM ({QUARTER_ROWS_SQL}) GROUP BY cd_conta_contabil, y, q
+"""
+
+TOP_CLAIMS_EACH_QUARTER_SQL = f"""
+SELECT year, quarter, rank, reg_ans, claims FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter
+         ORDER BY claims DESC NULLS FIRST, reg_ans ASC NULLS LAST) AS INTEGER) AS rank
+  FROM ({CLAIMS_BY_INSURER_QUARTER_SQL})) WHERE rank <= 10
+"""
+
+TOP_EXPENSE_EACH_YEAR_SQL = f"""
+SELECT year, rank, reg_ans, despesa FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year
+         ORDER BY despesa DESC NULLS FIRST, reg_ans ASC NULLS LAST) AS INTEGER) AS rank
+  FROM ({EXPENSE_BY_INSURER_YEAR_SQL})) WHERE rank <= 10
+"""
+
+CLAIMS_MARKET_SHARE_SQL = f"""
+SELECT reg_ans, year, quarter, CAST(claims AS DOUBLE) AS claims,
+  CASE WHEN SUM(claims) OVER (PARTITION BY year, quarter) <> 0
+       THEN CAST(claims AS DOUBLE) / CAST(SUM(claims) OVER (PARTITION BY year, quarter) AS DOUBLE) END AS share
+FROM ({CLAIMS_EXACT_SQL})
+"""
+
+CLAIMS_QUARTER_OVER_QUARTER_SQL = f"""
+SELECT a.reg_ans, a.year, a.quarter, CAST(a.claims AS DOUBLE) AS claims, CAST(b.claims AS DOUBLE) AS prev_claims,
+       CAST(a.claims - b.claims AS DOUBLE) AS change
+FROM ({CLAIMS_EXACT_SQL}) a LEFT JOIN ({CLAIMS_EXACT_SQL}) b
+  ON a.reg_ans IS NOT DISTINCT FROM b.reg_ans AND b.qi = a.qi - 1
+"""
+
+CLAIMS_TRAILING_FOUR_QUARTERS_SQL = f"""
+SELECT a.reg_ans, a.year, a.quarter, CAST(SUM(b.claims) AS DOUBLE) AS claims_4q,
+       CAST(COUNT(*) AS INTEGER) AS quarters_present
+FROM ({CLAIMS_EXACT_SQL}) a JOIN ({CLAIMS_EXACT_SQL}) b
+  ON a.reg_ans IS NOT DISTINCT FROM b.reg_ans AND b.qi BETWEEN a.qi - 3 AND a.qi
+GROUP BY a.reg_ans, a.year, a.quarter
+"""
+
+CLAIMS_RANK_PREVIOUS_QUARTER_SQL = ranking_sql(
+    "t.d >= DATE '2024-10-01' AND t.d < DATE '2025-01-01'", "t.o - t.c", "operadora", "total_despesa", True,
+    k=1000000000,
+).replace(
+    "SELECT reg_ans AS operadora,",
+    "SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS FIRST, reg_ans ASC NULLS LAST, "
+    "g.cnpj ASC NULLS LAST, g.razao_social ASC NULLS LAST) AS INTEGER) AS rank, reg_ans AS operadora,",
+)
+
+CLAIMS_RANK_MOVEMENT_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter
+         ORDER BY claims DESC NULLS FIRST, reg_ans ASC NULLS LAST) AS INTEGER) AS rk
+  FROM ({CLAIMS_BY_INSURER_QUARTER_SQL}))
+SELECT a.reg_ans, a.claims AS claims_now, a.rk AS rank_now, b.rk AS rank_before, b.rk - a.rk AS moved
+FROM r a LEFT JOIN r b ON a.reg_ans IS NOT DISTINCT FROM b.reg_ans AND b.year = 2024 AND b.quarter = 3
+WHERE a.year = 2024 AND a.quarter = 4
+"""

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import search as ops
+from ledgerlens.plans.sql_fragments import (
+    REGISTRY_COLUMNS_SQL,
+    TERM_MATCHES_SQL,
+)
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import SEARCH_REQUESTS, read_table, registry
 
@@ -103,3 +107,56 @@ def approx_top_search_terms(spark: SparkSession, folder: str, k: int = 20) -> Da
     freq = search_term_frequency(spark, folder).filter(F.col("term").isNotNull())
     top = freq.orderBy(F.col("requests").desc(), F.col("term").asc()).limit(k)
     return top.select("term", F.col("requests").cast("double").alias("requests"))
+
+
+# DuckDB SQL stating what the jobs above return, used by the tests.
+
+# With no term the search returns every registry row.
+SEARCH_REGISTRY_SQL = f"""
+SELECT {REGISTRY_COLUMNS_SQL} FROM insurers
+"""
+
+# The same search for the term 'saúde'.
+SEARCH_REGISTRY_SAUDE_SQL = f"""
+SELECT {REGISTRY_COLUMNS_SQL} FROM insurers
+WHERE lower(razao_social) LIKE '%saúde%' ESCAPE '\\' OR lower(nome_fantasia) LIKE '%saúde%' ESCAPE '\\'
+"""
+
+SEARCH_REGISTRY_LITERAL_SQL = SEARCH_REGISTRY_SQL
+
+ANSWER_SEARCH_REQUESTS_SQL = TERM_MATCHES_SQL
+
+SEARCH_HITS_PER_REQUEST_SQL = f"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM search_requests),
+h AS (SELECT filtro, COUNT(*) AS n FROM ({TERM_MATCHES_SQL}) GROUP BY filtro)
+SELECT req.request_id, req.requested_at, req.filtro,
+  CASE WHEN req.filtro IS NULL OR req.filtro = '' THEN (SELECT COUNT(*) FROM insurers)
+       ELSE COALESCE(h.n, 0) END AS hits
+FROM req LEFT JOIN h ON req.filtro = h.filtro
+"""
+
+ZERO_RESULT_SEARCHES_SQL = f"""
+SELECT filtro, COUNT(DISTINCT request_id) AS requests, MAX(requested_at) AS last_requested
+FROM search_requests
+WHERE filtro IS NOT NULL AND filtro <> '' AND filtro NOT IN (SELECT filtro FROM ({TERM_MATCHES_SQL}))
+GROUP BY filtro
+"""
+
+SEARCH_TERM_FREQUENCY_SQL = """
+SELECT NULLIF(lower(regexp_replace(filtro, '^\\s+|\\s+$', '', 'g')), '') AS term,
+  COUNT(DISTINCT request_id) AS requests, MIN(requested_at) AS first_requested, MAX(requested_at) AS last_requested
+FROM search_requests GROUP BY 1
+"""
+
+SEARCH_REQUESTS_HOURLY_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM search_requests)
+SELECT date_trunc('hour', requested_at) AS hour_start, COUNT(*) AS requests,
+  COUNT(*) FILTER (WHERE filtro IS NULL OR regexp_replace(filtro, '^\\s+|\\s+$', '', 'g') = '') AS blank,
+  COUNT(DISTINCT filtro) FILTER (WHERE NOT (filtro IS NULL OR regexp_replace(filtro, '^\\s+|\\s+$', '', 'g') = '')) AS terms
+FROM req GROUP BY 1
+"""
+
+APPROX_TOP_SEARCH_TERMS_SQL = f"""
+SELECT term, CAST(requests AS DOUBLE) AS requests FROM ({SEARCH_TERM_FREQUENCY_SQL})
+WHERE term IS NOT NULL ORDER BY requests DESC, term LIMIT 20
+"""

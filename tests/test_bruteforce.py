@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from ledgerlens.functions.cleaning import MISSING_TOKENS
-from ledgerlens.plans import discovery, ingest, reference_sql
+from ledgerlens.plans import discovery, ingest, sql_fragments
 
 TOKENS = set(MISSING_TOKENS)
 
@@ -178,12 +178,12 @@ def test_quarterly_refresh(spark, folder):
     con.execute(f"CREATE VIEW insurers AS SELECT * FROM read_parquet('{work}/insurers/*.parquet')")
     con.execute(f"CREATE VIEW loaded AS SELECT * FROM read_parquet('{work}/flat/*.parquet')")
     sql = f"""
-    WITH t AS (SELECT reg_ans, descricao, k, d, o, c FROM ({reference_sql.TYPED_LEDGER_SQL})
+    WITH t AS (SELECT reg_ans, descricao, k, d, o, c FROM ({sql_fragments.TYPED_LEDGER_SQL})
                UNION ALL SELECT reg_ans, descricao, trim(reg_ans, ' '), data, vl_saldo_inicial, vl_saldo_final
                FROM loaded),
     g AS (SELECT t.reg_ans, r.cnpj, r.razao_social, SUM(t.o - t.c) AS total
           FROM t LEFT JOIN insurers r ON t.k = trim(r.registro_ans, ' ')
-          WHERE t.d >= DATE '2025-04-01' AND t.d < DATE '2025-07-01' AND {reference_sql.CLAIMS_FILTER_SQL}
+          WHERE t.d >= DATE '2025-04-01' AND t.d < DATE '2025-07-01' AND {sql_fragments.CLAIMS_FILTER_SQL}
           GROUP BY 1, 2, 3)
     SELECT reg_ans, COALESCE(cnpj, 'NÃO INFORMADO'), COALESCE(razao_social, 'NÃO INFORMADO'),
            CAST(total AS DOUBLE)

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from ledgerlens.plans import ledger_views, rankings, reference_sql, search
+from ledgerlens.plans import ledger_views, rankings, search
 
 CASES = {
     "TOP_CLAIMS_TRAILING_MONTHS_SQL": rankings.top_claims_trailing_months,
@@ -79,11 +79,12 @@ def duck(folder):
 @pytest.mark.parametrize("sql_name", sorted(CASES))
 def test_job_matches_sql(spark, folder, duck, sql_name):
     got = sorted(norm(r) for r in CASES[sql_name](spark, folder).collect())
-    expected = sorted(norm(r) for r in duck.execute(getattr(reference_sql, sql_name)).fetchall())
+    module = next(m for m in (rankings, ledger_views, search) if hasattr(m, sql_name))
+    expected = sorted(norm(r) for r in duck.execute(getattr(module, sql_name)).fetchall())
     assert got == expected
 
 
 def test_search_for_a_term_matches_sql(spark, folder, duck):
     got = sorted(norm(r) for r in search.search_registry(spark, folder, "saúde").collect())
-    expected = sorted(norm(r) for r in duck.execute(reference_sql.SEARCH_REGISTRY_SAUDE_SQL).fetchall())
+    expected = sorted(norm(r) for r in duck.execute(search.SEARCH_REGISTRY_SAUDE_SQL).fetchall())
     assert got == expected and got
