@@ -114,17 +114,61 @@ def ledger_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 # Ledger load -----------------------------------------------------------------
 
 
-def loaded_archive_names(*ledgers: DataFrame | None) -> DataFrame:
-    """Distinct archive names (the part of source_file before '/') already in the ledger."""
-    parts = [
-        df.select(F.substring_index("source_file", "/", 1).alias("_archive")) for df in ledgers if df is not None
-    ]
+def loaded_archive_names(*ledgers: DataFrame | None, candidates: list[str] | None = None) -> DataFrame:
+    """Distinct archive names (the part of source_file before '/') already in the ledger.
+
+    With ``candidates`` (the names of the archives being delivered), only
+    ledger rows of those archives are looked for: the test is a set of
+    ``startsWith`` predicates that reach the Parquet reader, whose row-group
+    statistics skip the row groups of other files.  Long candidate lists
+    fall back to scanning the file-name column.
+    """
+    use_prefixes = candidates is not None and 0 < len(candidates) <= MAX_PUSHED_ARCHIVES
+    parts = []
+    for df in ledgers:
+        if df is None:
+            continue
+        if candidates is not None and not candidates:
+            continue
+        if use_prefixes:
+            test = None
+            for name in candidates:
+                one = F.col("source_file").startswith(f"{name}/")
+                test = one if test is None else (test | one)
+            df = df.filter(test)
+        parts.append(df.select(F.substring_index("source_file", "/", 1).alias("_archive")))
+    if not parts:
+        return ledgers[0].sparkSession.createDataFrame([], "_archive string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
+# Up to this many delivered archives are looked up by pushed-down prefixes.
+MAX_PUSHED_ARCHIVES = 500
+
+
+def delivered_archive_names(archives: DataFrame) -> list[str]:
+    """File names of the delivered '.zip' archives (metadata: one short string per archive)."""
+    zips = archives.filter(F.col("path").endswith(".zip")).select(archive_file_name(F.col("path")).alias("n"))
+    return sorted({r["n"] for r in zips.distinct().collect()})
+
+
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """Give every core some archives to parse when the listing comes in fewer splits than cores.
+
+    Parsing is CPU-bound and archives are compressed, so moving them is
+    cheap next to leaving cores idle; a listing already split at least
+    once per core is left where it is.
+    """
+    spark = archives.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if archives.rdd.getNumPartitions() >= cores:
+        return archives
+    return archives.repartition(cores, "path")
+
+
 def new_archives(archives: DataFrame, loaded_names: DataFrame) -> DataFrame:
     """Archives with a '.zip' path whose file name is not loaded yet."""
     zips = archives.filter(F.col("path").endswith(".zip"))
@@ -184,7 +228,11 @@ def run_ledger_load(
         previous = previous.filter(F.col("run") != run_id)
     # Archives are re-read from their source by each pass; only the small
     # member inventory and the parsed records are kept between passes.
-    todo = new_archives(archives, loaded_archive_names(stored_ledger, previous))
+    # One short row per archive already loaded: computed once, reused by both passes.
+    candidates = delivered_archive_names(archives)
+    loaded_names = loaded_archive_names(stored_ledger, previous, candidates=candidates)
+    loaded_names = loaded_names.persist(StorageLevel.MEMORY_AND_DISK)
+    todo = spread_archives(new_archives(archives, loaded_names))
     inv = ingest.inventory(todo, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
     recs = ingest.records(todo, columns, delimiter=delimiter)
@@ -210,6 +258,7 @@ def run_ledger_load(
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     counts.count()
     typed.unpersist()
+    loaded_names.unpersist()
     return LedgerLoad(
         accepted=spark.read.schema(partitioned.schema).parquet(run_path).drop("year", "quarter"),
         rejects=read_if_exists(spark, rejects_path) or spark.createDataFrame([], REJECTS_SCHEMA),

@@ -31,15 +31,20 @@ def append_rejects(df: DataFrame, path: str, stage: str) -> None:
     as_rejects(df, stage).write.mode("append").parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a Parquet table.
-
-    A partitioned write asks adaptive execution to rebalance rows by the
-    partition columns: each table partition is written by a few tasks with
-    sizeable files, and a partition holding most of the rows is split across
-    tasks instead of landing on one.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+                rebalance: bool = False) -> None:
+    """Write a Parquet table, optionally partitioned.
+
+    Rows are written from the partitions they are in: each task sorts its
+    rows by the partition columns and writes one file per table partition it
+    holds, with no shuffle.  Ledger input splits each hold one statement
+    file, which is one quarter plus a few restated lines, so this gives few
+    files per partition.  ``rebalance=True`` asks adaptive execution to
+    regroup rows by the partition columns first (one shuffle of the written
+    rows; a partition holding most rows is split across tasks), for inputs
+    whose splits mix many partitions.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if (partition_by and rebalance) else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
