@@ -233,3 +233,13 @@ def test_other_delimiter(spark, tmp_path):
     stored = spark.createDataFrame([], "id long, registro_ans string, razao_social string")
     out = run_registry_load(spark, files, stored, str(tmp_path / "reg"), str(tmp_path / "rej"), delimiter=",")
     assert [(r["id"], r["razao_social"]) for r in out.collect()] == [(1, "Alfa, Ltda")]
+
+
+def test_loaded_archive_lookup_is_pushed_to_the_scan(spark, data_dir):
+    from ledgerlens.plans.ingest import loaded_archive_names
+
+    stored = spark.read.parquet(f"{data_dir}/sf0.01/ledger_lines.parquet")
+    names = loaded_archive_names(stored, candidates=["4T2024_00000.zip", "9T9999_x.zip"])
+    plan = names._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(source_file,4T2024_00000.zip/)" in plan
+    assert [r["_archive"] for r in names.collect()] == ["4T2024_00000.zip"]
