@@ -59,3 +59,30 @@ def registry_entity_groups(registry: DataFrame) -> DataFrame:
     groups = connected_components(identifier_links(registry), registry.select("id"))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("id", "group_id", "group_size")
+
+
+def key_groups(registry: DataFrame) -> DataFrame:
+    """(key, group_id): each trimmed registration number and its entity group.
+
+    All rows sharing a trimmed key are linked, so a key belongs to exactly
+    one group; the result has one row per key.
+    """
+    groups = registry_entity_groups(registry)
+    keyed = registry.select("id", trim_key("registro_ans").alias("_key"))
+    return keyed.join(groups, "id").groupBy("_key").agg(F.min("group_id").alias("group_id"))
+
+
+def claims_by_group_quarter(claims: DataFrame, registry: DataFrame) -> DataFrame:
+    """Quarterly claims summed over the registered insurers of each entity group.
+
+    ``claims`` holds per-key quarterly totals (reg_ans, year, quarter,
+    claims, lines).  Keys no registry row has are left out.  The join moves
+    one row per key and quarter, never ledger lines.
+    """
+    mapping = key_groups(registry)
+    joined = claims.join(mapping, claims["reg_ans"] == mapping["_key"])
+    return joined.groupBy("group_id", "year", "quarter").agg(
+        F.sum("claims").alias("claims"),
+        F.count_distinct("reg_ans").alias("insurers"),
+        F.sum("lines").alias("lines"),
+    )

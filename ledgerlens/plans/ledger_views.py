@@ -329,3 +329,13 @@ r(src, dst) AS (
 g AS (SELECT src AS id, MIN(dst) AS group_id FROM r GROUP BY src)
 SELECT id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM g
 """
+
+
+def claims_by_insurer_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly claims per entity group of registry rows linked by key or tax id."""
+    from ledgerlens.operators.balances import claims_by_quarter_exact
+    from ledgerlens.operators.components import claims_by_group_quarter
+
+    exact = claims_by_quarter_exact(ledger(spark, folder)).drop("_qidx")
+    out = claims_by_group_quarter(exact, registry(spark, folder))
+    return out.select("group_id", "year", "quarter", F.col("claims").cast("double").alias("claims"), "insurers", "lines")

@@ -46,3 +46,47 @@ def test_backtest_each_quarter_matches_single_quarter(spark, data_dir):
     assert got["insurers"] == one["insurers"]
     assert got["mae_model"] == pytest.approx(one["mae_model"])
     assert got["mae_last_value"] == pytest.approx(one["mae_last_value"])
+
+
+def test_claims_by_group_equals_brute_force(spark, data_dir):
+    from ledgerlens.plans.ledger_views import claims_by_insurer_group
+    from ledgerlens.plans.rankings import claims_by_insurer_quarter
+
+    folder = f"{data_dir}/sf0.01"
+    registry = spark.read.parquet(f"{folder}/insurers.parquet").collect()
+    parent = {r["id"]: r["id"] for r in registry}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_ident = {}
+    for r in registry:
+        idents = [("k", r["registro_ans"].strip(" "))] + ([("c", r["cnpj"])] if r["cnpj"] is not None else [])
+        for ident in idents:
+            if ident in by_ident:
+                a, b = find(by_ident[ident]), find(r["id"])
+                parent[max(a, b)] = min(a, b)
+            else:
+                by_ident[ident] = r["id"]
+    group_of_key = {}
+    for r in registry:
+        key = r["registro_ans"].strip(" ")
+        group_of_key[key] = min(group_of_key.get(key, 10**18), find(r["id"]))
+    expected = {}
+    for r in claims_by_insurer_quarter(spark, folder).collect():
+        if r["reg_ans"] not in group_of_key:
+            continue
+        k = (group_of_key[r["reg_ans"]], r["year"], r["quarter"])
+        claims, keys, lines = expected.get(k, (None, set(), 0))
+        if r["claims"] is not None:
+            claims = r["claims"] if claims is None else claims + r["claims"]
+        expected[k] = (claims, keys | {r["reg_ans"]}, lines + r["lines"])
+    got = {(r["group_id"], r["year"], r["quarter"]): r for r in claims_by_insurer_group(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for k, (claims, keys, lines) in expected.items():
+        assert got[k]["insurers"] == len(keys) and got[k]["lines"] == lines
+        assert (got[k]["claims"] is None) == (claims is None)
+        if claims is not None:
+            assert got[k]["claims"] == pytest.approx(claims)
