@@ -135,3 +135,11 @@ def test_partitioned_ledger_is_pruned_and_agrees(spark, data_dir, tmp_path):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [isnotnull(quarter" in plan
     assert pruned.collect() == rank_insurers(typed, registry, period, CLAIMS, 10).collect()
+
+
+def test_command_line_lists_and_runs(data_dir, capsys):
+    from ledgerlens.__main__ import jobs, main
+
+    assert "top_claims_previous_quarter" in jobs()
+    assert main(["--list"]) == 0
+    assert "top_claims_previous_quarter" in capsys.readouterr().out
