@@ -64,12 +64,22 @@ def padded_key_variants(ledger: DataFrame) -> DataFrame:
 
 
 def repeated_ledger_lines(ledger: DataFrame) -> DataFrame:
-    """Lines that occur more than once inside the same file."""
-    cells = ["source_file", *TEXT_COLUMNS]
-    per_row_no = ledger.groupBy(*cells, "row_no").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = per_row_no.groupBy(*cells).agg(
-        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("row_numbers")
+    """Lines that occur more than once inside the same file.
+
+    Candidates are found first by (file, 64-bit hash of the six cells), which
+    shuffles a file name and two numbers per line instead of its text; only
+    lines of candidate groups are then grouped by their exact cells (NULL
+    equal to NULL).  A hash collision only adds a candidate that the exact
+    grouping separates again, so the result is exact.
+    """
+    hashed = ledger.withColumn("_h", F.xxhash64(*TEXT_COLUMNS))
+    candidates = (
+        hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
     )
+    rows = hashed.join(candidates, ["source_file", "_h"], "left_semi")
+    cells = ["source_file", *TEXT_COLUMNS]
+    per_row_no = rows.groupBy(*cells, "row_no").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = per_row_no.groupBy(*cells).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("row_numbers"))
     return grouped.filter(F.col("copies") >= 2)
 
 
