@@ -62,18 +62,23 @@ def nullify_missing(c: Column | str) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
-def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
+def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE, strict: bool = False) -> Column:
     """Read a balance written with a decimal comma.
 
     Missing tokens give NULL.  Every ``,`` becomes ``.``, surrounding spaces
     are removed and the text is read as a number (an exponent is allowed),
     rounded half-up to the scale of ``type_``.  Text that is not a number,
     such as ``1.234,56`` or ``R$ 10,00``, and values beyond the precision
-    give NULL.
+    give NULL, or fail the query with ``strict=True``.
     """
     c = _col(c)
     text = F.trim(F.replace(c, F.lit(","), F.lit(".")))
-    return F.when(~is_missing(c), text.try_cast(type_))
+    value = text.try_cast(type_)
+    if strict:
+        value = F.when(value.isNotNull(), value).otherwise(
+            F.raise_error(F.concat(F.lit("unreadable amount: "), c))
+        )
+    return F.when(~is_missing(c), value)
 
 
 # Shape of the text each date format can read.  Checking the shape first
@@ -86,11 +91,12 @@ _DATE_SHAPES = {
 }
 
 
-def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
+def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS, strict: bool = False) -> Column:
     """Read a statement date: trimmed of spaces, first format that fits wins.
 
     Formats are strict, so ``31/02/2024``, ``2024-1-5`` and ``ontem`` give
-    NULL.
+    NULL; with ``strict=True`` such a present, non-missing value fails the
+    query instead.
     """
     text = F.trim(_col(c))
     out = None
@@ -99,6 +105,10 @@ def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Colu
         shape = _DATE_SHAPES.get(fmt)
         fits = text.rlike(shape) if shape else value.isNotNull()
         out = F.when(fits, value) if out is None else out.when(fits, value)
+    if strict:
+        raw = _col(c)
+        unreadable = ~is_missing(raw) & out.isNull()
+        out = F.when(unreadable, F.raise_error(F.concat(F.lit("unreadable date: "), raw)).cast("date")).otherwise(out)
     return out
 
 

@@ -81,3 +81,17 @@ def test_trim_key_keeps_tabs_and_zeros(spark):
 
 def test_truncate_text(spark):
     assert one(spark, "12345678901234567890", lambda c: truncate_text(c, 15)) == "123456789012345"
+
+
+def test_strict_parsing_raises(spark):
+    from pyspark.errors import PySparkException
+
+    good = spark.createDataFrame([("5",), ("NA",), (None,)], "s string")
+    assert [r[0] for r in good.select(parse_decimal_comma("s", strict=True)).collect()] == [Decimal("5.00"), None, None]
+    bad = spark.createDataFrame([("1.234,56",)], "s string")
+    with pytest.raises(PySparkException):
+        bad.select(parse_decimal_comma("s", strict=True)).collect()
+    dates = spark.createDataFrame([("01/10/2024",), ("",)], "s string")
+    assert [r[0] for r in dates.select(parse_date("s", strict=True)).collect()] == [dt.date(2024, 10, 1), None]
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("31/02/2024",)], "s string").select(parse_date("s", strict=True)).collect()
