@@ -96,10 +96,23 @@ def output_columns(inv: DataFrame, canonical: tuple[str, ...]) -> list[str]:
 
 
 def records(files: DataFrame, columns: list[str], plain_suffix: str | None = None,
-            delimiter: str = delimited.DELIMITER) -> DataFrame:
-    """Data records of every loadable member, cells aligned to ``columns``."""
+            delimiter: str = delimited.DELIMITER, inv: DataFrame | None = None) -> DataFrame:
+    """Data records of every loadable member, cells aligned to ``columns``.
+
+    Given the inventory ``inv`` of the same files, each file row carries its
+    members' encodings (one short list per file, joined on the path), so the
+    parser does not check the bytes a second time.
+    """
     body = partial(delimited.record_batches, columns=columns, plain_suffix=plain_suffix, delimiter=delimiter)
-    return _files(files).mapInArrow(body, delimited.RECORD_SCHEMA)
+    listing = _files(files)
+    if inv is not None:
+        per_file = (
+            inv.filter(F.col("encoding").isNotNull())
+            .groupBy("path")
+            .agg(F.collect_list(F.struct(F.coalesce("member", F.lit("")).alias("member"), "encoding")).alias("encodings"))
+        )
+        listing = listing.join(per_file, "path", "left")
+    return listing.mapInArrow(body, delimited.RECORD_SCHEMA)
 
 
 def cell(j: int) -> Column:

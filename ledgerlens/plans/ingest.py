@@ -235,7 +235,7 @@ def run_ledger_load(
     todo = spread_archives(new_archives(archives, loaded_names))
     inv = ingest.inventory(todo, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
-    recs = ingest.records(todo, columns, delimiter=delimiter)
+    recs = ingest.records(todo, columns, delimiter=delimiter, inv=inv)
     # Parsed once, written twice (accepted rows and rejects): kept in memory,
     # spilling to local disk; lost blocks are parsed again from the archives.
     typed = ingest.typed_ledger_rows(recs, columns).persist(StorageLevel.MEMORY_AND_DISK)
@@ -347,7 +347,7 @@ def read_registry_batch(files: DataFrame, delimiter: str = DELIMITER) -> Registr
     """Cleaned records of registry batch files with the header names each file supplied."""
     inv = ingest.inventory(files, REGISTRY_SUFFIX, delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.REGISTRY_FILE_COLUMNS)
-    recs = ingest.records(files, columns, REGISTRY_SUFFIX, delimiter)
+    recs = ingest.records(files, columns, REGISTRY_SUFFIX, delimiter, inv=inv)
     supplied = ingest.loadable(inv).select(
         F.col("path").alias("source_file"), F.array_sort(F.array_distinct("names")).alias("supplied")
     )

@@ -234,8 +234,10 @@ def _member_records(source_file, archive, member, opener, encoding, columns, del
 
 def record_batches(batches: Iterator[pa.RecordBatch], columns: list[str], plain_suffix: str | None = None,
                    delimiter: str = DELIMITER):
-    """``mapInArrow`` body: (path, content) batches to aligned records.
+    """``mapInArrow`` body: (path, content[, encodings]) batches to aligned records.
 
+    An optional ``encodings`` column (a list of (member, encoding) pairs, as
+    the inventory found them) saves checking each member's bytes again.
     Archives that cannot be opened and members whose normalized headers
     repeat a name are skipped here; the inventory reports them.
     """
@@ -243,21 +245,30 @@ def record_batches(batches: Iterator[pa.RecordBatch], columns: list[str], plain_
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
+        known = batch.column("encodings").to_pylist() if "encodings" in batch.schema.names else None
         for i, path in enumerate(paths):
             content = contents[i].as_py() or b""
-            for row in _file_records(path, content, columns, plain_suffix, delimiter):
+            encodings = {e["member"]: e["encoding"] for e in (known[i] or [])} if known else {}
+            for row in _file_records(path, content, columns, plain_suffix, delimiter, encodings):
                 if (ready := out.add(row)) is not None:
                     yield ready
     if (ready := out.flush()) is not None:
         yield ready
 
 
-def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER):
+def _encoding(opener, known: str | None) -> str:
+    if known in (UTF8, LATIN1):
+        return known
+    return UTF8 if _stream_is_utf8(opener) else LATIN1
+
+
+def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER, encodings=None):
+    encodings = encodings or {}
     if plain_suffix:
         if not path.endswith(plain_suffix):
             return
         opener = _bytes_opener(content)
-        encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
+        encoding = _encoding(opener, encodings.get(None) or encodings.get(""))
         yield from _member_records(path, path, None, opener, encoding, columns, delimiter)
         return
     if not is_zip_path(path):
@@ -271,7 +282,7 @@ def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER):
         if not is_loadable_member(name):
             continue
         opener = _zip_member_opener(zf, name)
-        encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
+        encoding = _encoding(opener, encodings.get(name))
         source_file = f"{archive_name(path)}/{name}"
         yield from _member_records(source_file, path, name, opener, encoding, columns, delimiter)
 

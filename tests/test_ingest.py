@@ -243,3 +243,22 @@ def test_loaded_archive_lookup_is_pushed_to_the_scan(spark, data_dir):
     plan = names._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(source_file,4T2024_00000.zip/)" in plan
     assert [r["_archive"] for r in names.collect()] == ["4T2024_00000.zip"]
+
+
+def test_parser_uses_encodings_from_the_inventory():
+    import pyarrow as pa
+
+    from ledgerlens.sources.delimited import record_batches
+
+    member = "A;B\nSAÚDE;1\n".encode("utf-8")
+    content = zip_bytes({"m.csv": member})
+    batch = pa.RecordBatch.from_pydict(
+        {
+            "path": ["x.zip", "x.zip"],
+            "content": [content, content],
+            "encodings": [[{"member": "m.csv", "encoding": "ISO-8859-1"}], None],
+        }
+    )
+    rows = [r for b in record_batches(iter([batch]), ["a", "b"]) for r in b.to_pylist()]
+    # The first row is told the member is Latin-1; the second checks the bytes itself.
+    assert [r["cells"][0] for r in rows] == ["SAÃ\x9aDE", "SAÚDE"]
