@@ -10,14 +10,15 @@ parallel:
   of the highest sequence among records supplying the column is taken with
   ``max_by`` (a map-side partial aggregate, so a key repeated across many
   records costs one row per map task);
-* the per-key updates are joined to the stored rows on the trimmed key and
-  overwrite the supplied columns;
-* keys the registry did not have become new rows, with consecutive ids above
-  the previous maximum in order of their first record.
+* the per-key updates are outer-joined to the stored rows on the trimmed
+  key: matched rows take the supplied columns, and keys the registry did not
+  have become new rows, with consecutive ids above the previous maximum in
+  order of their first record.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,17 @@ def upsert_registry(registry: DataFrame, batch: DataFrame, columns: list[str]) -
     ``columns`` are the batch's data columns; the result has the registry's
     columns followed by new ones, with NULL where a row never had them.
     """
+    return upsert_plan(registry, batch, columns)[0]
+
+
+def upsert_plan(registry: DataFrame, batch: DataFrame, columns: list[str],
+                keep_join: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`upsert_registry`, optionally keeping the stored-to-update join.
+
+    With ``keep_join`` the outer join feeding both the updated and the new
+    rows is persisted and returned, so the caller computes it once and
+    unpersists it after writing the result.
+    """
     updates = per_key_updates(batch, columns)
     out_columns = list(registry.columns) + [c for c in columns if c not in registry.columns]
 
@@ -58,11 +70,16 @@ def upsert_registry(registry: DataFrame, batch: DataFrame, columns: list[str]) -
         upd = F.col(f"_u_{c}")
         return F.when(upd.isNotNull(), upd["v"]).otherwise(old)
 
-    keyed = registry.withColumn("_rkey", trim_key("registro_ans"))
-    existing = keyed.join(updates, keyed["_rkey"] == updates["_key"], "left")
-    existing = existing.select(*[merged(c).alias(c) if c != "id" else F.col("id") for c in out_columns])
-
-    fresh = updates.join(keyed.select("_rkey").distinct(), updates["_key"] == F.col("_rkey"), "left_anti")
+    keyed = registry.withColumn("_rkey", trim_key("registro_ans")).withColumn("_stored", F.lit(True))
+    # One outer join: stored rows with their key's update (if any), plus one
+    # row for each updated key the registry does not have yet.
+    both = keyed.join(updates, keyed["_rkey"] == updates["_key"], "full_outer")
+    if keep_join:
+        both = both.persist(StorageLevel.MEMORY_AND_DISK)
+    existing = both.filter(F.col("_stored").isNotNull()).select(
+        *[merged(c).alias(c) if c != "id" else F.col("id") for c in out_columns]
+    )
+    fresh = both.filter(F.col("_stored").isNull()).select("_key", "_first", *[f"_u_{c}" for c in columns])
     max_id = registry.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = number_in_load_order(fresh)
     new_rows = numbered.select(
@@ -75,7 +92,7 @@ def upsert_registry(registry: DataFrame, batch: DataFrame, columns: list[str]) -
             for c in out_columns
         ]
     )
-    return existing.unionByName(new_rows)
+    return existing.unionByName(new_rows), (both if keep_join else None)
 
 
 def number_in_load_order(fresh: DataFrame) -> DataFrame:

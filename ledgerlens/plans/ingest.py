@@ -341,6 +341,7 @@ class RegistryBatch:
     columns: list[str]
     rejects: DataFrame
     inventory: DataFrame
+    records: DataFrame
 
 
 def read_registry_batch(files: DataFrame, delimiter: str = DELIMITER) -> RegistryBatch:
@@ -354,7 +355,7 @@ def read_registry_batch(files: DataFrame, delimiter: str = DELIMITER) -> Registr
     rows = ingest.clean_registry_rows(recs, columns).join(supplied, "source_file")
     row_rejects = as_rejects(ingest.registry_rejects(recs, columns), "row")
     file_rejects = as_rejects(registry_file_rejects(inv), "file")
-    return RegistryBatch(rows, columns, file_rejects.unionByName(row_rejects), inv)
+    return RegistryBatch(rows, columns, file_rejects.unionByName(row_rejects), inv, recs)
 
 
 def read_registry_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,12 +374,16 @@ def run_registry_load(spark: SparkSession, files: DataFrame, stored: DataFrame,
                       rejects_path: str, delimiter: str = DELIMITER) -> DataFrame:
     """Upsert the batch files into the registry, write it to ``out_path`` and return it."""
     batch = read_registry_batch(files, delimiter)
-    # The parsed delivery feeds several branches of the upsert; parse it once.
+    # The tokenised delivery feeds the upsert's branches and the rejects;
+    # tokenise it once.  It is the size of the delivered batch.
+    records = batch.records.persist(StorageLevel.MEMORY_AND_DISK)
     rows = batch.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    merged = upsert.upsert_registry(stored, rows, batch.columns)
+    merged, joined = upsert.upsert_plan(stored, rows, batch.columns, keep_join=True)
     merged.write.mode("overwrite").parquet(out_path)
+    joined.unpersist()
     _append_new_rejects(spark, batch.rejects, rejects_path)
     rows.unpersist()
+    records.unpersist()
     batch.inventory.unpersist()
     return spark.read.parquet(out_path)
 

@@ -224,9 +224,11 @@ def upsert_registry(spark: SparkSession, landing: str, initial_registry: DataFra
         previous = versions.latest_before(session, table, epoch)
         current = session.read.parquet(previous) if previous else initial_registry
         parsed = read_registry_batch(batch)
-        merged = upsert.upsert_registry(current, parsed.rows, parsed.columns)
+        merged, joined = upsert.upsert_plan(current, parsed.rows, parsed.columns, keep_join=True)
         versions.write_version(merged, table, epoch)
+        joined.unpersist()
         _append_new_rejects(session, parsed.rejects, rejects)
+        parsed.inventory.unpersist()
 
     writer = deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
