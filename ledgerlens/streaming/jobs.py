@@ -198,7 +198,11 @@ def load_ledger(spark: SparkSession, landing: str, stored_ledger: DataFrame, loa
     stored_names.count()
 
     def load(batch: DataFrame, epoch: int) -> None:
-        run_ledger_load(batch.sparkSession, batch, stored_names, loaded_table, rejects, run_id=f"epoch-{epoch}")
+        result = run_ledger_load(
+            batch.sparkSession, batch, stored_names, loaded_table, rejects, run_id=f"epoch-{epoch}"
+        )
+        result.inventory.unpersist()
+        result.records.unpersist()
 
     writer = deliveries.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
