@@ -226,9 +226,9 @@ def run_ledger_load(
     previous = read_if_exists(spark, loaded_path, merge_schema=True)
     if previous is not None and run_id is not None:
         previous = previous.filter(F.col("run") != run_id)
-    # Archives are re-read from their source by each pass; only the small
-    # member inventory and the parsed records are kept between passes.
-    # One short row per archive already loaded: computed once, reused by both passes.
+    # Archives are re-read from their source by each pass; only small tables
+    # (loaded archive names, the member inventory) and the parsed records are
+    # kept between passes.
     candidates = delivered_archive_names(archives)
     loaded_names = loaded_archive_names(stored_ledger, previous, candidates=candidates)
     loaded_names = loaded_names.persist(StorageLevel.MEMORY_AND_DISK)
@@ -312,7 +312,7 @@ def ledger_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_files(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Delivered files a load sets aside whole, with the reason; appended to the rejects table."""
     archives = read_table(spark, folder, LEDGER_ARCHIVES)
-    readable_loaded = loaded_archive_names(ledger(spark, folder))
+    readable_loaded = loaded_archive_names(ledger(spark, folder), candidates=delivered_archive_names(archives))
     inv = ingest.inventory(archives).withColumn("_archive", archive_file_name(F.col("path")))
     corrupt = inv.filter((F.col("status") == "corrupt") & F.col("member").isNull())
     fresh = inv.join(readable_loaded, "_archive", "left_anti")
