@@ -104,31 +104,28 @@ def search_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str
 
     Rows are grouped by the hour of ``requested_at``; the watermark trails the
     latest hour seen by ``lateness``, so no request within that delay of the
-    latest time is dropped, and hours older than it leave the state.  Each
-    request id counts once per hour (copies of a log line share their time),
-    so duplicates need no separate state.  Each batch appends the hours it
-    changed to the change log ``table`` (one folder per epoch, replaced if
-    the epoch runs again); :func:`current_hours` reads the latest value per
-    hour.  Hours older than the watermark can no longer change.
+    latest time is dropped, and older state is evicted.  Repeated request
+    ids are dropped first, with state keyed by request id (spread over the
+    state partitions, evicted by the watermark); each hour then keeps only
+    its counts and its distinct terms, so a busy hour does not hold its
+    request ids.  Each batch appends the hours it changed to the change log
+    ``table`` (one folder per epoch, replaced if the epoch runs again);
+    :func:`current_hours` reads the latest value per hour.  Hours older than
+    the watermark can no longer change.
     """
     rows = _source(spark, landing, REQUEST_SCHEMA, files_per_batch)
     hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz")
     rows = rows.withColumn("hour_start", hour).withColumn("_hour", _utc_instant("hour_start"))
+    unique = rows.withWatermark("_hour", lateness).dropDuplicatesWithinWatermark(["request_id"])
     blank = normalized_term().isNull()
     counts = (
-        rows.withWatermark("_hour", lateness)
-        .groupBy("_hour", "hour_start")
+        unique.groupBy("_hour", "hour_start")
         .agg(
-            F.collect_set("request_id").alias("_ids"),
-            F.collect_set(F.when(blank, F.col("request_id"))).alias("_blank_ids"),
+            F.count(F.lit(1)).alias("requests"),
+            F.sum(F.when(blank, 1).otherwise(0)).cast("long").alias("blank"),
             F.collect_set(F.when(~blank, F.col("filtro"))).alias("_terms"),
         )
-        .select(
-            "hour_start",
-            F.size("_ids").cast("long").alias("requests"),
-            F.size("_blank_ids").cast("long").alias("blank"),
-            F.size("_terms").cast("long").alias("terms"),
-        )
+        .select("hour_start", "requests", "blank", F.size("_terms").cast("long").alias("terms"))
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
