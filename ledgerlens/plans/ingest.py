@@ -204,7 +204,8 @@ class LedgerLoad:
 
 def _append_new_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append rejects not recorded yet, so a repeated load does not repeat them."""
-    append_new_rows(rejects, path, key=["source_file", "row_no", "stage", "reason"])
+    # A load reports each file and record once, so only earlier loads' rejects need excluding.
+    append_new_rows(rejects, path, key=["source_file", "row_no", "stage", "reason"], unique_input=True)
 
 
 def run_ledger_load(
@@ -348,7 +349,9 @@ def read_registry_batch(files: DataFrame, delimiter: str = DELIMITER) -> Registr
     """Cleaned records of registry batch files with the header names each file supplied."""
     inv = ingest.inventory(files, REGISTRY_SUFFIX, delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.REGISTRY_FILE_COLUMNS)
-    recs = ingest.records(files, columns, REGISTRY_SUFFIX, delimiter, inv=inv)
+    # Registry batches are small plain files: checking their bytes again is
+    # cheaper than joining the inventory's encodings onto them.
+    recs = ingest.records(files, columns, REGISTRY_SUFFIX, delimiter)
     supplied = ingest.loadable(inv).select(
         F.col("path").alias("source_file"), F.array_sort(F.array_distinct("names")).alias("supplied")
     )

@@ -68,19 +68,22 @@ def create_text_table(spark, path: str, text_columns: list[str], typed: dict[str
     return spark.read.parquet(path)
 
 
-def append_new_rows(df: DataFrame, path: str, key: list[str] | None = None) -> None:
+def append_new_rows(df: DataFrame, path: str, key: list[str] | None = None, unique_input: bool = False) -> None:
     """Append ``df`` to the table at ``path``, by column name.
 
     Without ``key`` it is a plain append.  With ``key``, only the first row
     per key is kept and keys already in the table are left out (NULL keys
     compare equal), so appending the same rows twice adds them once.
+    ``unique_input`` states that ``df`` has no repeated key, which saves the
+    shuffle that keeps the first row per key.
     """
     spark = df.sparkSession
     from ledgerlens.plans.ingest import read_if_exists
 
     out = df
     if key:
-        out = out.dropDuplicates(key)
+        if not unique_input:
+            out = out.dropDuplicates(key)
         existing = read_if_exists(spark, path)
         if existing is not None:
             cond = None
