@@ -286,3 +286,27 @@ def landed_duplicates(landed: DataFrame) -> DataFrame:
         F.max("landed_at").alias("last_landed"),
     )
     return grouped.filter(F.col("times") >= 2)
+
+
+def loaded_archives(ledger: DataFrame) -> DataFrame:
+    """One row per archive the ledger holds lines from, with what it holds.
+
+    archive is the part of source_file before '/'.  lines counts rows,
+    records distinct (file, record number) pairs, so lines minus records is
+    what reloading added.  Dates are read as the rankings read them.
+    """
+    typed = with_typed_values(ledger).withColumn("archive", F.substring_index("source_file", "/", 1))
+    per_record = typed.groupBy("archive", "source_file", "row_no").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_date").alias("_first"),
+        F.max("_date").alias("_last"),
+        F.first("_key", ignorenulls=True).alias("_key"),
+    )
+    return per_record.groupBy("archive").agg(
+        F.count_distinct("source_file").alias("members"),
+        F.sum("_n").alias("lines"),
+        F.count(F.lit(1)).alias("records"),
+        F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"),
+        F.count_distinct("_key").alias("insurers"),
+    )

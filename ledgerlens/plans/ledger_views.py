@@ -174,6 +174,11 @@ def claims_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest_each_quarter(ledger(spark, folder))
 
 
+def loaded_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives the stored ledger holds lines from: members, lines, records, dates and insurers."""
+    return quality.loaded_archives(ledger(spark, folder))
+
+
 # DuckDB SQL stating what the jobs above return, used by the tests.
 
 PARSE_LEDGER_VALUES_SQL = f"""
@@ -339,3 +344,11 @@ def claims_by_insurer_group(spark: SparkSession, folder: str) -> DataFrame:
     exact = claims_by_quarter_exact(ledger(spark, folder)).drop("_qidx")
     out = claims_by_group_quarter(exact, registry(spark, folder))
     return out.select("group_id", "year", "quarter", F.col("claims").cast("double").alias("claims"), "insurers", "lines")
+
+
+LOADED_ARCHIVES_SQL = f"""
+SELECT split_part(source_file, '/', 1) AS archive, COUNT(DISTINCT source_file) AS members, COUNT(*) AS lines,
+  COUNT(DISTINCT (source_file, row_no)) AS records, MIN(d) AS first_date, MAX(d) AS last_date,
+  COUNT(DISTINCT k) AS insurers
+FROM ({TYPED_LEDGER_SQL}) GROUP BY 1
+"""

@@ -37,6 +37,7 @@ CASES = {
     "CLAIMS_BY_STATE_SQL": ledger_views.claims_by_state,
     "LANDED_DUPLICATES_SQL": ledger_views.landed_duplicates,
     "REGISTRY_ENTITY_GROUPS_SQL": ledger_views.registry_entity_groups,
+    "LOADED_ARCHIVES_SQL": ledger_views.loaded_archives,
     "QUARANTINE_LEDGER_ROWS_SQL": ledger_views.quarantine_ledger_rows,
     "DEDUPE_RELOADED_LEDGER_SQL": ledger_views.dedupe_reloaded_ledger,
     "WRITE_PARTITIONED_LEDGER_SQL": ledger_views.write_partitioned_ledger,
