@@ -129,9 +129,10 @@ def claims_trailing_four_quarters(ledger: DataFrame) -> DataFrame:
 
 def claims_by_insurer_quarter_between(ledger: DataFrame, start, end) -> DataFrame:
     """:func:`claims_by_insurer_quarter` restricted to dates in [start, end)."""
-    from ledgerlens.functions.periods import in_range
+    from ledgerlens.functions.periods import Period
 
-    rows = with_quarter(claims_rows(ledger).filter(in_range("_date", start, end)))
+    period = Period(start, end)
+    rows = with_quarter(claims_rows(period.prune(ledger)).filter(period.contains("_date")))
     return rows.groupBy(F.col("_key").alias("reg_ans"), "year", "quarter").agg(
         F.sum(opening_minus_closing()).cast("double").alias("claims"),
         F.count(F.lit(1)).alias("lines"),

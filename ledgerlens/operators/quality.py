@@ -212,9 +212,10 @@ def filing_coverage(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 def insurers_without_filings(ledger: DataFrame, registry: DataFrame, start, end) -> DataFrame:
     """Registered keys with no readable-dated ledger line in [start, end)."""
-    from ledgerlens.functions.periods import in_range
+    from ledgerlens.functions.periods import Period
 
-    filed = with_typed_values(ledger).filter(in_range("_date", start, end)).select("_key").distinct()
+    period = Period(start, end)
+    filed = with_typed_values(period.prune(ledger)).filter(period.contains("_date")).select("_key").distinct()
     ids = registry.groupBy(trim_key("registro_ans").alias("registro_ans")).agg(
         F.array_sort(F.collect_list("id")).alias("ids")
     )
@@ -265,10 +266,12 @@ def claims_accounts_catalog(ledger: DataFrame) -> DataFrame:
 
 def claims_by_state(ledger: DataFrame, registry: DataFrame, start, end) -> DataFrame:
     """Claims of a period summed by the insurers' registered state (uf)."""
-    from ledgerlens.functions.periods import in_range
+    from ledgerlens.functions.periods import Period
     from ledgerlens.operators.registry import join_registry
 
-    rows = with_typed_values(ledger.filter(is_claims_account("descricao"))).filter(in_range("_date", start, end))
+    period = Period(start, end)
+    claims = period.prune(ledger).filter(is_claims_account("descricao"))
+    rows = with_typed_values(claims).filter(period.contains("_date"))
     per_key = rows.groupBy("_key").agg(F.sum(opening_minus_closing()).alias("_sum"), F.count(F.lit(1)).alias("_n"))
     paired = join_registry(per_key, registry, ["uf"])
     return paired.groupBy("uf").agg(
