@@ -224,7 +224,7 @@ def run_ledger_load(
     A given ``run_id`` names the run folder, so running the same load again
     under the same id replaces its own rows instead of adding to them.
     """
-    previous = read_if_exists(spark, loaded_path, merge_schema=True)
+    previous = read_committed_runs(spark, loaded_path)
     if previous is not None and run_id is not None:
         previous = previous.filter(F.col("run") != run_id)
     # Archives are re-read from their source by each pass; only small tables
@@ -270,14 +270,47 @@ def run_ledger_load(
     )
 
 
+def committed_runs(spark: SparkSession, loaded_path: str) -> list[str]:
+    """Run folders of the loaded-ledger table whose write finished (``_SUCCESS`` present).
+
+    A run that failed while committing may have left some files; it is
+    ignored, so its archives count as not loaded and are loaded again.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(loaded_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    runs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("run="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                runs.append(status.getPath().toString())
+    return sorted(runs)
+
+
+def read_committed_runs(spark: SparkSession, loaded_path: str) -> DataFrame | None:
+    """All committed runs of the loaded-ledger table, with ``run``, ``year`` and ``quarter`` columns."""
+    runs = committed_runs(spark, loaded_path)
+    if not runs:
+        return None
+    try:
+        return spark.read.option("mergeSchema", "true").option("basePath", loaded_path).parquet(*runs)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def read_loaded_ledger(spark: SparkSession, loaded_path: str, keep_partitions: bool = False) -> DataFrame | None:
-    """Every row the ledger loads appended, all runs, columns merged.
+    """Every row the committed ledger loads appended, all runs, columns merged.
 
     The table is partitioned by run, statement year and quarter; with
     ``keep_partitions`` the year and quarter columns stay, so period filters
     prune the scan.
     """
-    df = read_if_exists(spark, loaded_path, merge_schema=True)
+    df = read_committed_runs(spark, loaded_path)
     if df is None:
         return None
     df = df.drop("run")

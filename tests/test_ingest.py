@@ -262,3 +262,16 @@ def test_parser_uses_encodings_from_the_inventory():
     rows = [r for b in record_batches(iter([batch]), ["a", "b"]) for r in b.to_pylist()]
     # The first row is told the member is Latin-1; the second checks the bytes itself.
     assert [r["cells"][0] for r in rows] == ["SAÃ\x9aDE", "SAÚDE"]
+
+
+def test_uncommitted_run_is_ignored(spark, files, tmp_path):
+    from ledgerlens.plans.ingest import read_loaded_ledger
+
+    loaded, rejects = str(tmp_path / "loaded"), str(tmp_path / "rejects")
+    first = run_ledger_load(spark, files, empty_ledger(spark), loaded, rejects).accepted.count()
+    # A run folder without its commit marker, as a crash during commit leaves it.
+    broken = tmp_path / "loaded" / "run=rbroken"
+    spark.read.parquet(str(tmp_path / "loaded")).drop("run").write.partitionBy("year", "quarter").parquet(str(broken))
+    (broken / "_SUCCESS").unlink()
+    assert read_loaded_ledger(spark, loaded).count() == first
+    assert run_ledger_load(spark, files, empty_ledger(spark), loaded, rejects).accepted.count() == 0
