@@ -143,3 +143,19 @@ def test_command_line_lists_and_runs(data_dir, capsys):
     assert "top_claims_previous_quarter" in jobs()
     assert main(["--list"]) == 0
     assert "top_claims_previous_quarter" in capsys.readouterr().out
+
+
+def test_ranking_plan_shape(spark, data_dir):
+    from ledgerlens.plans import rankings
+
+    df = rankings.top_claims_previous_quarter(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "TakeOrderedAndProject" in plan
+    # The account phrases reach the Parquet reader as pushed string filters.
+    assert "PushedFilters: [IsNotNull(descricao), StringContains(descricao," in plan
+    for python_stage in ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas"):
+        assert python_stage not in plan
+    # Ledger columns not used by the ranking are not read.
+    assert "cd_conta_contabil" not in plan and "row_no" not in plan
