@@ -159,3 +159,17 @@ def test_ranking_plan_shape(spark, data_dir):
         assert python_stage not in plan
     # Ledger columns not used by the ranking are not read.
     assert "cd_conta_contabil" not in plan and "row_no" not in plan
+
+
+def test_aggregate_and_top_k_plans(spark, data_dir):
+    from ledgerlens.plans import rankings
+
+    folder = f"{data_dir}/sf0.01"
+    claims = rankings.claims_by_insurer_quarter(spark, folder)
+    claims.collect()
+    final = claims._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "partial_sum" in final and final.count("Exchange hashpartitioning") == 1
+    top = rankings.top_claims_each_quarter(spark, folder)
+    top.collect()
+    final = top._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("WindowGroupLimit") == 2
