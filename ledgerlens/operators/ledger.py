@@ -109,3 +109,26 @@ def dedupe_reloaded(ledger: DataFrame) -> DataFrame:
     are all kept.  Idempotent.
     """
     return ledger.dropDuplicates(["source_file", "row_no"])
+
+
+def ranking_layout(ledger: DataFrame) -> DataFrame:
+    """The ledger typed for the rankings: raw key kept, with year and quarter columns.
+
+    Dates and balances are typed once; ``reg_ans`` stays as stored, so a
+    ranking over this layout groups padded keys apart exactly as over the
+    text ledger.  Written partitioned by year and quarter, it lets a period
+    ranking read only the partitions its period touches.
+    """
+    typed = with_typed_values(ledger)
+    return typed.select(
+        F.col("_date").alias("data"),
+        "reg_ans",
+        "cd_conta_contabil",
+        "descricao",
+        F.col("_opening").alias("vl_saldo_inicial"),
+        F.col("_closing").alias("vl_saldo_final"),
+        "source_file",
+        "row_no",
+        F.year("_date").alias("year"),
+        F.quarter("_date").alias("quarter"),
+    )

@@ -179,6 +179,23 @@ def loaded_archives(spark: SparkSession, folder: str) -> DataFrame:
     return quality.loaded_archives(ledger(spark, folder))
 
 
+def write_ranking_ledger(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the ledger typed for the rankings (raw keys kept), partitioned by year and quarter.
+
+    Rankings run on the written table give the same results as on the text
+    ledger, reading only the partitions of their period and parsing nothing.
+    """
+    from ledgerlens.operators.ledger import ranking_layout
+
+    path = out_path or f"{new_work_dir(spark, 'ranking-ledger')}/ledger"
+    write_table(ranking_layout(ledger(spark, folder)), path, partition_by=["year", "quarter"])
+    schema = (
+        "data date, reg_ans string, cd_conta_contabil string, descricao string, vl_saldo_inicial decimal(18,2), "
+        "vl_saldo_final decimal(18,2), source_file string, row_no long, year int, quarter int"
+    )
+    return spark.read.schema(schema).parquet(path)
+
+
 # DuckDB SQL stating what the jobs above return, used by the tests.
 
 PARSE_LEDGER_VALUES_SQL = f"""

@@ -173,3 +173,18 @@ def test_aggregate_and_top_k_plans(spark, data_dir):
     top.collect()
     final = top._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("WindowGroupLimit") == 2
+
+
+def test_ranking_layout_gives_the_same_rankings(spark, data_dir, tmp_path):
+    from ledgerlens.functions.periods import previous_quarter_period, previous_year_period, trailing_months_period
+    from ledgerlens.operators.ledger import ranking_layout
+    from ledgerlens.sources.sinks import write_table
+
+    text = spark.read.parquet(f"{data_dir}/sf0.01/ledger_lines.parquet")
+    registry = spark.read.parquet(f"{data_dir}/sf0.01/insurers.parquet")
+    path = str(tmp_path / "ranking_ledger")
+    write_table(ranking_layout(text), path, ["year", "quarter"])
+    stored = spark.read.parquet(path)
+    for period, kind in ((trailing_months_period(AS_OF), CLAIMS), (previous_quarter_period(AS_OF), CLAIMS),
+                         (previous_year_period(AS_OF), EXPENSE)):
+        assert rank_insurers(stored, registry, period, kind).collect() == rank_insurers(text, registry, period, kind).collect()
