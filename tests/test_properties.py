@@ -67,3 +67,32 @@ def test_aggregates_ignore_partitioning(spark, data_dir):
         one = sorted(map(repr, (tuple(r) for r in job(ledger.coalesce(1)).collect())))
         many = sorted(map(repr, (tuple(r) for r in job(ledger.repartition(13)).collect())))
         assert one == many
+
+
+# Names made up for the test, with accents, quotes, wildcards and backslashes.
+SEARCH_NAMES = [
+    (1, "Alfa Saúde Ltda", "ALFA"), (2, "Beta D'Ouro", None), (3, "Gama 100% Vida", "GAMA SAÚDE"),
+    (4, "a\\b_c", "x%y"), (5, None, "SAUDE"), (6, "Saúde", "saúde total"),
+]
+
+
+def python_search(term, literal):
+    def matches(name):
+        if name is None:
+            return False
+        if literal:
+            return term.lower() in name.lower()
+        pattern = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in term.lower())
+        return re.search(pattern, name.lower(), re.S) is not None
+
+    return {i for i, a, b in SEARCH_NAMES if not term or matches(a) or matches(b)}
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.text(alphabet="aAúÚsSdeD'%_\\ 0%", max_size=6), st.booleans())
+def test_search_matches_python(spark, term, literal):
+    from ledgerlens.operators.search import search_registry
+
+    registry = spark.createDataFrame(SEARCH_NAMES, "id long, razao_social string, nome_fantasia string")
+    got = {r["id"] for r in search_registry(registry, term, literal).collect()}
+    assert got == python_search(term, literal)
