@@ -96,3 +96,14 @@ def test_search_matches_python(spark, term, literal):
     registry = spark.createDataFrame(SEARCH_NAMES, "id long, razao_social string, nome_fantasia string")
     got = {r["id"] for r in search_registry(registry, term, literal).collect()}
     assert got == python_search(term, literal)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="aAúsSdeD'%_\\ 0lt", min_size=1, max_size=7), min_size=1, max_size=12, unique=True))
+def test_batch_matching_equals_single_searches(spark, terms):
+    from ledgerlens.operators.search import match_terms
+
+    registry = spark.createDataFrame(SEARCH_NAMES, "id long, razao_social string, nome_fantasia string")
+    frame = spark.createDataFrame([(t,) for t in terms], "filtro string")
+    got = {(r["filtro"], r["id"]) for r in match_terms(frame, registry).collect()}
+    assert got == {(t, i) for t in terms for i in python_search(t, False)}
