@@ -1,22 +1,24 @@
-"""Connected components of registry rows linked by shared identifiers.
-
-Rows are linked when their trimmed registration numbers are equal, or when
-both tax ids (cnpj) are present and equal.  The links form a bipartite graph
-between rows and identifier values; components are found by alternating
-minimum-label propagation:
-
-1. every identifier takes the smallest label among the rows holding it;
-2. every row takes the smallest label among its identifiers and its own.
-
-Each round is two aggregations and two equi-joins, all partitioned and
-partially aggregated, so an identifier shared by a large share of the rows
-is reduced map-side.  Rounds stop when no label changes; their number grows
-with the longest chain of links, not with the data size.  The label frame is
-checkpointed each round so the plan does not grow with the rounds.
+"""Connected components, and the entity groups of registry rows built on them.
+
+``connected_components`` works by contraction.  Each pass first lets every
+task contract the edges it holds by itself, then maps every vertex to the
+first vertex of its closed neighbourhood under an order that is drawn anew
+each pass, and carries the edges over to those representatives.  A random
+order removes a constant share of the vertices per pass in expectation, so
+the passes grow with the logarithm of the longest chain, whatever its shape.
+Every pass is written to the shared checkpoint folder, which keeps the plan
+short and lets a lost executor's work be read again.
+
+Registry rows are linked when their trimmed registration numbers are equal,
+or when both tax ids (cnpj) are present and equal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,71 @@ from ledgerlens.functions.cleaning import trim_key
 from ledgerlens.session import ensure_checkpoint_dir
 
 
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the edges (a[i], b[i]) and the smallest id each one reaches."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[: len(a)], ends[len(a):]
+    parent = np.arange(len(ids))
+    while len(left):
+        low, high = np.minimum(parent[left], parent[right]), np.maximum(parent[left], parent[right])
+        apart = low != high
+        left, right = left[apart], right[apart]
+        np.minimum.at(parent, high[apart], low[apart])
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return ids, ids[parent]
+
+
+def _contract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The partition's edges as stars around the smallest id of each of its components."""
+    ids = roots = np.empty(0, np.int64)
+    for batch in batches:
+        ids, roots = smallest_reachable(
+            np.concatenate([ids, batch["a"].to_numpy()]), np.concatenate([roots, batch["b"].to_numpy()])
+        )
+    inner = ids != roots
+    ids, roots = ids[inner], roots[inner]
+    yield pd.DataFrame({"a": np.concatenate([ids, roots]), "b": np.concatenate([roots, ids])})
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, component) for every id on an edge; component is the smallest id reachable.
+
+    ``edges`` has two long columns, a and b; direction, repeats and loops do
+    not matter, and edges with a NULL end are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select("a", "b").where("a is not null and b is not null")
+    vertices = given.where("a = b").select("a")
+    rest = given.where("a <> b")
+    steps = []
+    while True:
+        rest = rest.distinct().mapInPandas(_contract_partition, "a long, b long").checkpoint()
+        if rest.isEmpty():
+            break
+        # Stars that a task has made centre on their smallest id, so id order ends most of them at once;
+        # a random order every third pass is what bounds the number of passes.
+        rank = (lambda c, n=len(steps): F.xxhash64(c, F.lit(n))) if len(steps) % 3 == 2 else F.col
+        step = rest.groupBy("a").agg(F.min(F.struct(rank("b").alias("rank"), "b")).alias("near")).select(
+            "a", F.least("near", F.struct(rank("a").alias("rank"), F.col("a").alias("b")))["b"].alias("to")
+        ).checkpoint()
+        steps.append(step)
+        rest = (
+            rest.join(step, "a").select(F.col("to").alias("from"), F.col("b").alias("a"))
+            .join(step, "a").select(F.col("from").alias("a"), F.col("to").alias("b")).where("a <> b")
+        )
+    if not steps:
+        return vertices.distinct().select(F.col("a").alias("id"), F.col("a").alias("component"))
+    labels = steps[-1]
+    for step in reversed(steps[:-1]):
+        onward = labels.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        labels = step.join(onward, "to", "left").select("a", F.coalesce("end", "to").alias("to")).checkpoint()
+    smallest = labels.groupBy("to").agg(F.min(F.least("a", "to")).alias("component"))
+    linked = labels.join(smallest, "to").select(F.col("a").alias("id"), "component")
+    alone = vertices.distinct().join(linked, F.col("a") == F.col("id"), "left_anti")
+    return linked.union(alone.select("a", "a"))
+
+
 def identifier_links(registry: DataFrame) -> DataFrame:
     """(id, ident) pairs: each row's trimmed key and, when present, its tax id."""
     by_key = registry.select("id", F.concat(F.lit("k:"), trim_key("registro_ans")).alias("ident"))
@@ -33,30 +100,14 @@ def identifier_links(registry: DataFrame) -> DataFrame:
     return by_key.unionByName(by_cnpj).filter(F.col("ident").isNotNull()).distinct()
 
 
-def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, group_id) with group_id the smallest id of each connected component."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        ident_label = links.join(labels, "id").groupBy("ident").agg(F.min("label").alias("ilabel"))
-        proposed = links.join(ident_label, "ident").groupBy("id").agg(F.min("ilabel").alias("plabel"))
-        updated = labels.join(proposed, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.col("plabel") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("group_id"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def registry_entity_groups(registry: DataFrame) -> DataFrame:
     """Each registry row with its entity group (smallest id) and the group's size."""
-    groups = connected_components(identifier_links(registry), registry.select("id"))
+    links = identifier_links(registry)
+    first = links.groupBy("ident").agg(F.min("id").alias("b"))
+    linked = connected_components(links.join(first, "ident").select(F.col("id").alias("a"), "b"))
+    groups = registry.select("id").join(linked, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group_id")
+    )
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("id", "group_id", "group_size")
 
