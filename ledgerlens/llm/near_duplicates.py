@@ -151,7 +151,7 @@ def link_members(members: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Documents are linked when 100 * |intersection| >= percent * |union| of
@@ -211,4 +211,4 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates, at a similarity of 0.85 or more, among all documents of a data folder."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents"), percent=85)

@@ -45,13 +45,13 @@ def test_large_cluster_in_many_chunks(spark, documents, monkeypatch):
         for _ in range(random.randrange(4)):
             words[random.randrange(len(words))] = f"x{random.random()}"
         rows.append((i, " ".join(words)))
-    got = sorted(tuple(r) for r in near_duplicates(documents(rows)).collect())
+    got = sorted(tuple(r) for r in near_duplicates(documents(rows), 85).collect())
     assert got == brute_force(rows)
 
 
 def test_short_blank_and_missing_texts(documents):
     rows = [(4, "One two"), (2, "one TWO"), (3, None), (1, ""), (5, " \n"), (6, "Éa b"), (7, "éa b"), (8, "one two three")]
-    assert sorted(tuple(r) for r in near_duplicates(documents(rows)).collect()) == brute_force(rows)
+    assert sorted(tuple(r) for r in near_duplicates(documents(rows), 85).collect()) == brute_force(rows)
 
 
 def test_empty_table(documents):
