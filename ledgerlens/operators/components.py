@@ -1,13 +1,14 @@
 """Connected components, and the entity groups of registry rows built on them.
 
-``connected_components`` works by contraction.  Each pass first lets every
-task contract the edges it holds by itself, then maps every vertex to the
-first vertex of its closed neighbourhood under an order that is drawn anew
-each pass, and carries the edges over to those representatives.  A random
-order removes a constant share of the vertices per pass in expectation, so
-the passes grow with the logarithm of the longest chain, whatever its shape.
-Every pass is written to the shared checkpoint folder, which keeps the plan
-short and lets a lost executor's work be read again.
+``connected_components`` works by contraction.  In each pass every task takes
+a share of the edges and contracts it to stars by itself.  Once a single task
+holds all edges, its stars are the components.  Until then every vertex is
+mapped to the first vertex of its closed neighbourhood, and the edges are
+carried over to those representatives.  A random order removes a constant
+share of the vertices per pass in expectation, so the passes grow with the
+logarithm of the graph's size, whatever its shape.  Every pass is written to
+the shared checkpoint folder, which keeps the plan short and lets a lost
+executor's work be read again.
 
 Registry rows are linked when their trimmed registration numbers are equal,
 or when both tax ids (cnpj) are present and equal.
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cleaning import trim_key
 from ledgerlens.session import ensure_checkpoint_dir
 
+EDGES_PER_TASK = 2_000_000
+
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the edges (a[i], b[i]) and the smallest id each one reaches."""
@@ -41,54 +44,50 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
     return ids, ids[parent]
 
 
-def _contract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The partition's edges as stars around the smallest id of each of its components."""
+def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's edges as stars: each of its ids (a) with the smallest id it reaches (b)."""
     ids = roots = np.empty(0, np.int64)
     for batch in batches:
         ids, roots = smallest_reachable(
             np.concatenate([ids, batch["a"].to_numpy()]), np.concatenate([roots, batch["b"].to_numpy()])
         )
-    inner = ids != roots
-    ids, roots = ids[inner], roots[inner]
-    yield pd.DataFrame({"a": np.concatenate([ids, roots]), "b": np.concatenate([roots, ids])})
+    yield pd.DataFrame({"a": ids, "b": roots})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(id, component) for every id on an edge; component is the smallest id reachable.
 
     ``edges`` has two long columns, a and b; direction, repeats and loops do
     not matter, and edges with a NULL end are ignored.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    given = edges.select("a", "b").where("a is not null and b is not null")
-    vertices = given.where("a = b").select("a")
-    rest = given.where("a <> b")
+    rest = edges.select("a", "b").where("a is not null and b is not null").checkpoint()
     steps = []
     while True:
-        rest = rest.distinct().mapInPandas(_contract_partition, "a long, b long").checkpoint()
-        if rest.isEmpty():
+        tasks = -(-rest.count() // edges_per_task) or 1
+        stars = rest.repartition(tasks).mapInPandas(_contract, "a long, b long").checkpoint()
+        if tasks == 1:
             break
-        # Stars that a task has made centre on their smallest id, so id order ends most of them at once;
-        # a random order every third pass is what bounds the number of passes.
+        # Stars centre on their smallest id, so id order ends many of them at once; the random order of
+        # every third pass is what bounds the number of passes.
         rank = (lambda c, n=len(steps): F.xxhash64(c, F.lit(n))) if len(steps) % 3 == 2 else F.col
-        step = rest.groupBy("a").agg(F.min(F.struct(rank("b").alias("rank"), "b")).alias("near")).select(
-            "a", F.least("near", F.struct(rank("a").alias("rank"), F.col("a").alias("b")))["b"].alias("to")
-        ).checkpoint()
+        near = stars.union(stars.select("b", "a")).groupBy("a").agg(F.min(F.struct(rank("b").alias("rank"), "b")).alias("near"))
+        own = F.struct(rank("a").alias("rank"), F.col("a").alias("b"))
+        step = near.select("a", F.least("near", own)["b"].alias("to")).checkpoint()
         steps.append(step)
         rest = (
-            rest.join(step, "a").select(F.col("to").alias("from"), F.col("b").alias("a"))
+            stars.where("a <> b").join(step, "a").select(F.col("to").alias("from"), F.col("b").alias("a"))
             .join(step, "a").select(F.col("from").alias("a"), F.col("to").alias("b")).where("a <> b")
+            .distinct().checkpoint()
         )
-    if not steps:
-        return vertices.distinct().select(F.col("a").alias("id"), F.col("a").alias("component"))
-    labels = steps[-1]
-    for step in reversed(steps[:-1]):
+    labels = stars.select("a", F.col("b").alias("to"))
+    for step in reversed(steps):
         onward = labels.select(F.col("a").alias("to"), F.col("to").alias("end"))
         labels = step.join(onward, "to", "left").select("a", F.coalesce("end", "to").alias("to")).checkpoint()
+    if not steps:
+        return labels.select(F.col("a").alias("id"), F.col("to").alias("component"))
     smallest = labels.groupBy("to").agg(F.min(F.least("a", "to")).alias("component"))
-    linked = labels.join(smallest, "to").select(F.col("a").alias("id"), "component")
-    alone = vertices.distinct().join(linked, F.col("a") == F.col("id"), "left_anti")
-    return linked.union(alone.select("a", "a"))
+    return labels.join(smallest, "to").select(F.col("a").alias("id"), "component")
 
 
 def identifier_links(registry: DataFrame) -> DataFrame:

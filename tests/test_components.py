@@ -3,15 +3,15 @@ import random
 from ledgerlens.operators.components import connected_components
 
 
-def components(spark, edges):
+def components(spark, edges, edges_per_task=3):
     frame = spark.createDataFrame(edges, "a long, b long").repartition(5)
-    return {r["id"]: r["component"] for r in connected_components(frame).collect()}
+    return {r["id"]: r["component"] for r in connected_components(frame, edges_per_task).collect()}
 
 
 def test_long_shuffled_chain_is_one_component(spark):
     ids = list(range(1000))
     random.Random(1).shuffle(ids)
-    assert components(spark, list(zip(ids, ids[1:]))) == dict.fromkeys(ids, 0)
+    assert components(spark, list(zip(ids, ids[1:])), 300) == dict.fromkeys(ids, 0)
 
 
 def test_stars_loops_repeats_and_missing_ends(spark):
