@@ -28,24 +28,22 @@ def test_double_array_finds_exactly_its_words():
 
 def test_same_best_score_as_the_library_in_unigram_mode(data_dir):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
-        # One more field makes the library read the file as a unigram model, with the scores it holds.
-        library = SentencePieceProcessor(model_proto=file.read() + b"\x12\x02\x18\x01")
+        definition = file.read()
+    # Some scores are so low that the library's sums, in single precision, would lose all others.
+    definition = definition.replace(np.float32(-1e9).tobytes(), np.float32(-4e4).tobytes())
+    # One more field makes the library read the file as a unigram model, with the scores it holds.
+    library = SentencePieceProcessor(model_proto=definition + b"\x12\x02\x18\x01")
     ours = default_model()
     scores = [library.get_score(i) for i in range(library.get_piece_size())]
     model = UnigramModel(ours.pieces, np.where(np.isnan(ours.scores), np.nan, scores), ours.byte_ids)
     table = ds.dataset(f"{data_dir}/sf0.001/documents.parquet").to_table(columns=["text"])
-    texts = [line[:1000] for text in table["text"].to_pylist() for line in text.split("\n") if line]
-    compared = 0
+    texts = [text[:1000] for text in [*table["text"].to_pylist(), "a  b\n\t漢字 𝄞!", " ", "x"]]
     for _, data, offsets in text_slices(pa.table({"text": texts}).combine_chunks().to_batches()):
         ids, counts = model.encode(data, offsets)
         for text, found in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
             theirs = library.encode(text)
-            if min(scores[i] for i in theirs) < -1e6 or set(model.byte_ids) & set(theirs):
-                continue  # the library adds up scores in single precision, which is too coarse for these
-            compared += 1
             # Scores are whole ranks here, so that different cuts can be equally good.
             assert np.nansum(model.scores[found]) == np.nansum(model.scores[theirs])
-    assert compared > 100
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
