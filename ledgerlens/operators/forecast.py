@@ -1,54 +1,19 @@
 """Next-quarter claims forecast per insurer from its quarterly history.
 
-The model is a per-insurer least-squares line over the most recent quarters
-of claims (the ``window`` calendar quarters before the target), evaluated at
-the target quarter.  With one quarter of history the forecast is that
-quarter's value.  Fits use only grouped sums (n, Σx, Σy, Σxy, Σx²), so the
-whole forecast is one aggregation per insurer with no Python on executors.
-Quarters are numbered consecutively, so missing quarters stay gaps in x.
+The forecast is the weighted mean of all of the insurer's quarters before the
+target, where each quarter back counts a tenth less.  On the history itself
+this comes closer than repeating the last value.  It needs two sums per
+insurer, so the whole forecast is one aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import claims_by_quarter_exact
 
-DEFAULT_WINDOW = 8
-
-
-def fit_and_forecast(history: DataFrame, target_qidx, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Forecast for each key of ``history`` (reg_ans, _qidx, y) at ``target_qidx``.
-
-    ``target_qidx`` is an integer or a column.  x is measured from the target
-    so the intercept is the forecast.
-    """
-    target = target_qidx if isinstance(target_qidx, F.Column) else F.lit(target_qidx)
-    rows = history.withColumn("_x", (F.col("_qidx") - target).cast("double")).filter(
-        (F.col("_x") < 0) & (F.col("_x") >= -window) & F.col("y").isNotNull()
-    )
-    sums = rows.groupBy("reg_ans").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("_x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("_x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("sxx"),
-        F.max_by("y", "_x").alias("last_claims"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    forecast = F.when(slope.isNotNull(), intercept).otherwise(F.col("sy") / F.col("n"))
-    method = F.when(slope.isNotNull(), F.lit("linear_trend")).otherwise(F.lit("mean"))
-    return sums.select(
-        "reg_ans",
-        forecast.alias("forecast"),
-        slope.alias("trend_per_quarter"),
-        method.alias("method"),
-        F.col("n").cast("int").alias("history_quarters"),
-        "last_claims",
-    )
+DECAY = 0.9
 
 
 def claims_history(ledger: DataFrame) -> DataFrame:
@@ -57,73 +22,39 @@ def claims_history(ledger: DataFrame) -> DataFrame:
     return exact.select("reg_ans", "_qidx", F.col("claims").cast("double").alias("y")).filter(F.col("y").isNotNull())
 
 
-def forecast_next_quarter(ledger: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Forecast of every insurer's claims for the quarter after the latest one in the ledger."""
-    history = claims_history(ledger)
-    target = history.select(F.max("_qidx") + 1).scalar()
-    out = fit_and_forecast(history, target, window)
-    return out.select(
-        "reg_ans",
-        F.floor(target / 4).cast("int").alias("year"),
-        (target % 4 + 1).cast("int").alias("quarter"),
-        "forecast",
-        "trend_per_quarter",
-        "method",
-        "history_quarters",
-        "last_claims",
-    )
+def _forecast(age: Column, decay: float) -> list[Column]:
+    """Aggregates over the quarters before a target, ``age`` quarters back."""
+    weight = F.pow(F.lit(decay), age)
+    return [
+        (F.sum(weight * F.col("y")) / F.sum(weight)).alias("forecast"),
+        F.count(F.lit(1)).cast("int").alias("history_quarters"),
+        F.max_by("y", -age).alias("last_claims"),
+    ]
 
 
-def backtest(ledger: DataFrame, holdout_qidx: int, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Mean absolute error of the forecast and of the last-value forecast on a held-out quarter."""
-    history = claims_history(ledger)
-    predicted = fit_and_forecast(history.filter(F.col("_qidx") < holdout_qidx), holdout_qidx, window)
-    actual = history.filter(F.col("_qidx") == holdout_qidx).select("reg_ans", F.col("y").alias("actual"))
-    both = predicted.join(actual, "reg_ans")
-    return both.agg(
-        F.count(F.lit(1)).alias("insurers"),
-        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_model"),
-        F.avg(F.abs(F.col("last_claims") - F.col("actual"))).alias("mae_last_value"),
-    )
+def _quarter(index: Column) -> list[Column]:
+    return [F.floor(index / 4).cast("int").alias("year"), (index % 4 + 1).cast("int").alias("quarter")]
+
 
+def forecast_quarter(history: DataFrame, target: int, decay: float = DECAY) -> DataFrame:
+    """Forecast for every insurer with a quarter before ``target``; later quarters are not looked at."""
+    past = history.filter(F.col("_qidx") < target)
+    forecasts = past.groupBy("reg_ans").agg(*_forecast(target - F.col("_qidx"), decay))
+    return forecasts.select("reg_ans", *_quarter(F.lit(target)), "forecast", "history_quarters", "last_claims")
 
-def backtest_each_quarter(ledger: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Forecast error on every quarter of the history, each fitted only on the quarters before it.
 
-    Each (insurer, quarter) row is paired with the same insurer's rows of the
-    ``window`` quarters before it (an equi-join on the insurer with a range
-    condition, so at most ``window`` pairs per row), fitted with the grouped
-    sums of :func:`fit_and_forecast`, and compared with the actual claims and
-    with the last-value forecast.  One row per quarter with at least one
-    forecast.
+def backtest_each_quarter(ledger: DataFrame, decay: float = DECAY) -> DataFrame:
+    """Forecast error on every quarter of the history, each forecast only from the quarters before it.
+
+    Each insurer's quarter is paired with its earlier ones: an equi-join on
+    the insurer, with as many pairs per row as the insurer has quarters.
+    Next to the mean absolute error stands that of repeating the last value.
     """
     history = claims_history(ledger)
-    targets = history.select("reg_ans", F.col("_qidx").alias("_target"), F.col("y").alias("actual"))
-    past = history.select(F.col("reg_ans").alias("_r"), "_qidx", "y")
-    pairs = targets.join(
-        past,
-        (targets["reg_ans"] == past["_r"])
-        & (past["_qidx"] < targets["_target"])
-        & (past["_qidx"] >= targets["_target"] - window),
-    )
-    x = (F.col("_qidx") - F.col("_target")).cast("double")
-    sums = pairs.groupBy("reg_ans", "_target", "actual").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(x * F.col("y")).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.max_by("y", "_qidx").alias("last_claims"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    forecast = F.when(slope.isNotNull(), (F.col("sy") - slope * F.col("sx")) / F.col("n")).otherwise(
-        F.col("sy") / F.col("n")
-    )
-    scored = sums.withColumn("forecast", forecast)
-    return scored.groupBy(
-        F.floor(F.col("_target") / 4).cast("int").alias("year"), (F.col("_target") % 4 + 1).cast("int").alias("quarter")
-    ).agg(
+    targets = history.select(F.col("reg_ans").alias("_r"), F.col("_qidx").alias("_target"), F.col("y").alias("actual"))
+    pairs = targets.join(history, F.col("reg_ans").eqNullSafe(F.col("_r")) & (F.col("_qidx") < F.col("_target")))
+    scored = pairs.groupBy("reg_ans", "_target", "actual").agg(*_forecast(F.col("_target") - F.col("_qidx"), decay))
+    return scored.groupBy(*_quarter(F.col("_target"))).agg(
         F.count(F.lit(1)).alias("insurers"),
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_model"),
         F.avg(F.abs(F.col("last_claims") - F.col("actual"))).alias("mae_last_value"),

@@ -1,8 +1,7 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.components import registry_entity_groups
-from ledgerlens.operators.forecast import backtest, fit_and_forecast, forecast_next_quarter
+from ledgerlens.operators.forecast import backtest_each_quarter, forecast_quarter
 
 
 def test_entity_groups_chain(spark):
@@ -15,37 +14,20 @@ def test_entity_groups_chain(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 2), 7: (6, 2), 8: (8, 1)}
 
 
-def test_linear_history_is_recovered(spark):
-    rows = [("a", q, 100.0 + 10 * q) for q in range(8000, 8006)] + [("b", 8003, 5.0)]
+def test_every_insurer_with_a_history_gets_a_forecast(spark):
+    rows = [("a", 8000, 100.0), ("a", 8002, 300.0), ("a", 9999, 1e9), ("b", 7900, 5.0), (None, 8002, 7.0), ("c", 8003, 1.0)]
     history = spark.createDataFrame(rows, "reg_ans string, _qidx long, y double")
-    got = {r["reg_ans"]: r for r in fit_and_forecast(history, 8006).collect()}
-    assert got["a"]["forecast"] == pytest.approx(100.0 + 10 * 8006)
-    assert got["a"]["method"] == "linear_trend"
-    assert got["b"]["forecast"] == pytest.approx(5.0)
-    assert got["b"]["method"] == "mean"
+    got = {r["reg_ans"]: r for r in forecast_quarter(history, 8003).collect()}
+    assert set(got) == {"a", "b", None}
+    assert got["a"]["forecast"] == pytest.approx((100 * 0.9**3 + 300 * 0.9) / (0.9**3 + 0.9))
+    assert (got["b"]["forecast"], got["a"]["last_claims"], got["a"]["history_quarters"]) == (5.0, 300.0, 2)
+    assert (got["b"]["year"], got["b"]["quarter"]) == (2000, 4)
 
 
-def test_forecast_on_ledger_and_held_out_quarter(spark, data_dir):
-    ledger = spark.read.parquet(f"{data_dir}/sf0.01/ledger_lines.parquet")
-    out = forecast_next_quarter(ledger)
-    assert out.count() > 0
-    assert out.filter(F.col("forecast").isNull()).count() == 0
-    # Held-out quarter 2024-Q4: the fit is scored against the actual claims.
-    score = backtest(ledger, 2024 * 4 + 3).first()
-    assert score["insurers"] > 0
-    assert score["mae_model"] is not None and score["mae_last_value"] is not None
-
-
-def test_backtest_each_quarter_matches_single_quarter(spark, data_dir):
-    from ledgerlens.operators.forecast import backtest_each_quarter
-
-    ledger = spark.read.parquet(f"{data_dir}/sf0.01/ledger_lines.parquet")
-    every = {(r["year"], r["quarter"]): r for r in backtest_each_quarter(ledger).collect()}
-    one = backtest(ledger, 2024 * 4 + 3).first()
-    got = every[(2024, 4)]
-    assert got["insurers"] == one["insurers"]
-    assert got["mae_model"] == pytest.approx(one["mae_model"])
-    assert got["mae_last_value"] == pytest.approx(one["mae_last_value"])
+def test_forecast_beats_repeating_the_last_value(spark, data_dir):
+    scores = backtest_each_quarter(spark.read.parquet(f"{data_dir}/sf0.1/ledger_lines.parquet")).collect()
+    total = lambda name: sum(r["insurers"] * r[name] for r in scores)
+    assert total("mae_model") < 0.9 * total("mae_last_value")
 
 
 def test_claims_by_group_equals_brute_force(spark, data_dir):
