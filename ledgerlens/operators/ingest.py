@@ -96,23 +96,15 @@ def output_columns(inv: DataFrame, canonical: tuple[str, ...]) -> list[str]:
 
 
 def records(files: DataFrame, columns: list[str], plain_suffix: str | None = None,
-            delimiter: str = delimited.DELIMITER, inv: DataFrame | None = None) -> DataFrame:
-    """Data records of every loadable member, cells aligned to ``columns``.
-
-    Given the inventory ``inv`` of the same files, each file row carries its
-    members' encodings (one short list per file, joined on the path), so the
-    parser does not check the bytes a second time.
-    """
+            delimiter: str = delimited.DELIMITER) -> DataFrame:
+    """Data records of every loadable member, cells aligned to ``columns``."""
     body = partial(delimited.record_batches, columns=columns, plain_suffix=plain_suffix, delimiter=delimiter)
-    listing = _files(files)
-    if inv is not None:
-        per_file = (
-            inv.filter(F.col("encoding").isNotNull())
-            .groupBy("path")
-            .agg(F.collect_list(F.struct(F.coalesce("member", F.lit("")).alias("member"), "encoding")).alias("encodings"))
-        )
-        listing = listing.join(per_file, "path", "left")
-    return listing.mapInArrow(body, delimited.RECORD_SCHEMA)
+    return _files(files).mapInArrow(body, delimited.RECORD_SCHEMA)
+
+
+def quoted(name: str) -> str:
+    """A column name for use in expressions, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def cell(j: int) -> Column:
@@ -142,8 +134,9 @@ def typed_ledger_rows(recs: DataFrame, columns: list[str]) -> DataFrame:
         "member",
         "row_no",
         "raw",
+        "cells",
         is_long().alias("_long"),
-        *[nullify_missing(cell(j)).alias(c) for j, c in enumerate(columns)],
+        *[nullify_missing(cell(j)).alias(c) for j, c in enumerate(columns) if c in LEDGER_COLUMNS],
     )
     typed = text.withColumns(
         {
@@ -162,7 +155,7 @@ def typed_ledger_rows(recs: DataFrame, columns: list[str]) -> DataFrame:
 
 def accepted_ledger(typed: DataFrame, columns: list[str]) -> DataFrame:
     """Accepted records in the loaded-ledger layout: typed date and balances, text otherwise."""
-    extras = [c for c in columns if c not in LEDGER_COLUMNS]
+    extras = [nullify_missing(cell(j)).alias(c) for j, c in enumerate(columns) if c not in LEDGER_COLUMNS]
     return typed.filter(F.col("reason").isNull()).select(
         F.col("_date").alias("data"),
         "reg_ans",
@@ -190,9 +183,9 @@ def clean_registry_rows(recs: DataFrame, columns: list[str]) -> DataFrame:
     for name in REGISTRY_INTEGER_COLUMNS:
         if name in cols:
             cols[name] = bounded_int(cols[name])
-    out = recs.select("source_file", "row_no", "n_fields", "width", *[v.alias(k) for k, v in cols.items()])
-    key = trim_key("registro_ans")
-    return out.filter(~is_long() & key.isNotNull() & (key != "")).drop("n_fields", "width")
+    key = trim_key(cols["registro_ans"])
+    kept = recs.filter(~is_long() & key.isNotNull() & (key != ""))
+    return kept.select("source_file", "row_no", *[v.alias(k) for k, v in cols.items()])
 
 
 def registry_rejects(recs: DataFrame, columns: list[str]) -> DataFrame:

@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cleaning import trim_key
 
 
+def _named(name: str, prefix: str = "") -> F.Column:
+    """The column of that name, whatever characters a file's header gave it."""
+    return F.col(f"`{prefix}{name.replace('`', '``')}`")
+
+
 def _order_key() -> F.Column:
     return F.struct(F.col("source_file"), F.col("row_no"))
 
@@ -39,7 +44,7 @@ def per_key_updates(batch: DataFrame, columns: list[str]) -> DataFrame:
     aggs = [F.min(seq).alias("_first")]
     for c in columns:
         supplied_seq = F.when(F.array_contains("supplied", c), seq)
-        aggs.append(F.max_by(F.struct(F.col(c).alias("v")), supplied_seq).alias(f"_u_{c}"))
+        aggs.append(F.max_by(F.struct(_named(c).alias("v")), supplied_seq).alias(f"_u_{c}"))
     return batch.groupBy(trim_key("registro_ans").alias("_key")).agg(*aggs)
 
 
@@ -64,10 +69,10 @@ def upsert_plan(registry: DataFrame, batch: DataFrame, columns: list[str],
     out_columns = list(registry.columns) + [c for c in columns if c not in registry.columns]
 
     def merged(c: str) -> F.Column:
-        old = F.col(c) if c in registry.columns else F.lit(None).cast("string")
+        old = _named(c) if c in registry.columns else F.lit(None).cast("string")
         if c not in columns:
             return old
-        upd = F.col(f"_u_{c}")
+        upd = _named(c, "_u_")
         return F.when(upd.isNotNull(), upd["v"]).otherwise(old)
 
     keyed = registry.withColumn("_rkey", trim_key("registro_ans")).withColumn("_stored", F.lit(True))
@@ -79,14 +84,14 @@ def upsert_plan(registry: DataFrame, batch: DataFrame, columns: list[str],
     existing = both.filter(F.col("_stored").isNotNull()).select(
         *[merged(c).alias(c) if c != "id" else F.col("id") for c in out_columns]
     )
-    fresh = both.filter(F.col("_stored").isNull()).select("_key", "_first", *[f"_u_{c}" for c in columns])
+    fresh = both.filter(F.col("_stored").isNull()).select("_key", "_first", *[_named(c, "_u_") for c in columns])
     max_id = registry.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = number_in_load_order(fresh)
     new_rows = numbered.select(
         *[
             (max_id + F.col("_n")).cast("long").alias("id")
             if c == "id"
-            else F.col(f"_u_{c}")["v"].alias(c)
+            else _named(c, "_u_")["v"].alias(c)
             if c in columns
             else F.lit(None).cast("string").alias(c)
             for c in out_columns
@@ -113,14 +118,14 @@ def number_in_load_order(fresh: DataFrame) -> DataFrame:
         ).alias("_offset"),
     )
     within = F.row_number().over(Window.partitionBy("_file").orderBy("_row", "_key"))
-    return first.join(F.broadcast(offsets), "_file").withColumn("_n", F.col("_offset") + within)
+    return first.join(offsets, "_file").withColumn("_n", F.col("_offset") + within)
 
 
 def registry_changes(registry: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
     """Stored values each incoming record would change, compared with the registry as given."""
     compared = [c for c in columns if c in registry.columns and c != "registro_ans"]
     stored = registry.select(
-        "id", trim_key("registro_ans").alias("_rkey"), *[F.col(c).alias(f"_old_{c}") for c in compared]
+        "id", trim_key("registro_ans").alias("_rkey"), *[_named(c).alias(f"_old_{c}") for c in compared]
     )
     incoming = batch.withColumn("_key", trim_key("registro_ans"))
     pairs = incoming.join(stored, incoming["_key"] == stored["_rkey"])
@@ -128,8 +133,8 @@ def registry_changes(registry: DataFrame, batch: DataFrame, columns: list[str])
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"_old_{c}").cast("string").alias("old_value"),
-                F.col(c).cast("string").alias("new_value"),
+                _named(c, "_old_").cast("string").alias("old_value"),
+                _named(c).cast("string").alias("new_value"),
                 F.array_contains("supplied", c).alias("_supplied"),
             )
             for c in compared

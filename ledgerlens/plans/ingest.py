@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import ingest, upsert
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.delimited import DELIMITER, LATIN1, UTF8
-from ledgerlens.sources.sinks import REJECTS_SCHEMA, append_new_rows, as_rejects, write_table
+from ledgerlens.sources.sinks import REJECTS_SCHEMA, append_new_rows, as_rejects, replace_table, write_table
 from ledgerlens.sources.tables import LEDGER_ARCHIVES, REGISTRY_FILES, ledger, read_table, registry
 
 REGISTRY_SUFFIX = ".csv"
@@ -205,7 +205,7 @@ class LedgerLoad:
 def _append_new_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append rejects not recorded yet, so a repeated load does not repeat them."""
     # A load reports each file and record once, so only earlier loads' rejects need excluding.
-    append_new_rows(rejects, path, key=["source_file", "row_no", "stage", "reason"], unique_input=True)
+    append_new_rows(rejects, path, key=["source_file", "row_no", "stage", "reason"], keep_repeats=True)
 
 
 def run_ledger_load(
@@ -226,7 +226,7 @@ def run_ledger_load(
     """
     previous = read_committed_runs(spark, loaded_path)
     if previous is not None and run_id is not None:
-        previous = previous.filter(F.col("run") != run_id)
+        previous = previous.filter(F.col("load_run") != run_id)
     # Archives are re-read from their source by each pass; only small tables
     # (loaded archive names, the member inventory) and the parsed records are
     # kept between passes.
@@ -236,15 +236,15 @@ def run_ledger_load(
     todo = spread_archives(new_archives(archives, loaded_names))
     inv = ingest.inventory(todo, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
-    recs = ingest.records(todo, columns, delimiter=delimiter, inv=inv)
+    recs = ingest.records(todo, columns, delimiter=delimiter)
     # Parsed once, written twice (accepted rows and rejects): kept in memory,
     # spilling to local disk; lost blocks are parsed again from the archives.
     typed = ingest.typed_ledger_rows(recs, columns).persist(StorageLevel.MEMORY_AND_DISK)
 
-    run_path = f"{loaded_path.rstrip('/')}/run={run_id or "r" + uuid.uuid4().hex[:16]}"
+    run_path = f"{loaded_path.rstrip('/')}/load_run={run_id or "r" + uuid.uuid4().hex[:16]}"
     accepted = ingest.accepted_ledger(typed, columns)
-    partitioned = accepted.withColumns({"year": F.year("data"), "quarter": F.quarter("data")})
-    write_table(partitioned, run_path, partition_by=["year", "quarter"])
+    partitioned = accepted.withColumns({"statement_year": F.year("data"), "statement_quarter": F.quarter("data")})
+    write_table(partitioned, run_path, partition_by=["statement_year", "statement_quarter"])
 
     row_rejects = as_rejects(ingest.rejected_rows(typed), "row")
     file_rejects = as_rejects(ledger_file_rejects(inv), "file")
@@ -261,7 +261,7 @@ def run_ledger_load(
     typed.unpersist()
     loaded_names.unpersist()
     return LedgerLoad(
-        accepted=spark.read.schema(partitioned.schema).parquet(run_path).drop("year", "quarter"),
+        accepted=spark.read.schema(partitioned.schema).parquet(run_path).drop("statement_year", "statement_quarter"),
         rejects=read_if_exists(spark, rejects_path) or spark.createDataFrame([], REJECTS_SCHEMA),
         inventory=inv,
         records=counts,
@@ -284,14 +284,14 @@ def committed_runs(spark: SparkSession, loaded_path: str) -> list[str]:
     runs = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("run="):
+        if status.isDirectory() and name.startswith("load_run="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 runs.append(status.getPath().toString())
     return sorted(runs)
 
 
 def read_committed_runs(spark: SparkSession, loaded_path: str) -> DataFrame | None:
-    """All committed runs of the loaded-ledger table, with ``run``, ``year`` and ``quarter`` columns."""
+    """All committed runs of the loaded-ledger table, with ``load_run``, ``statement_year`` and ``statement_quarter`` columns."""
     runs = committed_runs(spark, loaded_path)
     if not runs:
         return None
@@ -307,14 +307,16 @@ def read_loaded_ledger(spark: SparkSession, loaded_path: str, keep_partitions: b
     """Every row the committed ledger loads appended, all runs, columns merged.
 
     The table is partitioned by run, statement year and quarter; with
-    ``keep_partitions`` the year and quarter columns stay, so period filters
+    ``keep_partitions`` their quarter stays, as the columns year and quarter, so period filters
     prune the scan.
     """
     df = read_committed_runs(spark, loaded_path)
     if df is None:
         return None
-    df = df.drop("run")
-    return df if keep_partitions else df.drop("year", "quarter")
+    df = df.drop("load_run")
+    if not keep_partitions:
+        return df.drop("statement_year", "statement_quarter")
+    return df.withColumnsRenamed({"statement_year": "year", "statement_quarter": "quarter"})
 
 
 def load_ledger(spark: SparkSession, folder: str, loaded_path: str | None = None,
@@ -328,7 +330,7 @@ def load_ledger(spark: SparkSession, folder: str, loaded_path: str | None = None
         loaded_path or f"{work}/ledger_loaded",
         rejects_path or f"{work}/rejects",
     )
-    return result.accepted.drop("run")
+    return result.accepted
 
 
 def ledger_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,9 +350,10 @@ def quarantine_files(spark: SparkSession, folder: str, rejects_path: str | None
     archives = read_table(spark, folder, LEDGER_ARCHIVES)
     readable_loaded = loaded_archive_names(ledger(spark, folder), candidates=delivered_archive_names(archives))
     inv = ingest.inventory(archives).withColumn("_archive", archive_file_name(F.col("path")))
-    corrupt = inv.filter((F.col("status") == "corrupt") & F.col("member").isNull())
-    fresh = inv.join(readable_loaded, "_archive", "left_anti")
-    ledger_side = ledger_file_rejects(corrupt.unionByName(fresh.filter(F.col("status") != "corrupt")))
+    # An unreadable archive is listed even if its name was loaded before.
+    unreadable = (F.col("status") == "corrupt") & F.col("member").isNull()
+    fresh = inv.filter(~unreadable).join(readable_loaded, "_archive", "left_anti")
+    ledger_side = ledger_file_rejects(inv.filter(unreadable).unionByName(fresh))
     registry_side = registry_file_rejects(ingest.inventory(read_table(spark, folder, REGISTRY_FILES), REGISTRY_SUFFIX))
     out = ledger_side.unionByName(registry_side).select("source_file", "target", "reason")
     path = rejects_path or f"{new_work_dir(spark, 'rejects')}/rejects"
@@ -382,8 +385,6 @@ def read_registry_batch(files: DataFrame, delimiter: str = DELIMITER) -> Registr
     """Cleaned records of registry batch files with the header names each file supplied."""
     inv = ingest.inventory(files, REGISTRY_SUFFIX, delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.REGISTRY_FILE_COLUMNS)
-    # Registry batches are small plain files: checking their bytes again is
-    # cheaper than joining the inventory's encodings onto them.
     recs = ingest.records(files, columns, REGISTRY_SUFFIX, delimiter)
     supplied = ingest.loadable(inv).select(
         F.col("path").alias("source_file"), F.array_sort(F.array_distinct("names")).alias("supplied")
@@ -397,7 +398,7 @@ def read_registry_batch(files: DataFrame, delimiter: str = DELIMITER) -> Registr
 def read_registry_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned registry batch records with the columns their file supplied."""
     batch = read_registry_batch(read_table(spark, folder, REGISTRY_FILES))
-    return batch.rows.select("source_file", "row_no", *batch.columns, "supplied")
+    return batch.rows.select("source_file", "row_no", *map(ingest.quoted, batch.columns), "supplied")
 
 
 def registry_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,13 +416,13 @@ def run_registry_load(spark: SparkSession, files: DataFrame, stored: DataFrame,
     records = batch.records.persist(StorageLevel.MEMORY_AND_DISK)
     rows = batch.rows.persist(StorageLevel.MEMORY_AND_DISK)
     merged, joined = upsert.upsert_plan(stored, rows, batch.columns, keep_join=True)
-    merged.write.mode("overwrite").parquet(out_path)
+    current = replace_table(merged, out_path)
     joined.unpersist()
     _append_new_rejects(spark, batch.rejects, rejects_path)
     rows.unpersist()
     records.unpersist()
     batch.inventory.unpersist()
-    return spark.read.parquet(out_path)
+    return current
 
 
 def load_registry(spark: SparkSession, folder: str, out_path: str | None = None,
@@ -476,8 +477,10 @@ def quarterly_refresh(spark: SparkSession, folder: str, as_of: str = REFRESH_AS_
         spark, read_table(spark, folder, REGISTRY_FILES), registry(spark, folder), f"{work}/insurers",
         f"{work}/rejects",
     )
+    # All that loads have added here, so that running the refresh again ranks the same ledger.
+    everything = read_loaded_ledger(spark, loaded.loaded_path)
     ranking = rank_insurers(
-        refreshed_ledger(stored, loaded.accepted.drop("run")),
+        refreshed_ledger(stored, loaded.accepted if everything is None else everything),
         current_registry,
         partial(previous_quarter, as_of=as_of),
         CLAIMS,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.periods import previous_quarter_bounds
+from ledgerlens.functions.periods import as_date, previous_quarter_bounds, quarter_of
 from ledgerlens.operators import quality, registry as reg_ops
 from ledgerlens.operators.ledger import dedupe_reloaded, parse_ledger_values as typed_ledger
 from ledgerlens.operators.sketches import approx_claims_quantiles as claims_quantiles
@@ -18,7 +18,7 @@ from ledgerlens.plans.sql_fragments import (
     missing_sql,
 )
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources.sinks import append_rejects, write_table
+from ledgerlens.sources.sinks import append_new_rows, as_rejects, replace_table, write_table
 from ledgerlens.sources.tables import LANDED_FILES, ledger, read_table, registry
 
 TYPED_LEDGER_SCHEMA = (
@@ -33,20 +33,22 @@ def parse_ledger_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_ledger_rows(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    """Set aside ledger rows with an unreadable date or balance; append them to the rejects table."""
+    """Set aside ledger rows with an unreadable date or balance.
+
+    They are appended to the rejects table, except those that an earlier run
+    has put there.
+    """
     rows = quality.quarantine_ledger_rows(ledger(spark, folder))
     path = rejects_path or f"{new_work_dir(spark, 'rejects')}/rejects"
-    append_rejects(rows, path, "row")
-    written = spark.read.parquet(path).filter(F.col("stage") == "row")
-    return written.select("source_file", "row_no", "reason", "raw")
+    append_new_rows(as_rejects(rows, "row"), path, key=["source_file", "row_no", "stage", "reason"], keep_repeats=True)
+    return rows.select("source_file", "row_no", "reason", "raw")
 
 
 def dedupe_reloaded_ledger(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Drop copies left by loading a file twice and write the ledger that replaces the stored one."""
     deduped = dedupe_reloaded(ledger(spark, folder))
     path = out_path or f"{new_work_dir(spark, 'ledger')}/ledger_lines"
-    write_table(deduped, path)
-    return spark.read.parquet(path)
+    return replace_table(deduped, path)
 
 
 def write_partitioned_ledger(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -152,11 +154,12 @@ def registry_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups(registry(spark, folder))
 
 
-def forecast_claims_next_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    """Each insurer's claims forecast for the quarter after the ledger's latest."""
-    from ledgerlens.operators.forecast import forecast_next_quarter
+def forecast_claims_next_quarter(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each insurer's claims forecast for the reference date's quarter, from the quarters before it."""
+    from ledgerlens.operators.forecast import claims_history, forecast_quarter
 
-    return forecast_next_quarter(ledger(spark, folder))
+    day = as_date(as_of)
+    return forecast_quarter(claims_history(ledger(spark, folder)), day.year * 4 + quarter_of(day) - 1)
 
 
 def export_registry_to_database(spark: SparkSession, folder: str, url: str, table: str = "insurers",

@@ -18,7 +18,9 @@ bytes plus one output batch, never a whole decompressed member.
 
 A member's encoding is chosen once for the whole member: UTF-8 when every
 byte sequence is valid UTF-8, otherwise Latin-1 (ISO-8859-1), which accepts
-any byte.  One leading byte-order mark is dropped.
+any byte.  One leading byte-order mark is dropped.  Finding the encoding reads
+the member to its end, which also verifies its checksum, so a damaged member
+is known before any of its records are used; its siblings still load.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -48,9 +51,18 @@ RECORD_SCHEMA = (
 )
 
 
+#: Columns that loads add to a file's own.
+ADDED_COLUMNS = {"source_file", "row_no", "supplied", "load_run", "statement_year", "statement_quarter"}
+
+
 def normalize_header(name: str) -> str:
-    """Header name as used for alignment: surrounding white space removed, lower case."""
-    return name.strip().lower()
+    """Header name as used for alignment: surrounding white space removed, lower case.
+
+    A header without text is called ``unnamed``, and one that is called like
+    a column that loads add gets an underscore after it.
+    """
+    name = name.strip().lower() or "unnamed"
+    return f"{name}_" if name in ADDED_COLUMNS else name
 
 
 def is_loadable_member(name: str) -> bool:
@@ -66,16 +78,20 @@ def archive_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
-def _stream_is_utf8(open_stream) -> bool:
-    decoder = codecs.getincrementaldecoder("utf-8")()
+def _encoding(open_stream) -> str:
+    """The member's encoding; fails if the member cannot be read to its end."""
+    decoder, encoding = codecs.getincrementaldecoder("utf-8")(), UTF8
     with open_stream() as raw:
-        try:
-            while chunk := raw.read(_CHUNK):
-                decoder.decode(chunk)
-            decoder.decode(b"", final=True)
-        except UnicodeDecodeError:
-            return False
-    return True
+        more = True
+        while more:
+            chunk = raw.read(_CHUNK)
+            more = bool(chunk)
+            if encoding == UTF8:
+                try:
+                    decoder.decode(chunk, final=not more)
+                except UnicodeDecodeError:
+                    encoding = LATIN1
+    return encoding
 
 
 def _text_stream(raw, encoding: str):
@@ -84,6 +100,7 @@ def _text_stream(raw, encoding: str):
 
 
 def _reader(text, delimiter: str = DELIMITER):
+    csv.field_size_limit(sys.maxsize)
     return csv.reader(text, delimiter=delimiter, quotechar=QUOTE, doublequote=True, strict=False)
 
 
@@ -165,7 +182,7 @@ def _archive_inventory(path: str, content: bytes, delimiter: str = DELIMITER):
         name = info.filename
         opener = _zip_member_opener(zf, name)
         try:
-            encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
+            encoding = _encoding(opener)
             header = _read_header(opener, encoding, delimiter) if is_loadable_member(name) else None
         except Exception as exc:  # a member that cannot be decompressed
             yield (path, name, info.file_size, None, "corrupt", None, None, f"{type(exc).__name__}: {exc}")
@@ -180,7 +197,7 @@ def _file_inventory(path: str, content: bytes, suffix: str, delimiter: str = DEL
         yield (path, None, None, None, "skipped", None, None, None)
         return
     opener = _bytes_opener(content)
-    encoding = UTF8 if _stream_is_utf8(opener) else LATIN1
+    encoding = _encoding(opener)
     header = _read_header(opener, encoding, delimiter)
     yield (path, None, len(content), encoding, "load", header, _names(header), None)
 
@@ -213,10 +230,32 @@ def inventory_batches(batches: Iterator[pa.RecordBatch], plain_suffix: str | Non
         yield ready
 
 
+class _Lines:
+    """The lines of a text, remembering those taken since the last record."""
+
+    def __init__(self, text):
+        self.text = text
+        self.taken: list[str] = []
+
+    def __iter__(self):
+        return self
+
+    def __next__(self) -> str:
+        line = next(self.text)
+        self.taken.append(line)
+        return line
+
+    def record(self) -> str:
+        """The text of the record just read, without its last line break."""
+        record, self.taken = "".join(self.taken), []
+        return record.removesuffix("\n").removesuffix("\r")
+
+
 def _member_records(source_file, archive, member, opener, encoding, columns, delimiter=DELIMITER):
     """Records of one member aligned to ``columns`` by normalized header name."""
     with opener() as raw:
-        reader = _reader(_text_stream(raw, encoding), delimiter)
+        lines = _Lines(_text_stream(raw, encoding))
+        reader = _reader(lines, delimiter)
         header = next(reader, None)
         if header is None:
             return
@@ -226,50 +265,37 @@ def _member_records(source_file, archive, member, opener, encoding, columns, del
         position = {n: i for i, n in enumerate(names)}
         index = [position.get(c) for c in columns]
         width = len(names)
+        lines.record()
         for row_no, fields in enumerate(reader, start=1):
             n = len(fields)
             cells = [fields[i] if i is not None and i < n else None for i in index]
-            yield (source_file, archive, member, row_no, n, width, cells, delimiter.join(fields))
+            yield (source_file, archive, member, row_no, n, width, cells, lines.record())
 
 
 def record_batches(batches: Iterator[pa.RecordBatch], columns: list[str], plain_suffix: str | None = None,
                    delimiter: str = DELIMITER):
-    """``mapInArrow`` body: (path, content[, encodings]) batches to aligned records.
+    """``mapInArrow`` body: (path, content) batches to aligned records.
 
-    An optional ``encodings`` column (a list of (member, encoding) pairs, as
-    the inventory found them) saves checking each member's bytes again.
-    Archives that cannot be opened and members whose normalized headers
-    repeat a name are skipped here; the inventory reports them.
+    Archives that cannot be opened, members that cannot be read to their end
+    and members whose normalized headers repeat a name are skipped here; the
+    inventory reports them.
     """
     out = _Batcher(RECORD_ARROW)
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         contents = batch.column("content")
-        known = batch.column("encodings").to_pylist() if "encodings" in batch.schema.names else None
-        for i, path in enumerate(paths):
-            content = contents[i].as_py() or b""
-            encodings = {e["member"]: e["encoding"] for e in (known[i] or [])} if known else {}
-            for row in _file_records(path, content, columns, plain_suffix, delimiter, encodings):
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            for row in _file_records(path, contents[i].as_py() or b"", columns, plain_suffix, delimiter):
                 if (ready := out.add(row)) is not None:
                     yield ready
     if (ready := out.flush()) is not None:
         yield ready
 
 
-def _encoding(opener, known: str | None) -> str:
-    if known in (UTF8, LATIN1):
-        return known
-    return UTF8 if _stream_is_utf8(opener) else LATIN1
-
-
-def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER, encodings=None):
-    encodings = encodings or {}
+def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER):
     if plain_suffix:
-        if not path.endswith(plain_suffix):
-            return
-        opener = _bytes_opener(content)
-        encoding = _encoding(opener, encodings.get(None) or encodings.get(""))
-        yield from _member_records(path, path, None, opener, encoding, columns, delimiter)
+        if path.endswith(plain_suffix):
+            opener = _bytes_opener(content)
+            yield from _member_records(path, path, None, opener, _encoding(opener), columns, delimiter)
         return
     if not is_zip_path(path):
         return
@@ -278,13 +304,13 @@ def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER, enc
         names = [info.filename for info in zf.infolist()]
     except Exception:  # unreadable archives are reported by the inventory
         return
-    for name in names:
-        if not is_loadable_member(name):
-            continue
+    for name in filter(is_loadable_member, names):
         opener = _zip_member_opener(zf, name)
-        encoding = _encoding(opener, encodings.get(name))
-        source_file = f"{archive_name(path)}/{name}"
-        yield from _member_records(source_file, path, name, opener, encoding, columns, delimiter)
+        try:
+            encoding = _encoding(opener)
+        except Exception:  # damaged members are reported by the inventory
+            continue
+        yield from _member_records(f"{archive_name(path)}/{name}", path, name, opener, encoding, columns, delimiter)
 
 
 MEMBER_ARROW = pa.schema(
@@ -294,32 +320,38 @@ MEMBER_SCHEMA = "archive string, member string, content binary, error string"
 _MEMBER_BATCH_BYTES = 64 << 20
 
 
+def _archive_members(path: str, content: bytes):
+    """The bytes of each loadable member, or why it or the whole archive cannot be read."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        names = [info.filename for info in zf.infolist()]
+    except Exception as exc:  # reported as an error row
+        yield path, None, None, f"{type(exc).__name__}: {exc}"
+        return
+    for name in filter(is_loadable_member, names):
+        try:
+            row = path, name, zf.read(name), None
+        except Exception as exc:  # reported as an error row
+            row = path, name, None, f"{type(exc).__name__}: {exc}"
+        yield row
+
+
 def member_batches(batches: Iterator[pa.RecordBatch]):
-    """``mapInArrow`` body: archives to their loadable members' bytes, or an error row.
+    """``mapInArrow`` body: archives to their loadable members' bytes, or error rows.
 
     Batches are flushed after about 64 MiB of member bytes.
     """
     out = _Batcher(MEMBER_ARROW)
     pending = 0
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         contents = batch.column("content")
-        for i, path in enumerate(paths):
-            if not is_zip_path(path):
-                continue
-            content = contents[i].as_py() or b""
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(content))
-                names = [info.filename for info in zf.infolist()]
-                rows = [(path, n, zf.read(n), None) for n in names if is_loadable_member(n)]
-            except Exception as exc:  # reported as an error row
-                rows = [(path, None, None, f"{type(exc).__name__}: {exc}")]
-            for row in rows:
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            for row in _archive_members(path, contents[i].as_py() or b"") if is_zip_path(path) else ():
                 pending += len(row[2] or b"")
-                if (ready := out.add(row)) is not None:
-                    pending = 0
-                    yield ready
-                elif pending >= _MEMBER_BATCH_BYTES and (ready := out.flush()) is not None:
+                ready = out.add(row)
+                if ready is None and pending >= _MEMBER_BATCH_BYTES:
+                    ready = out.flush()
+                if ready is not None:
                     pending = 0
                     yield ready
     if (ready := out.flush()) is not None:

@@ -12,6 +12,8 @@ an empty listing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def _list(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int,
     return out
 
 
+def _literal(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def scan_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Files directly in ``folder`` whose name ends with ``suffix`` (case-sensitive)."""
     entries = _list(spark, folder, suffix)
@@ -39,7 +46,7 @@ def scan_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     readable = [p for p, n, _ in entries if n > 0 and not p.rsplit("/", 1)[-1].startswith(("_", "."))]
     parts = []
     if readable:
-        read = spark.read.format("binaryFile").load(readable)
+        read = spark.read.format("binaryFile").load([_literal(p) for p in readable])
         parts.append(
             read.select(
                 "path",

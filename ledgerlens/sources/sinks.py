@@ -8,6 +8,8 @@ write leaves the old folder current.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,21 +70,39 @@ def create_text_table(spark, path: str, text_columns: list[str], typed: dict[str
     return spark.read.parquet(path)
 
 
-def append_new_rows(df: DataFrame, path: str, key: list[str] | None = None, unique_input: bool = False) -> None:
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the table at ``path`` and return it; ``df`` may read the table that it replaces.
+
+    The new table is written beside the old one and takes its name once it is
+    complete.  The old one stays, named ``<path>.replaced-<id>``.
+    """
+    spark = df.sparkSession
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}.new-{run}")
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(at(path)) and not files.rename(at(path), at(f"{path}.replaced-{run}")):
+        raise RuntimeError(f"{path} could not be renamed; the new table is in {path}.new-{run}")
+    if not files.rename(at(f"{path}.new-{run}"), at(path)):
+        raise RuntimeError(f"{path}.new-{run} could not be renamed to {path}")
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
+def append_new_rows(df: DataFrame, path: str, key: list[str] | None = None, keep_repeats: bool = False) -> None:
     """Append ``df`` to the table at ``path``, by column name.
 
     Without ``key`` it is a plain append.  With ``key``, only the first row
     per key is kept and keys already in the table are left out (NULL keys
     compare equal), so appending the same rows twice adds them once.
-    ``unique_input`` states that ``df`` has no repeated key, which saves the
-    shuffle that keeps the first row per key.
+    ``keep_repeats`` keeps all rows of a key that the table does not have.
     """
     spark = df.sparkSession
     from ledgerlens.plans.ingest import read_if_exists
 
     out = df
     if key:
-        if not unique_input:
+        if not keep_repeats:
             out = out.dropDuplicates(key)
         existing = read_if_exists(spark, path)
         if existing is not None:

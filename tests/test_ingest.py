@@ -245,23 +245,68 @@ def test_loaded_archive_lookup_is_pushed_to_the_scan(spark, data_dir):
     assert [r["_archive"] for r in names.collect()] == ["4T2024_00000.zip"]
 
 
-def test_parser_uses_encodings_from_the_inventory():
-    import pyarrow as pa
+def test_bad_files_do_not_stop_a_load(spark, tmp_path):
+    good = (HEADER + ";OBS.;RAW;YEAR;;ROW_NO\n2024-10-01;1;41;A;1;0;o;r;y;u;n\n").encode()
+    long_field = (HEADER + "\n2024-10-01;2;41;" + "x" * 200_000 + ";1;0\n").encode()
+    quoted = (HEADER + '\n2024-10-01;3;41;"A ""B"";\nC";1;0;"TOO;LONG"\r\n2024-10-02;3;41;D;1;0\n').encode()
+    archive = bytearray(zip_bytes({"ok.csv": good, "bad.csv": b"BROKEN" * 50, "long.csv": long_field, "quoted.csv": quoted}))
+    with zipfile.ZipFile(io.BytesIO(bytes(archive))) as zf:
+        entry = zf.getinfo("bad.csv")
+    # The stored checksum of one member is made wrong, in its own header and in the directory.
+    for at in (archive.find(b"PK\x03\x04", entry.header_offset) + 14, archive.rfind(b"bad.csv") - 30):
+        archive[at] ^= 0xFF
+    files = deliveries(spark, {"contabil/2024/4T2024_9.zip": bytes(archive), "contabil/2024/4T2024_8.zip": b"no archive"})
+    result = run_ledger_load(spark, files, empty_ledger(spark), str(tmp_path / "loaded"), str(tmp_path / "rejects"))
+    rows = {r["reg_ans"]: r.asDict() for r in result.accepted.filter("descricao <> 'D'").collect()}
+    assert set(rows) == {"1", "2"} and len(rows["2"]["descricao"]) == 200_000
+    extras = {"obs.": "o", "raw": "r", "year": "y", "unnamed": "u", "row_no_": "n", "row_no": 1}
+    assert {k: rows["1"][k] for k in extras} == extras
+    rejects = {(r["source_file"].rsplit("/", 1)[-1], r["reason"], r["raw"]) for r in result.rejects.collect()}
+    assert rejects == {
+        ("bad.csv", "corrupt", None), ("4T2024_8.zip", "corrupt", None),
+        ("quoted.csv", "fields", '2024-10-01;3;41;"A ""B"";\nC";1;0;"TOO;LONG"'),
+    }
 
-    from ledgerlens.sources.delimited import record_batches
 
-    member = "A;B\nSAÚDE;1\n".encode("utf-8")
-    content = zip_bytes({"m.csv": member})
-    batch = pa.RecordBatch.from_pydict(
-        {
-            "path": ["x.zip", "x.zip"],
-            "content": [content, content],
-            "encodings": [[{"member": "m.csv", "encoding": "ISO-8859-1"}], None],
-        }
-    )
-    rows = [r for b in record_batches(iter([batch]), ["a", "b"]) for r in b.to_pylist()]
-    # The first row is told the member is Latin-1; the second checks the bytes itself.
-    assert [r["cells"][0] for r in rows] == ["SAÃ\x9aDE", "SAÚDE"]
+def test_odd_registry_headers(spark, tmp_path):
+    files = deliveries(spark, {"cadastro/lote.csv": b"registro_ans;razao_social;obs.;width;supplied\n100;Alfa;o;w;s\n"})
+    stored = spark.createDataFrame([(1, "100", "Velha")], "id long, registro_ans string, razao_social string")
+    rows = run_registry_load(spark, files, stored, str(tmp_path / "reg"), str(tmp_path / "rej")).collect()
+    expected = {"id": 1, "registro_ans": "100", "razao_social": "Alfa", "obs.": "o", "width": "w", "supplied_": "s"}
+    assert [{k: r[k] for k in expected} for r in rows] == [expected]
+    again = run_registry_load(spark, files, spark.read.parquet(str(tmp_path / "reg")), str(tmp_path / "reg"), str(tmp_path / "rej"))
+    assert again.collect() == rows
+
+
+def test_damaged_member_leaves_its_siblings(spark):
+    from ledgerlens.sources.delimited import MEMBER_SCHEMA, member_batches
+
+    archive = bytearray(zip_bytes({"a.csv": b"A" * 99, "b.csv": b"B"}))
+    archive[archive.rfind(b"a.csv") - 30] ^= 0xFF
+    rows = deliveries(spark, {"x.zip": bytes(archive)}).select("path", "content").mapInArrow(member_batches, MEMBER_SCHEMA)
+    assert [(r["member"], r["content"], r["error"] is None) for r in rows.collect()] == [
+        ("a.csv", None, False), ("b.csv", b"B", True)]
+
+
+def test_refresh_and_quarantine_give_the_same_answer_again(spark, data_dir, tmp_path):
+    from ledgerlens.plans.ingest import quarterly_refresh
+    from ledgerlens.plans.ledger_views import quarantine_ledger_rows
+
+    folder = f"{data_dir}/sf0.001"
+    refresh = [quarterly_refresh(spark, folder, work_dir=str(tmp_path / "refresh")).collect() for _ in range(2)]
+    assert refresh[0] == refresh[1] and len(refresh[0]) == 10
+    path = str(tmp_path / "rejects")
+    quarantined = [sorted(quarantine_ledger_rows(spark, folder, path).collect()) for _ in range(2)]
+    assert quarantined[0] == quarantined[1]
+    assert spark.read.parquet(path).count() == len(quarantined[0])
+
+
+def test_folder_with_pattern_characters(spark, tmp_path):
+    from ledgerlens.sources.files import scan_folder
+
+    for name in ("a[1].zip", "b{2}*.zip", "a1.txt"):
+        (tmp_path / name).write_bytes(b"x")
+    assert {r["path"].rsplit("/", 1)[-1] for r in scan_folder(spark, str(tmp_path), ".zip").collect()} == {"a[1].zip", "b{2}*.zip"}
 
 
 def test_uncommitted_run_is_ignored(spark, files, tmp_path):
@@ -270,8 +315,8 @@ def test_uncommitted_run_is_ignored(spark, files, tmp_path):
     loaded, rejects = str(tmp_path / "loaded"), str(tmp_path / "rejects")
     first = run_ledger_load(spark, files, empty_ledger(spark), loaded, rejects).accepted.count()
     # A run folder without its commit marker, as a crash during commit leaves it.
-    broken = tmp_path / "loaded" / "run=rbroken"
-    spark.read.parquet(str(tmp_path / "loaded")).drop("run").write.partitionBy("year", "quarter").parquet(str(broken))
+    broken = tmp_path / "loaded" / "load_run=rbroken"
+    spark.read.parquet(str(tmp_path / "loaded")).drop("load_run").write.partitionBy("statement_year", "statement_quarter").parquet(str(broken))
     (broken / "_SUCCESS").unlink()
     assert read_loaded_ledger(spark, loaded).count() == first
     assert run_ledger_load(spark, files, empty_ledger(spark), loaded, rejects).accepted.count() == 0
