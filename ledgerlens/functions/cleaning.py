@@ -73,7 +73,9 @@ def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE, strict: bool
     """
     c = _col(c)
     text = F.trim(F.replace(c, F.lit(","), F.lit(".")))
-    value = text.try_cast(type_)
+    # The cast would take off other white space as well.
+    bare = (F.ascii(text) > 32) & (F.ascii(F.right(text, F.lit(1))) > 32)
+    value = F.when(bare, text.try_cast(type_))
     if strict:
         value = F.when(value.isNotNull(), value).otherwise(
             F.raise_error(F.concat(F.lit("unreadable amount: "), c))
@@ -86,8 +88,8 @@ def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE, strict: bool
 # slow, and ISO dates are read by the plain date cast, which is equally
 # strict for text of that shape.
 _DATE_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
 }
 
 

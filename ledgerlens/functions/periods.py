@@ -99,6 +99,12 @@ def add_months(d: dt.date, months: int) -> dt.date:
     return dt.date(year, month, min(d.day, calendar.monthrange(year, month)[1]))
 
 
+def clock_hour(c: Column | str) -> Column:
+    """The start of the hour that a time without zone is in, whatever the session's time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.date_part(F.lit("SECOND"), c))
+
+
 @dataclass(frozen=True)
 class Period:
     """A half-open date range [start, end); either bound may be open (None)."""

@@ -42,14 +42,14 @@ def is_claims_account(descricao: Column | str) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters and the base letter they decompose to.
+    """Precomposed letters and the base letter they decompose to.
 
-    Derived from the Unicode canonical decomposition of the Latin blocks
-    (U+00C0 to U+024F): a letter whose decomposition is one base letter plus
-    combining marks maps to that base letter.
+    Derived from the Unicode canonical decomposition of the basic plane: a
+    letter whose decomposition is one base letter plus combining marks maps to
+    that base letter.
     """
     source, target = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in range(0x00C0, 0xD800):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         base = "".join(x for x in decomposed if not unicodedata.combining(x))

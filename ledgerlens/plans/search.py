@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.periods import clock_hour
 from ledgerlens.operators import search as ops
 from ledgerlens.plans.sql_fragments import (
     REGISTRY_COLUMNS_SQL,
@@ -83,7 +84,7 @@ def search_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_counts(requests: DataFrame) -> DataFrame:
     """Requests, blank requests and distinct terms per clock hour of de-duplicated requests."""
-    hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz")
+    hour = clock_hour("requested_at")
     blank = ops.normalized_term().isNull()
     return requests.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests"),

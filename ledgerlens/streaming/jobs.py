@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from ledgerlens.functions.periods import clock_hour
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.balances import claims_rows
@@ -99,12 +101,12 @@ def _utc_instant(col: str):
 
 def search_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str,
                   trigger: dict | None = None, files_per_batch: int | None = None,
-                  lateness: str = "3 days") -> StreamingQuery:
+                  lateness: str = "3 days 1 hour") -> StreamingQuery:
     """Hourly request counts kept current in ``table``.
 
     Rows are grouped by the hour of ``requested_at``; the watermark trails the
-    latest hour seen by ``lateness``, so no request within that delay of the
-    latest time is dropped, and older state is evicted.  Repeated request
+    start of the latest hour seen by ``lateness``, which is an hour more than
+    the three days that requests may be late; older state is evicted.  Repeated request
     ids are dropped first, with state keyed by request id (spread over the
     state partitions, evicted by the watermark); each hour then keeps only
     its counts and its distinct terms, so a busy hour does not hold its
@@ -114,7 +116,7 @@ def search_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str
     the watermark can no longer change.
     """
     rows = _source(spark, landing, REQUEST_SCHEMA, files_per_batch)
-    hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz")
+    hour = clock_hour("requested_at")
     rows = rows.withColumn("hour_start", hour).withColumn("_hour", _utc_instant("hour_start"))
     unique = rows.withWatermark("_hour", lateness).dropDuplicatesWithinWatermark(["request_id"])
     blank = normalized_term().isNull()

@@ -32,6 +32,8 @@ def one(spark, value, expr):
         (" 7,5 ", Decimal("7.50")),
         ("1.234,56", None),
         ("R$ 10,00", None),
+        ("\t7,5", None),
+        ("7,5\n", None),
         ("99999999999999999,99", None),
         ("ontem", None),
         (None, None),
@@ -95,3 +97,26 @@ def test_strict_parsing_raises(spark):
     assert [r[0] for r in dates.select(parse_date("s", strict=True)).collect()] == [dt.date(2024, 10, 1), None]
     with pytest.raises(PySparkException):
         spark.createDataFrame([("31/02/2024",)], "s string").select(parse_date("s", strict=True)).collect()
+
+
+def test_date_with_a_line_break_is_not_a_date(spark):
+    assert one(spark, "2024-01-05\n", parse_date) is None
+    assert one(spark, " 2024-01-05 ", parse_date) == dt.date(2024, 1, 5)
+
+
+def test_accents_beyond_the_latin_blocks(spark):
+    from ledgerlens.functions.text import fold_loose
+
+    assert one(spark, "m\u1ebddico hospitalar", fold_loose) == "MEDICOHOSPITALAR"
+
+
+def test_clock_hour_ignores_the_session_time_zone(spark):
+    from ledgerlens.functions.periods import clock_hour
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        row = spark.sql("select timestamp_ntz '2018-11-04 00:30:05.5' as t").select(clock_hour("t").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["h"] == dt.datetime(2018, 11, 4)
