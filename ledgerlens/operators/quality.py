@@ -228,15 +228,12 @@ def balance_continuity_breaks(ledger: DataFrame) -> DataFrame:
     totals = rows.groupBy(F.col("_key").alias("reg_ans"), "cd_conta_contabil", "year", "quarter", "_qidx").agg(
         F.sum("_closing").alias("closing"), F.sum("_opening").alias("opening")
     )
-    nxt = totals.select(
-        F.col("reg_ans").alias("_r"),
-        F.col("cd_conta_contabil").alias("_c"),
-        (F.col("_qidx") - 1).alias("_prev_idx"),
-        F.col("opening").alias("next_opening"),
-    )
-    joined = totals.join(
-        nxt,
-        (totals["reg_ans"] == nxt["_r"]) & (totals["cd_conta_contabil"] == nxt["_c"]) & (totals["_qidx"] == nxt["_prev_idx"]),
+    quarters = Window.partitionBy("reg_ans", "cd_conta_contabil").orderBy("_qidx")
+    joined = totals.withColumns(
+        {"next_opening": F.lead("opening").over(quarters), "_next": F.lead("_qidx").over(quarters)}
+    ).filter(
+        (F.col("_next") == F.col("_qidx") + 1)
+        & F.col("reg_ans").isNotNull() & F.col("cd_conta_contabil").isNotNull()
     )
     breaks = joined.filter(
         F.col("closing").isNotNull() & F.col("next_opening").isNotNull() & (F.col("closing") != F.col("next_opening"))
