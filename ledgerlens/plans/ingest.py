@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -114,45 +115,10 @@ def ledger_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 # Ledger load -----------------------------------------------------------------
 
 
-def loaded_archive_names(*ledgers: DataFrame | None, candidates: list[str] | None = None) -> DataFrame:
-    """Distinct archive names (the part of source_file before '/') already in the ledger.
-
-    With ``candidates`` (the names of the archives being delivered), only
-    ledger rows of those archives are looked for: the test is a set of
-    ``startsWith`` predicates that reach the Parquet reader, whose row-group
-    statistics skip the row groups of other files.  Long candidate lists
-    fall back to scanning the file-name column.
-    """
-    use_prefixes = candidates is not None and 0 < len(candidates) <= MAX_PUSHED_ARCHIVES
-    parts = []
-    for df in ledgers:
-        if df is None:
-            continue
-        if candidates is not None and not candidates:
-            continue
-        if use_prefixes:
-            test = None
-            for name in candidates:
-                one = F.col("source_file").startswith(f"{name}/")
-                test = one if test is None else (test | one)
-            df = df.filter(test)
-        parts.append(df.select(F.substring_index("source_file", "/", 1).alias("_archive")))
-    if not parts:
-        return ledgers[0].sparkSession.createDataFrame([], "_archive string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-# Up to this many delivered archives are looked up by pushed-down prefixes.
-MAX_PUSHED_ARCHIVES = 500
-
-
-def delivered_archive_names(archives: DataFrame) -> list[str]:
-    """File names of the delivered '.zip' archives (metadata: one short string per archive)."""
-    zips = archives.filter(F.col("path").endswith(".zip")).select(archive_file_name(F.col("path")).alias("n"))
-    return sorted({r["n"] for r in zips.distinct().collect()})
+def loaded_archive_names(*ledgers: DataFrame | None) -> DataFrame:
+    """Distinct archive names (the part of source_file before '/') that the ledgers hold rows of."""
+    names = [df.select(F.substring_index("source_file", "/", 1).alias("_archive")) for df in ledgers if df is not None]
+    return reduce(DataFrame.union, names).distinct()
 
 
 def spread_archives(archives: DataFrame) -> DataFrame:
@@ -170,10 +136,15 @@ def spread_archives(archives: DataFrame) -> DataFrame:
 
 
 def new_archives(archives: DataFrame, loaded_names: DataFrame) -> DataFrame:
-    """Archives with a '.zip' path whose file name is not loaded yet."""
+    """Archives with a '.zip' path whose file name is not loaded yet.
+
+    The names are compared without the archives' contents, which stay where
+    they are; only the names that were delivered again reach the driver.
+    """
     zips = archives.filter(F.col("path").endswith(".zip"))
-    keyed = zips.withColumn("_archive", archive_file_name(F.col("path")))
-    return keyed.join(loaded_names, "_archive", "left_anti").drop("_archive")
+    name = archive_file_name(F.col("path"))
+    again = zips.select(name.alias("_archive")).join(loaded_names, "_archive", "left_semi").distinct().collect()
+    return zips.filter(~name.isin([r["_archive"] for r in again]))
 
 
 def ledger_file_rejects(inv: DataFrame) -> DataFrame:
@@ -227,13 +198,9 @@ def run_ledger_load(
     previous = read_committed_runs(spark, loaded_path)
     if previous is not None and run_id is not None:
         previous = previous.filter(F.col("load_run") != run_id)
-    # Archives are re-read from their source by each pass; only small tables
-    # (loaded archive names, the member inventory) and the parsed records are
-    # kept between passes.
-    candidates = delivered_archive_names(archives)
-    loaded_names = loaded_archive_names(stored_ledger, previous, candidates=candidates)
-    loaded_names = loaded_names.persist(StorageLevel.MEMORY_AND_DISK)
-    todo = spread_archives(new_archives(archives, loaded_names))
+    # Archives are re-read from their source by each pass; only the member
+    # inventory and the parsed records are kept between passes.
+    todo = spread_archives(new_archives(archives, loaded_archive_names(stored_ledger, previous)))
     inv = ingest.inventory(todo, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
     recs = ingest.records(todo, columns, delimiter=delimiter)
@@ -259,7 +226,6 @@ def run_ledger_load(
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     counts.count()
     typed.unpersist()
-    loaded_names.unpersist()
     return LedgerLoad(
         accepted=spark.read.schema(partitioned.schema).parquet(run_path).drop("statement_year", "statement_quarter"),
         rejects=read_if_exists(spark, rejects_path) or spark.createDataFrame([], REJECTS_SCHEMA),
@@ -348,7 +314,7 @@ def ledger_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_files(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Delivered files a load sets aside whole, with the reason; appended to the rejects table."""
     archives = read_table(spark, folder, LEDGER_ARCHIVES)
-    readable_loaded = loaded_archive_names(ledger(spark, folder), candidates=delivered_archive_names(archives))
+    readable_loaded = loaded_archive_names(ledger(spark, folder))
     inv = ingest.inventory(archives).withColumn("_archive", archive_file_name(F.col("path")))
     # An unreadable archive is listed even if its name was loaded before.
     unreadable = (F.col("status") == "corrupt") & F.col("member").isNull()

@@ -235,14 +235,17 @@ def test_other_delimiter(spark, tmp_path):
     assert [(r["id"], r["razao_social"]) for r in out.collect()] == [(1, "Alfa, Ltda")]
 
 
-def test_loaded_archive_lookup_is_pushed_to_the_scan(spark, data_dir):
-    from ledgerlens.plans.ingest import loaded_archive_names
-
-    stored = spark.read.parquet(f"{data_dir}/sf0.01/ledger_lines.parquet")
-    names = loaded_archive_names(stored, candidates=["4T2024_00000.zip", "9T9999_x.zip"])
-    plan = names._jdf.queryExecution().executedPlan().toString()
-    assert "StringStartsWith(source_file,4T2024_00000.zip/)" in plan
-    assert [r["_archive"] for r in names.collect()] == ["4T2024_00000.zip"]
+def test_archives_to_load_are_chosen_without_moving_their_contents(spark, data_dir):
+    from ledgerlens.plans.ingest import loaded_archive_names, new_archives
+
+    folder = f"{data_dir}/sf0.01"
+    delivered = spark.read.parquet(f"{folder}/ledger_archives.parquet")
+    loaded = loaded_archive_names(spark.read.parquet(f"{folder}/ledger_lines.parquet"))
+    todo = new_archives(delivered, loaded)
+    assert "Exchange" not in todo._jdf.queryExecution().executedPlan().toString()
+    known = {r["_archive"] for r in loaded.collect()}
+    zips = {r["path"] for r in delivered.select("path").collect() if r["path"].endswith(".zip")}
+    assert {r["path"] for r in todo.select("path").collect()} == {p for p in zips if p.rsplit("/", 1)[-1] not in known} < zips
 
 
 def test_bad_files_do_not_stop_a_load(spark, tmp_path):
