@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.periods import quarter_index
+from ledgerlens.functions.text import is_claims_account
 from ledgerlens.operators.ledger import (
     claims_rows,
     closing_minus_opening,
     dated_rows,
+    dedupe_reloaded,
     opening_minus_closing,
     with_quarter,
 )
@@ -137,3 +140,53 @@ def claims_by_insurer_quarter_between(ledger: DataFrame, start, end) -> DataFram
         F.sum(opening_minus_closing()).cast("double").alias("claims"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def claims_development(ledger: DataFrame) -> DataFrame:
+    """How each statement quarter's claims grew with the files of later quarters.
+
+    ``lag`` counts the quarters from the statement date to the file, whose
+    quarter its member name starts with; rows of other files are left out.
+    Copies that loading a file twice has left count once.
+    """
+    file_quarter = lambda group: F.regexp_extract("source_file", r"^[^/]*/([1-4])T([0-9]{4})", group).try_cast("int")
+    rows = with_quarter(dedupe_reloaded(claims_rows(ledger))).withColumn(
+        "lag", quarter_index(file_quarter(2), file_quarter(1)) - F.col("_qidx")
+    )
+    steps = rows.filter(F.col("lag").isNotNull()).groupBy("year", "quarter", F.col("lag").cast("int").alias("lag")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(opening_minus_closing()).alias("claims")
+    )
+    so_far = Window.partitionBy("year", "quarter").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select(
+        "year", "quarter", "lag", "lines", F.col("claims").cast("double").alias("claims"),
+        F.sum("claims").over(so_far).cast("double").alias("claims_to_date"),
+    )
+
+
+def claims_ratio_by_insurer_quarter(ledger: DataFrame, premium_account: str) -> DataFrame:
+    """Claims relative to premiums billed, per trimmed key and quarter with rows of either."""
+    is_claim = F.coalesce(is_claims_account("descricao"), F.lit(False))
+    is_premium = F.coalesce(F.col("cd_conta_contabil") == premium_account, F.lit(False))
+    rows = with_quarter(dated_rows(ledger.filter(is_claim | is_premium)))
+    sums = rows.groupBy(F.col("_key").alias("reg_ans"), "year", "quarter").agg(
+        F.sum(F.when(is_claim, opening_minus_closing())).cast("double").alias("claims"),
+        F.sum(F.when(is_premium, opening_minus_closing())).cast("double").alias("premiums"),
+    )
+    return sums.withColumn("ratio", F.when(F.col("premiums") != 0, F.col("claims") / F.col("premiums")))
+
+
+def claims_outliers(ledger: DataFrame, threshold: float, min_quarters: int) -> DataFrame:
+    """Quarters whose claims lie far from the insurer's median, measured by its median deviation.
+
+    The windows hold one insurer's quarterly totals each.
+    """
+    insurer = Window.partitionBy("reg_ans")
+    values = claims_by_insurer_quarter(ledger).filter("reg_ans is not null and claims is not null").withColumns(
+        {"typical": F.median("claims").over(insurer), "_quarters": F.count(F.lit(1)).over(insurer)}
+    )
+    away = F.abs(F.col("claims") - F.col("typical"))
+    judged = values.withColumn("spread", F.median(away).over(insurer))
+    return judged.filter((F.col("_quarters") >= min_quarters) & (away > threshold * F.col("spread"))).select(
+        "reg_ans", "year", "quarter", "claims", "typical", "spread",
+        F.when(F.col("spread") != 0, away / F.col("spread")).alias("score"),
+    )

@@ -129,8 +129,45 @@ def claims_rank_movement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     )
 
 
+def claims_development(spark: SparkSession, folder: str) -> DataFrame:
+    """How final each quarter's claims total is: its growth with later restatements."""
+    return balances.claims_development(ledger(spark, folder))
+
+
+def claims_ratio_by_insurer_quarter(spark: SparkSession, folder: str, premium_account: str = "311") -> DataFrame:
+    """Whether premiums cover care: claims relative to premiums billed."""
+    return balances.claims_ratio_by_insurer_quarter(ledger(spark, folder), premium_account)
+
+
+def claims_outliers(spark: SparkSession, folder: str, threshold: float = 5, min_quarters: int = 8) -> DataFrame:
+    """Quarterly claims to check before publishing a ranking: far outside the insurer's own history."""
+    return balances.claims_outliers(ledger(spark, folder), threshold, min_quarters)
+
+
 # DuckDB SQL stating what the jobs above return, used by the tests.
 
+CLAIMS_DEVELOPMENT_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT ON (source_file, row_no) *,
+    regexp_extract(source_file, '^[^/]*/([1-4])T([0-9]{{4}})', ['q', 'y']) AS part
+  FROM ({QUARTER_ROWS_SQL}) WHERE {CLAIMS_FILTER_SQL}),
+g AS (
+  SELECT y AS year, q AS quarter, CAST(part.y AS INTEGER) * 4 + CAST(part.q AS INTEGER) - 1 - qi AS lag,
+         COUNT(*) AS lines, SUM(o - c) AS total
+  FROM f WHERE part.q <> '' GROUP BY ALL)
+SELECT year, quarter, lag, lines, CAST(total AS DOUBLE) AS claims,
+       CAST(SUM(total) OVER (PARTITION BY year, quarter ORDER BY lag) AS DOUBLE) AS claims_to_date
+FROM g
+"""
+
+CLAIMS_RATIO_BY_INSURER_QUARTER_SQL = f"""
+SELECT *, CASE WHEN premiums <> 0 THEN claims / premiums END AS ratio FROM (
+  SELECT k AS reg_ans, y AS year, q AS quarter,
+         CAST(SUM(o - c) FILTER ({CLAIMS_FILTER_SQL}) AS DOUBLE) AS claims,
+         CAST(SUM(o - c) FILTER (cd_conta_contabil = '311') AS DOUBLE) AS premiums
+  FROM ({QUARTER_ROWS_SQL}) WHERE ({CLAIMS_FILTER_SQL}) OR cd_conta_contabil = '311' GROUP BY k, y, q)
+"""
+
 TOP_CLAIMS_TRAILING_MONTHS_SQL = ranking_sql(
     "t.d >= DATE '2024-10-15'", "t.o - t.c", "operadora", "total_despesa", True
 )
@@ -149,6 +186,15 @@ FROM ({QUARTER_ROWS_SQL}) WHERE {CLAIMS_FILTER_SQL}
 GROUP BY k, y, q
 """
 
+CLAIMS_OUTLIERS_SQL = f"""
+WITH v AS (SELECT * FROM ({CLAIMS_BY_INSURER_QUARTER_SQL}) WHERE reg_ans IS NOT NULL AND claims IS NOT NULL),
+m AS (SELECT reg_ans, median(claims) AS typical FROM v GROUP BY reg_ans HAVING COUNT(*) >= 8),
+s AS (SELECT reg_ans, median(abs(claims - typical)) AS spread FROM v JOIN m USING (reg_ans) GROUP BY reg_ans)
+SELECT reg_ans, year, quarter, claims, typical, spread,
+       CASE WHEN spread <> 0 THEN abs(claims - typical) / spread END AS score
+FROM v JOIN m USING (reg_ans) JOIN s USING (reg_ans) WHERE abs(claims - typical) > 5 * spread
+"""
+
 EXPENSE_BY_INSURER_YEAR_SQL = f"""
 SELECT k AS reg_ans, year(d) AS year, CAST(SUM(c - o) AS DOUBLE) AS despesa, COUNT(*) AS lines
 FROM ({TYPED_LEDGER_SQL}) WHERE d IS NOT NULL

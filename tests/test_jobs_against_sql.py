@@ -8,6 +8,9 @@ import pytest
 from ledgerlens.plans import ledger_views, rankings, search
 
 CASES = {
+    "CLAIMS_DEVELOPMENT_SQL": rankings.claims_development,
+    "CLAIMS_RATIO_BY_INSURER_QUARTER_SQL": rankings.claims_ratio_by_insurer_quarter,
+    "CLAIMS_OUTLIERS_SQL": rankings.claims_outliers,
     "TOP_CLAIMS_TRAILING_MONTHS_SQL": rankings.top_claims_trailing_months,
     "TOP_CLAIMS_PREVIOUS_QUARTER_SQL": rankings.top_claims_previous_quarter,
     "TOP_EXPENSE_PREVIOUS_YEAR_SQL": rankings.top_expense_previous_year,
