@@ -85,13 +85,13 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, chunk: int = CH
 
     Vectors are linked when their labels and lengths are equal and their
     cosine is at least ``threshold``.  Vectors that are NULL, zero or hold a
-    NULL or non-finite number, and those without label, are linked with
+    NULL or non-finite number, and those without label or id, are linked with
     nothing.  Other columns are ignored; an empty table gives no rows.
     """
     spark = embeddings.sparkSession
     work = new_work_dir(spark, "near-vectors")
     usable = embeddings.select("vec_id", "label", "embedding").where(
-        "label is not null and exists(embedding, x -> x <> 0)"
+        "vec_id is not null and label is not null and exists(embedding, x -> x <> 0)"
         " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
     planes, passes = plan_passes(usable.count(), threshold, chunk)
