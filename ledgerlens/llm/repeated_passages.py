@@ -5,8 +5,7 @@ dealt out by value, which brings equal windows together, and each window that
 also starts in a document with a smaller doc_id is sent back to its own.
 There, neighbouring windows merge into the intervals of words to remove.
 
-Windows travel in rows that hold all hashes a slice of documents has for one
-target.  A slice sends each window only for its first document; what repeats
+A slice sends each window only for its first document; what repeats
 within the slice is settled there, so a passage that very many documents
 share costs one hash per slice.
 """
@@ -20,13 +19,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, mixed, text_slices, word_bounds
+from ledgerlens.llm.packed_hashes import (
+    HASHES,
+    by_share,
+    count_targets,
+    find,
+    keys_of,
+    own_keys,
+    packed,
+    packed_batch,
+    target_of,
+    unpacked,
+)
+from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, text_slices, word_bounds
 from ledgerlens.sources.tables import read_table
 
 WINDOW_WORDS = 13
-#: Bytes of text whose windows go to one task.
-TARGET_BYTES = 12 << 20
-WINDOWS = "target int, settled boolean, doc_ids array<long>, counts array<int>, hashes binary"
+REMOVED = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 
 def window_hashes(data: np.ndarray, bounds: tuple[np.ndarray, np.ndarray, np.ndarray], words: int):
@@ -47,20 +56,6 @@ def first_of_each(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], docs[new], hashes[other], docs[other]
 
 
-def _rows(groups: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
-    """(group, documents, how many hashes each has, hashes) for each group."""
-    if not len(groups):
-        return
-    order = np.lexsort((docs, groups))
-    groups, docs, hashes = groups[order], docs[order], hashes[order]
-    runs = np.flatnonzero((np.diff(groups, prepend=-1) != 0) | (np.diff(docs, prepend=docs[:1]) != 0))
-    counts = np.diff(np.append(runs, len(docs)))
-    splits = np.flatnonzero(np.diff(groups[runs], prepend=-1) != 0)
-    for low, high in zip(splits, np.append(splits[1:], len(runs)), strict=True):
-        end = runs[high] if high < len(runs) else len(docs)
-        yield groups[runs[low]], docs[runs[low:high]], counts[low:high], hashes[runs[low]:end].tobytes()
-
-
 def _send(targets: int, words: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches):
@@ -70,56 +65,45 @@ def _send(targets: int, words: int):
             docs = batch.column("doc_id").to_numpy()[rows]
             firsts, first_docs, others, other_docs = first_of_each(hashes, docs)
             # Settled windows are on their way back already; they go along to any target, in even shares.
-            by_value = (firsts >> np.uint64(32)) * np.uint64(targets) >> np.uint64(32)
-            found = [(t, False, *r) for t, *r in _rows(by_value.astype(np.int64), first_docs, firsts)]
-            found += [(t, True, *r) for t, *r in _rows(other_docs % targets, other_docs, others)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(column, kind) for column, kind in zip(
-                    zip(*found, strict=True), (pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()),
-                    strict=True,
-                )
-            ], names=["target", "settled", "doc_ids", "counts", "hashes"])
+            found = [(t, False, *r) for t, *r in packed(target_of(firsts, targets), first_docs, firsts)]
+            found += [(t, True, *r) for t, *r in packed(other_docs % targets, other_docs, others)]
+            yield packed_batch(found)
 
     return send
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and hashes of the windows that a document with a smaller id has as well."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-
-    def back(docs: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for _, ids, counts, raw in _rows(np.zeros(len(docs), np.int64), docs, hashes):
-            ends = np.cumsum(counts) * 8
-            parts = [raw[e - 8 * n:e] for e, n in zip(ends, counts, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(parts, pa.binary())], names=["doc_id", "hashes"])
-
-    for batch in batches:
-        for target, settled, ids, counts, raw in zip(*batch.columns, strict=True):
-            hashes = np.frombuffer(raw.as_py(), np.uint64)
-            docs = np.repeat(ids.values.to_numpy(), counts.values.to_numpy())
-            if settled.as_py():
-                yield from back(docs, hashes)
+def _compare(targets: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Windows that a document with a smaller id has as well, by the share their own document is in."""
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        settled = []
+        for batch in batches:
+            for row, (target, known) in enumerate(zip(batch["target"].to_pylist(), batch["settled"].to_pylist(), strict=True)):
+                (settled if known else held.setdefault(target, [])).append(unpacked(batch, row))
+        while held or settled:
+            if held:
+                _, parts = held.popitem()
+                _, _, hashes, docs = first_of_each(*(np.concatenate(x) for x in zip(*parts, strict=True)))
             else:
-                held.setdefault(target.as_py(), []).append((hashes, docs))
-    while held:
-        _, parts = held.popitem()
-        _, _, others, docs = first_of_each(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-        yield from back(docs, others)
+                hashes, docs = (np.concatenate(x) for x in zip(*settled, strict=True))
+                settled = []
+            if len(docs):
+                yield packed_batch([(t, True, *r) for t, *r in packed(docs % targets, docs, hashes)])
+
+    return compare
 
 
 def _remove(words: int):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_slices(batches):
+    def remove(texts: pa.Table, repeated: pa.Table) -> pa.Table:
+        wanted = keys_of(repeated)
+        found = []
+        for batch, data, offsets in text_slices(texts.to_batches()):
             bounds = starts, ends, before = word_bounds(data, offsets)
             first, rows, hashes = window_hashes(data, bounds, words)
-            sent = [np.frombuffer(b"".join(r.as_py() or []), np.uint64) for r in batch.column("repeated")]
-            # A hash counts for its own document only.
-            own = mixed(np.arange(len(sent), dtype=np.uint64))
-            wanted = np.concatenate([s + o for s, o in zip(sent, own, strict=True)])
-            repeated = first[np.isin(hashes + own[rows], wanted)]
+            hit = first[find(hashes + own_keys(batch["doc_id"].to_numpy())[rows], wanted) >= 0]
             change = np.zeros(len(starts) + 1, np.int64)
-            np.add.at(change, repeated, 1)
-            np.add.at(change, repeated + words, -1)
+            np.add.at(change, hit, 1)
+            np.add.at(change, hit + words, -1)
             kept = np.cumsum(change[:-1]) == 0
             # Each kept word with the byte after it, which is made a space.
             lengths = (ends - starts + 1) * kept
@@ -128,11 +112,12 @@ def _remove(words: int):
             whole[np.cumsum(lengths[kept]) - 1] = 0x20
             whole = whole.tobytes()
             counts = np.concatenate([[0], np.cumsum(kept)])[before]
-            texts = [whole[a:b].decode("utf-8", "replace")[:-1] for a, b in zip(ends_at[:-1], ends_at[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.diff(before)), pa.array(np.diff(before) - np.diff(counts)),
-                pa.array(texts, pa.string()),
-            ], names=["doc_id", "n_words", "n_removed", "text"])
+            left = [whole[a:b].decode("utf-8", "replace")[:-1] for a, b in zip(ends_at[:-1], ends_at[1:], strict=True)]
+            found.append(pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array(np.diff(before)), pa.array(np.diff(before) - np.diff(counts)),
+                pa.array(left, pa.string()),
+            ], schema=REMOVED))
+        return pa.Table.from_batches(found, REMOVED)
 
     return remove
 
@@ -142,17 +127,14 @@ def remove_repeated_passages(documents: DataFrame, words: int = WINDOW_WORDS) ->
 
     A word goes when it is part of ``words`` consecutive words that also
     start in a document with a smaller doc_id, as the documents were given.
-    NULL, blank and short texts lose nothing.  Other columns are ignored; an
-    empty table gives no rows.
+    NULL, blank and short texts lose nothing.  Rows without doc_id are left
+    out, and other columns are ignored; an empty table gives no rows.
     """
-    texts = documents.select("doc_id", "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    targets = -(-size // TARGET_BYTES) or 1
-    windows = texts.mapInArrow(_send(targets, words), WINDOWS).repartition(targets, "target")
-    repeated = windows.mapInArrow(_compare, "doc_id long, hashes binary").groupBy("doc_id").agg(
-        F.collect_list("hashes").alias("repeated")
-    )
-    return texts.join(repeated, "doc_id", "left").mapInArrow(
+    documents = documents.where("doc_id is not null")
+    targets = count_targets(documents)
+    windows = documents.select("doc_id", "text").mapInArrow(_send(targets, words), HASHES).repartition(targets, "target")
+    repeated = windows.mapInArrow(_compare(targets), HASHES)
+    return by_share(documents, targets).cogroup(repeated.groupBy("target")).applyInArrow(
         _remove(words), "doc_id long, n_words long, n_removed long, text string"
     )
 

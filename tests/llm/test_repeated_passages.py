@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from ledgerlens.llm import packed_hashes
 from ledgerlens.llm.repeated_passages import remove_repeated_passages, without_repeated_passages
 
 
@@ -29,9 +30,7 @@ def test_matches_brute_force(spark, data_dir, size):
 
 
 def test_overlaps_ties_and_many_targets(documents, monkeypatch):
-    from ledgerlens.llm import repeated_passages
-
-    monkeypatch.setattr(repeated_passages, "TARGET_BYTES", 50)
+    monkeypatch.setattr(packed_hashes, "TARGET_BYTES", 50)
     rows = [
         (9, "a b c d e f"), (3, "x a b c d\te  f y"), (5, "b c d q a b c"), (7, None), (8, " "), (2, "a b"), (1, "b c d\n"),
         (10, "z z z z z"), (11, "z z z"), (-4, "é b c"), (12, "é b c"),
