@@ -63,11 +63,13 @@ def double_array(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         offsets = sorted(children[node])
         # Single children fill the gaps; larger families go on from where the last one fitted.
         if len(offsets) == 1:
-            free = taken.index(0, max(free, offsets[0] + 1))
+            least = max(free, offsets[0] + 1)
+            free = taken.find(0, least)
+            free = max(least, len(taken)) if free < 0 else free
             start = free - offsets[0]
         else:
             start = last
-            while any(taken[start + c] for c in offsets):
+            while any(taken[start + c] for c in offsets if start + c < len(taken)):
                 start += 1
             last = start
         if start + 512 >= len(taken):
