@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.packed_hashes import find
 from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, text_slices
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
@@ -35,8 +36,8 @@ LONGEST_CODE = 20
 BLOCK_IDS = 1 << 19
 CHECKPOINT = 128
 PARTITION_DOCUMENTS = 20_000
-#: Different strings whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Different words whose ids a worker remembers, in about 30 bytes each.
+REMEMBERED = 3_000_000
 
 LETTER = np.zeros(256, bool)
 LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
@@ -67,8 +68,28 @@ class CachedTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[int, bytes] = {}
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are then ordinary text
+        self._forget()
+
+    def _forget(self) -> None:
+        # Sorted hashes of the words, and where in ``ids`` each word's run is.
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        runs = [
+            np.array(found.ids, np.uint32)
+            for low in range(0, len(words), 1000)
+            for found in self.tokenizer.encode_batch(words[low:low + 1000], add_special_tokens=False)
+        ]
+        counts = np.array([len(run) for run in runs], np.int32)
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        self.ids = np.concatenate([self.ids, *runs])
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.starts, self.counts = (
+            np.insert(old, place, new)
+            for old, new in ((self.hashes, hashes), (self.starts, starts), (self.counts, counts))
+        )
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
@@ -79,19 +100,17 @@ class CachedTokenizer:
         hashes, sample, which = np.unique(
             RollingHash(BYTE_VALUES[data]).of(starts, ends), return_index=True, return_inverse=True
         )
-        keys = hashes.tolist()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        raw = data.tobytes()
-        texts = [raw[starts[i]:ends[i]].decode("utf-8", "replace") for i in sample[new]]
-        for i, found in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            self.known[keys[i]] = np.array(found.ids, np.uint32).tobytes()
-        runs = [self.known[key] for key in keys]
-        counts = np.array([len(run) // 4 for run in runs])
-        ids = gather_runs(np.frombuffer(b"".join(runs), np.uint32), (np.cumsum(counts) - counts)[which], counts[which])
-        before = np.concatenate([[0], np.cumsum(counts[which])])
-        return ids, np.diff(before[np.searchsorted(edges, offsets)])
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        new = np.flatnonzero(find(hashes, self.hashes) < 0)
+        if len(new):
+            raw = data.tobytes()
+            words = [raw[starts[i]:ends[i]].decode("utf-8", "replace") for i in sample[new]]
+            self._learn(hashes[new], words)
+        at = find(hashes, self.hashes)[which]
+        counts = self.counts[at].astype(np.int64)
+        before = np.concatenate([[0], np.cumsum(counts)])
+        return gather_runs(self.ids, self.starts[at], counts), np.diff(before[np.searchsorted(edges, offsets)])
 
 
 _tokenizers: dict[int, CachedTokenizer] = {}
