@@ -7,7 +7,7 @@ else, in the same text or another.
    smallest hash, so equal strings have equal anchors.  Neighbouring strings
    mostly share theirs, and only grams that occur more than once matter.
 2. Text around those anchors is cut into pieces, which hold all strings with
-   that anchor, and brought together by anchor; equal pieces count as one.
+   that anchor, and brought together by anchor; equal pieces travel as one.
 3. Where an anchor has different pieces, their suffixes are sorted.  Strings
    that start with the same 200 bytes are neighbours in that order.
 4. The repeated strings go back to their texts and merge into maximal spans.
@@ -22,14 +22,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.packed_hashes import (
+    HASHES,
+    by_share,
+    count_targets,
+    find,
+    keys_of,
+    own_keys,
+    packed,
+    packed_batch,
+    target_of,
+    unpacked,
+)
 from ledgerlens.llm.suffix_array import suffix_array
 from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, text_slices
-from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
 
 STRING_BYTES = 200
 #: Pieces are sorted together up to this size, whole anchors at a time.
 SORTED_BYTES = 1 << 18
+PIECES = pa.schema([
+    ("anchor", pa.int64()), ("name", pa.int64()), ("share", pa.int32()), ("copies", pa.int64()), ("piece", pa.binary())
+])
+REMOVED = pa.schema([
+    ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())
+])
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -55,35 +72,77 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
     return rows[new], starts[new] - offsets[rows[new]], starts[last] - offsets[rows[new]], hashes[anchor[new]]
 
 
-def _anchors(size: int):
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_slices(batches):
-            rows, first, last, hashes = anchor_runs(data, offsets, size)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(rows)), pa.array(hashes.view(np.int64)), pa.array(first), pa.array(last),
-            ], names=["doc_id", "anchor", "first", "last"])
+def runs_of(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Document, anchor, begin, length and name of each run's piece: the text that all its strings cover."""
+    rows, first, last, anchors = anchor_runs(data, offsets, size)
+    begin, length = first + offsets[rows], last - first + size
+    names = anchors ^ RollingHash(BYTE_VALUES[data]).of(begin, begin + length)
+    return batch["doc_id"].to_numpy()[rows], anchors, begin, length, names
+
 
-    return anchors
+def occurs_twice(values: np.ndarray) -> np.ndarray:
+    """Whether each value is in the array more than once."""
+    order = np.argsort(values)
+    same = np.diff(values[order]) == 0
+    result = np.zeros(len(values), bool)
+    result[order[1:][same]] = result[order[:-1][same]] = True
+    return result
 
 
-def _pieces(size: int):
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(targets: int, size: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One of each anchor to compare, and all that occur twice in a slice on their way back."""
         for batch, data, offsets in text_slices(batches):
-            runs = batch.column("runs")
-            rows = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
-            anchor, first, last = (c.to_numpy() for c in runs.flatten().flatten())
-            begin = offsets[rows] + first
-            for low in range(0, len(rows), 4096):
-                cut = np.s_[low:low + 4096]
-                lengths = last[cut] - first[cut] + size
-                ends = np.cumsum(lengths)
-                text = gather_runs(data, begin[cut], lengths).tobytes()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor[cut]), batch.column("doc_id").take(pa.array(rows[cut])), pa.array(first[cut]),
-                    pa.array([text[e - n:e] for e, n in zip(ends, lengths, strict=True)], pa.binary()),
-                ], names=["anchor", "doc_id", "first", "piece"])
-
-    return pieces
+            rows, _, _, anchors = anchor_runs(data, offsets, size)
+            if not len(anchors):
+                continue
+            docs = batch["doc_id"].to_numpy()[rows]
+            twice = occurs_twice(anchors)
+            one, sample = np.unique(anchors, return_index=True)
+            found = [(t, False, *r) for t, *r in packed(target_of(one, targets), docs[sample], one)]
+            found += [(t, True, *r) for t, *r in packed(docs[twice] % targets, docs[twice], anchors[twice])]
+            yield packed_batch(found)
+
+    return send
+
+
+def _compare(targets: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int | None, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for batch in batches:
+            for row, (target, settled) in enumerate(zip(batch["target"].to_pylist(), batch["settled"].to_pylist(), strict=True)):
+                held.setdefault(None if settled else target, []).append(unpacked(batch, row))
+        while held:
+            target, parts = held.popitem()
+            hashes, docs = (np.concatenate(x) for x in zip(*parts, strict=True))
+            if target is not None:
+                twice = occurs_twice(hashes)
+                hashes, docs = hashes[twice], docs[twice]
+            if len(docs):
+                yield packed_batch([(t, True, *r) for t, *r in packed(docs % targets, docs, hashes)])
+
+    return compare
+
+
+def _cut(size: int):
+    def cut(texts: pa.Table, common: pa.Table) -> pa.Table:
+        """The pieces at common anchors, one of each in a slice with the number of its copies."""
+        wanted, found = keys_of(common), []
+        for batch, data, offsets in text_slices(texts.to_batches()):
+            docs, anchors, begin, length, names = runs_of(batch, data, offsets, size)
+            here = np.flatnonzero(find(anchors + own_keys(docs), wanted) >= 0)
+            names, sample, copies = np.unique(names[here], return_index=True, return_counts=True)
+            here = here[sample]
+            ends = np.cumsum(length[here])
+            text = gather_runs(data, begin[here], length[here]).tobytes()
+            found.append(pa.RecordBatch.from_arrays([
+                pa.array(anchors[here].view(np.int64)), pa.array(names.view(np.int64)),
+                pa.array(np.full(len(here), texts["target"][0].as_py()), pa.int32()), pa.array(copies),
+                pa.array([text[e - n:e] for e, n in zip(ends, length[here], strict=True)], pa.binary()),
+            ], schema=PIECES))
+        return pa.Table.from_batches(found, PIECES)
+
+    return cut
 
 
 def repeated_starts(pieces: list[bytes], copies: np.ndarray, size: int) -> list[np.ndarray]:
@@ -113,35 +172,41 @@ def _spans(starts: np.ndarray) -> np.ndarray:
 
 def _sort_pieces(size: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of anchor; an anchor's pieces are sorted together with those of its neighbours."""
-        held: list[tuple] = []
+        """The spans of repeated strings in each piece, for each share that has it.
+
+        Rows come in order of anchor; several anchors' pieces are sorted together.
+        """
+        # Of each piece: anchor, number of copies, text and shares.
+        held: dict[int, list] = {}
+        total, last = 0, None
 
         def solved() -> pa.RecordBatch:
-            anchors, digests, copies, pieces = zip(*held, strict=True)
-            anchor = np.array(anchors)
-            own = np.flatnonzero(np.diff(anchor) == 0)
-            shared = np.zeros(len(anchor), bool)
-            shared[own] = shared[own + 1] = True
-            copies = np.array(copies)
-            spans: list[np.ndarray] = [np.array([0, len(p) - size]) if n > 1 else np.empty(0, int) for p, n in zip(pieces, copies, strict=True)]
-            several = np.flatnonzero(shared)
+            pieces = list(held.values())
+            anchors = np.array([p[0] for p in pieces])
+            copies = np.array([p[1] for p in pieces])
+            spans = [np.array([0, len(p[2]) - size]) if p[1] > 1 else np.empty(0, np.int64) for p in pieces]
+            several = np.flatnonzero(occurs_twice(anchors))
             if len(several):
-                for i, starts in zip(several, repeated_starts([pieces[i] for i in several], copies[several], size), strict=True):
-                    spans[i] = _spans(starts) if len(starts) else starts
-            rows = [i for i, s in enumerate(spans) if len(s)]
+                starts = repeated_starts([pieces[i][2] for i in several], copies[several], size)
+                for i, found in zip(several, starts, strict=True):
+                    spans[i] = _spans(found) if len(found) else found
+            rows = [(share, name, s) for (name, p), s in zip(held.items(), spans, strict=True) if len(s) for share in p[3]]
             return pa.RecordBatch.from_arrays([
-                pa.array([anchors[i] for i in rows], pa.int64()), pa.array([digests[i] for i in rows], pa.string()),
-                pa.array([spans[i] for i in rows], pa.list_(pa.int64())),
-            ], names=["anchor", "digest", "spans"])
+                pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.list_(pa.int64())))
+            ], names=["target", "name", "spans"])
 
-        total = 0
         for batch in batches:
-            for anchor, digest, copies, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and total >= SORTED_BYTES and anchor != held[-1][0]:
+            for anchor, name, share, copies, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if total >= SORTED_BYTES and anchor != last:
                     yield solved()
-                    held, total = [], 0
-                held.append((anchor, digest, copies, piece))
-                total += len(piece)
+                    held, total = {}, 0
+                last = anchor
+                if name in held:
+                    held[name][1] += copies
+                    held[name][3].add(share)
+                else:
+                    held[name] = [anchor, copies, piece, {share}]
+                    total += len(piece)
         if held:
             yield solved()
 
@@ -149,26 +214,35 @@ def _sort_pieces(size: int):
 
 
 def _remove(size: int):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_slices(batches):
-            spans = batch.column("spans").to_pylist()
-            change = np.zeros(len(data) + 1, np.int64)
-            for begin, found in zip(offsets, spans, strict=False):
-                for first, runs in ((s["first"], s["spans"]) for s in found or []):
-                    ends = np.array(runs) + first + begin
-                    np.add.at(change, ends[::2], 1)
-                    np.add.at(change, ends[1::2] + size, -1)
+    def remove(texts: pa.Table, repeated: pa.Table) -> pa.Table:
+        names = repeated["name"].to_numpy().view(np.uint64)
+        order = np.argsort(names)
+        names = names[order]
+        spans = repeated["spans"].combine_chunks()
+        count = np.diff(spans.offsets.to_numpy())[order]
+        place = spans.offsets.to_numpy()[:-1][order]
+        edges = spans.values.to_numpy()
+        found = []
+        for batch, data, offsets in text_slices(texts.to_batches()):
+            _, _, begin, _, own = runs_of(batch, data, offsets, size)
+            at = find(own, names)
+            begin, at = begin[at >= 0], at[at >= 0]
+            # First and last start of each repeated run of strings, in turn.
+            starts = gather_runs(edges, place[at], count[at]) + np.repeat(begin, count[at])
+            change = np.bincount(starts[::2], minlength=len(data) + 1) - np.bincount(starts[1::2] + size, minlength=len(data) + 1)
             gone = np.cumsum(change[:-1]) > 0
-            begins = gone & np.append(True, ~gone[:-1])[:len(gone)]
+            first = gone.copy()
+            first[1:] &= ~gone[:-1]
             inner = offsets[:-1][offsets[:-1] < len(data)]
-            begins[inner] = gone[inner]
-            removed, runs = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (gone, begins))
+            first[inner] = gone[inner]
+            removed, runs = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (gone, first))
             kept = data[~gone].tobytes()
             ends = np.cumsum(np.diff(offsets) - removed)
-            texts = [kept[a:b] for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(runs), pa.array(texts, pa.binary()),
-            ], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            left = [kept[a:b] for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)]
+            found.append(pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array(np.diff(offsets)), pa.array(removed), pa.array(runs), pa.array(left, pa.binary()),
+            ], schema=REMOVED))
+        return pa.Table.from_batches(found, REMOVED)
 
     return remove
 
@@ -178,30 +252,22 @@ def remove_repeated_strings(documents: DataFrame, size: int = STRING_BYTES) -> D
 
     All copies of a repeated string go, the first as well, as the texts were
     given.  NULL counts as the empty text; texts under ``size`` bytes lose
-    nothing.  Other columns are ignored; an empty table gives no rows.
+    nothing.  Rows without doc_id are left out, and other columns are ignored;
+    an empty table gives no rows.
     """
-    spark = documents.sparkSession
-    work = new_work_dir(spark, "repeated-strings")
-    texts = documents.select("doc_id", "text")
-    texts.mapInArrow(_anchors(size), "doc_id long, anchor long, first long, last long").write.parquet(f"{work}/anchors")
-    anchors = spark.read.parquet(f"{work}/anchors")
-    common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = anchors.join(common, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("runs")
-    )
-    pieces = texts.join(runs, "doc_id").mapInArrow(
-        _pieces(size), "anchor long, doc_id long, first long, piece binary"
-    ).withColumn("digest", F.md5("piece"))
-    pieces.write.parquet(f"{work}/pieces")
-    pieces = spark.read.parquet(f"{work}/pieces")
-    different = pieces.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("piece").alias("piece"))
-    solved = different.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sort_pieces(size), "anchor long, digest string, spans array<long>"
+    documents = documents.where("doc_id is not null")
+    targets = count_targets(documents)
+    # The texts are dealt to shares once; both steps that need them read the same shuffle.
+    shares = by_share(documents, targets)
+    anchors = documents.select("doc_id", "text").mapInArrow(_send(targets, size), HASHES).repartition(targets, "target")
+    common = anchors.mapInArrow(_compare(targets), HASHES)
+    pieces = shares.cogroup(common.groupBy("target")).applyInArrow(
+        _cut(size), "anchor long, name long, share int, copies long, piece binary"
     )
-    spans = pieces.select("anchor", "digest", "doc_id", "first").join(solved, ["anchor", "digest"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "spans")).alias("spans")
+    repeated = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _sort_pieces(size), "target int, name long, spans array<long>"
     )
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return shares.cogroup(repeated.groupBy("target")).applyInArrow(
         _remove(size), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
