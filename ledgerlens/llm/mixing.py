@@ -7,8 +7,9 @@ size.  Sainte-Laguë apportionment deals the blocks to the sources, by the
 highest quotients of target and odd numbers, and deals each source's blocks
 to its shards in the same way, which gives every shard a whole number.
 Within a shard a seeded order of the documents makes a stream of words; the
-shard takes it as often as its quota holds it, and for the rest takes evenly
-spaced blocks from a seeded start.
+shard takes it as often as its quota holds it, and for the rest takes it from
+its start up to the quota's edge.  So documents are taken whole, except for
+the one at the edge, of which the first words are taken.
 """
 
 from __future__ import annotations
@@ -136,21 +137,9 @@ def mix_sources(
     stream = Window.partitionBy("source_no", "shard").orderBy(order, "doc_id")
     placed = dealt.withColumn("end", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)))
     passes = f"least({max_repeats}, blocks * {block_words} div greatest(words, 1))"
-    supply = f"greatest(1, ceil(words / {block_words}))"
-    rest = f"if(passes = {max_repeats}, 0, least(supply, round((blocks * {block_words} - passes * words) / {block_words})))"
-    quotas = (
-        quotas.withColumn("passes", F.expr(passes).cast("long")).withColumn("supply", F.expr(supply).cast("long"))
-        .withColumn("extra", F.expr(rest).cast("long"))
-        .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), "source_no", "shard"), "supply"))
-    )
-
-    def taken_before(word: str) -> str:
-        """Words of the chosen blocks among the stream's first ``word`` words."""
-        block = f"(({word}) div {block_words})"
-        chosen, after = (f"(({b} * extra + start) div supply)" for b in (block, f"({block} + 1)"))
-        return f"({block_words} * {chosen} + (({word}) % {block_words}) * ({after} - {chosen}))"
-
-    taken = f"passes * size + {taken_before('end')} - {taken_before('end - size')}"
+    rest = f"if(passes = {max_repeats}, 0, blocks * {block_words} - passes * words)"
+    quotas = quotas.withColumn("passes", F.expr(passes).cast("long")).withColumn("rest", F.expr(rest).cast("long"))
+    taken = "passes * size + greatest(0, least(size, rest - (end - size)))"
     return placed.join(quotas, ["source_no", "shard"]).select(
         "doc_id", "source", "size", "source_size", "target", F.expr(taken).cast("long").alias("taken")
     )

@@ -65,5 +65,15 @@ def test_materialised_mix_has_the_words_taken(spark, documents):
     assert words == {r["doc_id"]: r["taken"] for r in mix_sources(frame).collect() if r["taken"]}
 
 
+def test_documents_are_mixed_whole(spark, documents):
+    texts = {i: " ".join(f"w{i}_{k}" for k in range(100 + i)) for i in range(90)}
+    frame = documents([(i, text, "abc"[i % 3]) for i, text in texts.items()])
+    cut = defaultdict(int)
+    for r in mixed_documents(frame).collect():
+        assert texts[r["doc_id"]].startswith(r["text"])
+        cut[r["source"]] += r["text"] != texts[r["doc_id"]]
+    assert set(cut) == set("abc") and max(cut.values()) <= 1
+
+
 def test_empty_table(documents):
     assert mix_sources(documents([])).collect() == []
