@@ -5,7 +5,9 @@ but at most ``max_repeats`` times what it has; what a source cannot use is
 shared among the others by weight.  Words are given out in blocks of equal
 size.  Sainte-Laguë apportionment deals the blocks to the sources, by the
 highest quotients of target and odd numbers, and deals each source's blocks
-to its shards in the same way, which gives every shard a whole number.
+to its shards in the same way, which gives every shard a whole number.  A
+source has as many shards as its own words need, so that each holds many
+blocks, however large the other sources are.
 Within a shard a seeded order of the documents makes a stream of words; the
 shard takes it as often as its quota holds it, and for the rest takes it from
 its start up to the quota's edge.  So documents are taken whole, except for
@@ -114,13 +116,15 @@ def mix_sources(
     targets = target_words(sizes, np.array(weigh([r["source"] for r in totals])), max_repeats)
     blocks = apportion(targets, round(sizes.sum() / block_words))
     mix = spark.createDataFrame(
-        [(i, r["source"], r["size"], float(targets[i]), int(blocks[i])) for i, r in enumerate(totals)],
-        "source_no int, name string, source_size long, target double, source_blocks long",
+        [
+            (i, r["source"], r["size"], float(targets[i]), int(blocks[i]), max(1, -(-r["size"] // shard_words)))
+            for i, r in enumerate(totals)
+        ],
+        "source_no int, name string, source_size long, target double, source_blocks long, shards long",
     )
-    shards = max(1, -(-int(sizes.sum()) // shard_words))
     order = F.xxhash64(F.lit(seed), "doc_id")
     dealt = sized.join(F.broadcast(mix), F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)).cast("int")
+        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")).cast("int")
     )
 
     def deal(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -56,6 +56,13 @@ def test_many_shards_share_one_source(spark, documents):
     assert taken["big"] == pytest.approx(target["big"], rel=0.01)
 
 
+def test_small_source_is_mixed_in_full_beside_a_large_one(spark, documents):
+    frame = documents([(i, "w " * 90, "big") for i in range(2000)] + [(-i, "a b c d e", "small") for i in range(1, 301)])
+    rows = mix_sources(frame, lambda sources: [1, 5], shard_words=2000).where("source = 'small'").collect()
+    assert {r["target"] for r in rows} == {3 * 5 * 300}
+    assert sum(r["taken"] for r in rows) == pytest.approx(3 * 5 * 300, abs=64)
+
+
 def test_materialised_mix_has_the_words_taken(spark, documents):
     frame = documents([(i, " ".join(f"w{i}\n" for _ in range(50 + i)), "ab"[i > 20]) for i in range(40)])
     words = defaultdict(int)
