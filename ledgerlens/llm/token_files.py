@@ -15,6 +15,7 @@ each step looking up one id per checkpoint in a table of all bit patterns.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -60,15 +61,32 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return np.union1d(at[~odd], marks)
 
 
+def clear_of(cuts: np.ndarray, raw: bytes, tokens: list[bytes]) -> np.ndarray:
+    """The cuts that are neither inside nor next to one of the tokens, which may take in white space around them."""
+    for token in tokens:
+        found, at = [], raw.find(token)
+        while at >= 0:
+            found.append(at)
+            at = raw.find(token, at + 1)
+        if found:
+            before = np.searchsorted(found, cuts + 1, "right") - 1
+            cuts = cuts[(before < 0) | (cuts > np.array(found)[before] + len(token))]
+    return cuts
+
+
 class CachedTokenizer:
-    """Encodes each different word once, as long as it is remembered."""
+    """Encodes each different word once, as long as it is remembered.
+
+    Added tokens of the definition, such as the end of a text, get their own
+    ids where a text has their strings, as the tokenizer does by itself.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are then ordinary text
+        self.added = [t["content"].encode() for t in json.loads(definition).get("added_tokens") or () if t["content"]]
         self._forget()
 
     def _forget(self) -> None:
@@ -95,7 +113,8 @@ class CachedTokenizer:
         """The ids of all texts, and how many each text has."""
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        edges = np.union1d(safe_cuts(data), offsets)
+        raw = data.tobytes()
+        edges = np.union1d(clear_of(safe_cuts(data), raw, self.added), offsets)
         starts, ends = edges[:-1], edges[1:]
         hashes, sample, which = np.unique(
             RollingHash(BYTE_VALUES[data]).of(starts, ends), return_index=True, return_inverse=True
@@ -104,7 +123,6 @@ class CachedTokenizer:
             self._forget()
         new = np.flatnonzero(find(hashes, self.hashes) < 0)
         if len(new):
-            raw = data.tobytes()
             words = [raw[starts[i]:ends[i]].decode("utf-8", "replace") for i in sample[new]]
             self._learn(hashes[new], words)
         at = find(hashes, self.hashes)[which]

@@ -1,4 +1,5 @@
 import heapq
+import json
 import os
 import zlib
 
@@ -19,9 +20,7 @@ from ledgerlens.llm.token_files import (
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def expected(tokenizer, rows):
@@ -66,6 +65,24 @@ def test_words_are_cut_only_where_the_tokenizer_cuts(tokenizer):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids == ids[:counts[0]].tolist()
 
 
+@pytest.mark.parametrize("options", [{}, {"lstrip": True, "rstrip": True}, {"single_word": True}])
+def test_added_tokens_in_a_text_get_their_own_ids(tokenizer, options):
+    definition = json.loads(tokenizer.to_str())
+    definition["added_tokens"][0].update(options)
+    definition = json.dumps(definition)
+    plain, cached = Tokenizer.from_str(definition), CachedTokenizer(definition)
+    random = np.random.default_rng(3)
+    # Made up for the test: ends of texts in odd places.
+    parts = ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>", "end.", "Next", " ", "  ", "\n", "a", "é", ","]
+    texts = ["end.<|endoftext|>Next", *("".join(random.choice(parts, 12)) for _ in range(300))]
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    ids, counts = cached.encode(np.frombuffer("".join(texts).encode(), np.uint8), offsets)
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+    assert options or (50256 in expected[0] and counts[0] == 4)
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.random.default_rng(1).integers(1, 10**6, 300) ** 2
     queue = [(int(c), i, 0) for i, c in enumerate(counts)]
