@@ -10,6 +10,8 @@ else, in the same text or another.
    that anchor, and brought together by anchor; equal pieces travel as one.
 3. Where an anchor has different pieces, their suffixes are sorted.  Strings
    that start with the same 200 bytes are neighbours in that order.
+   An anchor that occurs too often for one task has its suffixes dealt out by
+   all of their first 200 bytes instead, where equal ones need only be counted.
 4. The repeated strings go back to their texts and merge into maximal spans.
 """
 
@@ -19,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.packed_hashes import (
@@ -35,12 +38,14 @@ from ledgerlens.llm.packed_hashes import (
     unpacked,
 )
 from ledgerlens.llm.suffix_array import suffix_array
-from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, text_slices
+from ledgerlens.llm.words import BYTE_VALUES, SLICE_BYTES, RollingHash, gather_runs, text_slices
 from ledgerlens.sources.tables import read_table
 
 STRING_BYTES = 200
-#: Pieces are sorted together up to this size, whole anchors at a time.
+#: Pieces are sorted together up to this size, whole anchors at a time; anchors whose pieces can be larger are not sorted.
 SORTED_BYTES = 1 << 18
+#: Groups of strings to count for each share of the texts, which can have a hash of 8 bytes for every byte.
+STRING_GROUPS = 8
 PIECES = pa.schema([
     ("anchor", pa.int64()), ("name", pa.int64()), ("share", pa.int32()), ("copies", pa.int64()), ("piece", pa.binary())
 ])
@@ -49,11 +54,18 @@ REMOVED = pa.schema([
 ])
 
 
+def string_starts(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where all strings of ``size`` bytes start that lie within one text, and the text of each."""
+    counts = np.maximum(np.diff(offsets) - size + 1, 0)
+    starts = np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return starts, np.repeat(np.arange(len(counts)), counts)
+
+
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with the same anchor: row, first and last start in the text, hash of the gram."""
     gram = max(1, size // 3)
-    counts = np.maximum(np.diff(offsets) - size + 1, 0)
-    if not counts.sum():
+    starts, rows = string_starts(offsets, size)
+    if not len(starts):
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     hashes = RollingHash(BYTE_VALUES[data])
     hashes = hashes.of(np.arange(len(data) - gram + 1), np.arange(gram, len(data) + 1))
@@ -64,8 +76,6 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
     blocks = np.pad(ranked, (0, -len(ranked) % width), constant_values=~np.uint64(0)).reshape(-1, width)
     to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     from_start = np.minimum.accumulate(blocks, axis=1).ravel()
-    rows = np.repeat(np.arange(len(counts)), counts)
-    starts = np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     anchor = (np.minimum(to_end[starts], from_start[starts + width - 1]) & place).astype(np.int64)
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0))
     last = np.append(new[1:], len(starts)) - 1
@@ -91,16 +101,21 @@ def occurs_twice(values: np.ndarray) -> np.ndarray:
 
 def _send(targets: int, size: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One of each anchor to compare, and all that occur twice in a slice on their way back."""
+        """One of each anchor to compare, and all that occur twice in a slice on their way back.
+
+        Rows that are neither have the numbers of the latter in place of documents.
+        """
         for batch, data, offsets in text_slices(batches):
             rows, _, _, anchors = anchor_runs(data, offsets, size)
             if not len(anchors):
                 continue
             docs = batch["doc_id"].to_numpy()[rows]
             twice = occurs_twice(anchors)
-            one, sample = np.unique(anchors, return_index=True)
+            one, sample, number = np.unique(anchors, return_index=True, return_counts=True)
+            more = number > 1
             found = [(t, False, *r) for t, *r in packed(target_of(one, targets), docs[sample], one)]
             found += [(t, True, *r) for t, *r in packed(docs[twice] % targets, docs[twice], anchors[twice])]
+            found += [(t, None, *r) for t, *r in packed(target_of(one[more], targets), number[more] - 1, one[more])]
             yield packed_batch(found)
 
     return send
@@ -111,7 +126,8 @@ def _compare(targets: int):
         held: dict[int | None, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             for row, (target, settled) in enumerate(zip(batch["target"].to_pylist(), batch["settled"].to_pylist(), strict=True)):
-                held.setdefault(None if settled else target, []).append(unpacked(batch, row))
+                if settled is not None:
+                    held.setdefault(None if settled else target, []).append(unpacked(batch, row))
         while held:
             target, parts = held.popitem()
             hashes, docs = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -124,6 +140,24 @@ def _compare(targets: int):
     return compare
 
 
+def _frequent(most: int):
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The anchors that occur more than ``most`` times."""
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for batch in batches:
+            for row, (target, settled) in enumerate(zip(batch["target"].to_pylist(), batch["settled"].to_pylist(), strict=True)):
+                if not settled:
+                    hashes, numbers = unpacked(batch, row)
+                    held.setdefault(target, []).append((hashes, np.ones_like(numbers) if settled is False else numbers))
+        while held:
+            hashes, numbers = (np.concatenate(x) for x in zip(*held.popitem()[1], strict=True))
+            one, which = np.unique(hashes, return_inverse=True)
+            found = one[np.bincount(which, numbers) > most]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["anchor"])
+
+    return frequent
+
+
 def _cut(size: int):
     def cut(texts: pa.Table, common: pa.Table) -> pa.Table:
         """The pieces at common anchors, one of each in a slice with the number of its copies."""
@@ -145,6 +179,59 @@ def _cut(size: int):
     return cut
 
 
+def _deal_strings(size: int, groups: int):
+    def strings(pieces: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Hashes of all strings in the pieces, packed by group, share, and whether they occur once or more here."""
+        for batch, data, offsets in text_slices(pieces.to_batches(), "piece"):
+            starts, rows = string_starts(offsets, size)
+            hashes = RollingHash(BYTE_VALUES[data]).of(starts, starts + size)
+            shares, copies = batch["share"].to_numpy()[rows], batch["copies"].to_numpy()[rows]
+            order = np.lexsort((hashes, shares))
+            hashes, shares = hashes[order], shares[order]
+            new = np.append(True, (hashes[1:] != hashes[:-1]) | (shares[1:] != shares[:-1]))
+            copies = np.minimum(np.add.reduceat(copies[order], np.flatnonzero(new)), 2)
+            hashes, shares = hashes[new], shares[new]
+            group = target_of(hashes, groups)
+            order = np.lexsort((copies, shares, group))
+            keys = np.stack([group, shares, copies])[:, order]
+            first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))
+            group, shares, copies = keys[:, first]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(group), pa.nulls(len(first), pa.int64()), pa.array(shares, pa.int32()), pa.array(copies),
+                pa.array([h.tobytes() for h in np.split(hashes[order], first[1:])], pa.binary()),
+            ], schema=PIECES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pieces of most anchors as they are, and the strings of the frequent ones, in rows without a name."""
+        held, total = [], 0
+        for batch in batches:
+            pieces = pa.RecordBatch.from_arrays(batch.columns[:len(PIECES)], schema=PIECES)
+            yield pieces.filter(pc.is_null(batch["frequent"]))
+            held.append(pieces.filter(pc.is_valid(batch["frequent"])))
+            total += held[-1].nbytes
+            if total >= SLICE_BYTES:
+                yield from strings(pa.Table.from_batches(held).combine_chunks())
+                held, total = [], 0
+        if total:
+            yield from strings(pa.Table.from_batches(held).combine_chunks())
+
+    return deal
+
+
+def repeated_strings(found: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each share's strings that occur more than once, from (share, copies, hashes) of one group."""
+    parts = [np.frombuffer(hashes, np.uint64) for _, _, hashes in found]
+    lengths = [len(p) for p in parts]
+    hashes = np.concatenate(parts)
+    shares, copies = (np.repeat([f[i] for f in found], lengths) for i in (0, 1))
+    repeated = occurs_twice(hashes) | (copies > 1)
+    hashes, shares = hashes[repeated], shares[repeated]
+    order = np.argsort(shares, kind="stable")
+    one, first = np.unique(shares[order], return_index=True)
+    if len(one):
+        yield from zip(one.tolist(), map(np.unique, np.split(hashes[order], first[1:])), strict=True)
+
+
 def repeated_starts(pieces: list[bytes], copies: np.ndarray, size: int) -> list[np.ndarray]:
     """For each of some different pieces, where the strings start that occur more than once among all copies."""
     text = np.frombuffer(b"\x00".join(pieces), np.uint8)
@@ -175,10 +262,22 @@ def _sort_pieces(size: int):
         """The spans of repeated strings in each piece, for each share that has it.
 
         Rows come in order of anchor; several anchors' pieces are sorted together.
+        Rows without a name have strings to count, and give rows without a
+        name, which hold the hashes of repeated strings in place of spans.
         """
         # Of each piece: anchor, number of copies, text and shares.
         held: dict[int, list] = {}
         total, last = 0, None
+        strings: list[tuple[int, int, bytes]] = []
+        group = None
+
+        def result(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.list_(pa.int64())))
+            ], names=["target", "name", "spans"])
+
+        def counted() -> pa.RecordBatch:
+            return result([(share, None, hashes.view(np.int64)) for share, hashes in repeated_strings(strings)])
 
         def solved() -> pa.RecordBatch:
             pieces = list(held.values())
@@ -190,13 +289,19 @@ def _sort_pieces(size: int):
                 starts = repeated_starts([pieces[i][2] for i in several], copies[several], size)
                 for i, found in zip(several, starts, strict=True):
                     spans[i] = _spans(found) if len(found) else found
-            rows = [(share, name, s) for (name, p), s in zip(held.items(), spans, strict=True) if len(s) for share in p[3]]
-            return pa.RecordBatch.from_arrays([
-                pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.list_(pa.int64())))
-            ], names=["target", "name", "spans"])
+            return result([
+                (share, name, s) for (name, p), s in zip(held.items(), spans, strict=True) if len(s) for share in p[3]
+            ])
 
         for batch in batches:
             for anchor, name, share, copies, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if name is None:
+                    if strings and anchor != group:
+                        yield counted()
+                        strings = []
+                    group = anchor
+                    strings.append((share, copies, piece))
+                    continue
                 if total >= SORTED_BYTES and anchor != last:
                     yield solved()
                     held, total = {}, 0
@@ -209,12 +314,21 @@ def _sort_pieces(size: int):
                     total += len(piece)
         if held:
             yield solved()
+        if strings:
+            yield counted()
 
     return sort
 
 
 def _remove(size: int):
     def remove(texts: pa.Table, repeated: pa.Table) -> pa.Table:
+        counted = repeated.filter(pc.is_null(repeated["name"]))["spans"].combine_chunks()
+        strings = np.unique(counted.flatten().to_numpy().view(np.uint64))
+        # Most other strings are told apart by their low bits alone.
+        low = np.uint64((1 << 22) - 1)
+        possible = np.zeros(int(low) + 1, bool)
+        possible[strings & low] = True
+        repeated = repeated.filter(pc.is_valid(repeated["name"]))
         names = repeated["name"].to_numpy().view(np.uint64)
         order = np.argsort(names)
         names = names[order]
@@ -229,7 +343,14 @@ def _remove(size: int):
             begin, at = begin[at >= 0], at[at >= 0]
             # First and last start of each repeated run of strings, in turn.
             starts = gather_runs(edges, place[at], count[at]) + np.repeat(begin, count[at])
-            change = np.bincount(starts[::2], minlength=len(data) + 1) - np.bincount(starts[1::2] + size, minlength=len(data) + 1)
+            first, last = starts[::2], starts[1::2]
+            if len(strings):
+                single, _ = string_starts(offsets, size)
+                hashes = RollingHash(BYTE_VALUES[data]).of(single, single + size)
+                near = np.flatnonzero(possible[hashes & low])
+                single = single[near[find(hashes[near], strings) >= 0]]
+                first, last = np.append(first, single), np.append(last, single)
+            change = np.bincount(first, minlength=len(data) + 1) - np.bincount(last + size, minlength=len(data) + 1)
             gone = np.cumsum(change[:-1]) > 0
             first = gone.copy()
             first[1:] &= ~gone[:-1]
@@ -247,6 +368,20 @@ def _remove(size: int):
     return remove
 
 
+def dealt_pieces(documents: DataFrame, shares: GroupedData, targets: int, size: int) -> DataFrame:
+    """What is compared, by anchor: pieces to sort, at most SORTED_BYTES for one anchor, or strings to count."""
+    anchors = documents.select("doc_id", "text").mapInArrow(_send(targets, size), HASHES).repartition(targets, "target")
+    common = anchors.mapInArrow(_compare(targets), HASHES)
+    pieces = shares.cogroup(common.groupBy("target")).applyInArrow(
+        _cut(size), "anchor long, name long, share int, copies long, piece binary"
+    )
+    # Small beside the texts: each anchor in it occurs hundreds of times.
+    frequent = anchors.mapInArrow(_frequent(SORTED_BYTES // (2 * size)), "anchor long").withColumn("frequent", F.lit(True))
+    return pieces.join(F.broadcast(frequent), "anchor", "left").mapInArrow(
+        _deal_strings(size, STRING_GROUPS * targets), pieces.schema
+    )
+
+
 def remove_repeated_strings(documents: DataFrame, size: int = STRING_BYTES) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and kept, the bytes that remain.
 
@@ -259,12 +394,7 @@ def remove_repeated_strings(documents: DataFrame, size: int = STRING_BYTES) -> D
     targets = count_targets(documents)
     # The texts are dealt to shares once; both steps that need them read the same shuffle.
     shares = by_share(documents, targets)
-    anchors = documents.select("doc_id", "text").mapInArrow(_send(targets, size), HASHES).repartition(targets, "target")
-    common = anchors.mapInArrow(_compare(targets), HASHES)
-    pieces = shares.cogroup(common.groupBy("target")).applyInArrow(
-        _cut(size), "anchor long, name long, share int, copies long, piece binary"
-    )
-    repeated = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    repeated = dealt_pieces(documents, shares, targets, size).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_pieces(size), "target int, name long, spans array<long>"
     )
     return shares.cogroup(repeated.groupBy("target")).applyInArrow(

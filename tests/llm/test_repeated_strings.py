@@ -1,9 +1,17 @@
 import hashlib
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.llm.repeated_strings import remove_repeated_strings, without_repeated_strings
+from ledgerlens.llm import packed_hashes, repeated_strings
+from ledgerlens.llm.repeated_strings import (
+    SORTED_BYTES,
+    dealt_pieces,
+    remove_repeated_strings,
+    without_repeated_strings,
+)
 
 
 def brute_force(rows, size=200):
@@ -38,5 +46,28 @@ def test_overlaps_within_and_across_texts(documents):
     assert got == list(brute_force(rows, 5))
 
 
+def test_no_task_sorts_all_surroundings_of_a_common_passage(documents):
+    noise = random.Random(5)
+    some = lambda n: "".join(noise.choices("abcdefgh ", k=n))
+    passage = some(400)
+    rows = [(i, some(150) + passage + some(150)) for i in range(1500)]
+    frame = documents(rows)
+    dealt = dealt_pieces(frame, packed_hashes.by_share(frame, 3), 3, 200).where("name is not null")
+    sizes = dealt.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("n")).agg(F.max("n")).first()[0]
+    assert (sizes or 0) <= SORTED_BYTES
+    got = sorted((*r[:4], bytes(r[4])) for r in remove_repeated_strings(frame).collect())
+    assert got == list(brute_force(rows))
+
+
+@pytest.mark.parametrize("limit", [0, 40])
+def test_counted_and_sorted_strings_agree(documents, monkeypatch, limit):
+    monkeypatch.setattr(repeated_strings, "SORTED_BYTES", limit)
+    monkeypatch.setattr(packed_hashes, "TARGET_BYTES", 300)
+    noise = random.Random(6)
+    rows = [(i, "".join(noise.choices("ab", k=i % 40))) for i in range(60)]
+    got = sorted((*r[:4], bytes(r[4])) for r in remove_repeated_strings(documents(rows), size=8).collect())
+    assert got == list(brute_force(rows, 8))
+
+
 def test_empty_table(documents):
     assert remove_repeated_strings(documents([])).collect() == []
