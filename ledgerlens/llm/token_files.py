@@ -36,7 +36,7 @@ END_ID = 2
 LONGEST_CODE = 20
 BLOCK_IDS = 1 << 19
 CHECKPOINT = 128
-PARTITION_DOCUMENTS = 20_000
+PARTITION_BYTES = 32 << 20
 #: Different words whose ids a worker remembers, in about 30 bytes each.
 REMEMBERED = 3_000_000
 
@@ -46,6 +46,12 @@ PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "'"]] = True
 
 
+def distinct_sorted(*parts: np.ndarray) -> np.ndarray:
+    """The different values of some arrays, ascending."""
+    values = np.sort(np.concatenate(parts))
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Positions where a byte-level tokenizer always starts a new word.
 
@@ -58,7 +64,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     wide = lambda lead: (lead == 0xE1) | (lead == 0xE2) | (lead == 0xE3)
     odd = (data[at - 1] >= 0x80) & ((back[0] == 0xC2) | wide(back[1])) | (data[at + 1] == 0xC2) | wide(data[at + 1])
     marks = np.flatnonzero(LETTER[data[:-1]] & PUNCTUATION[data[1:]]) + 1
-    return np.union1d(at[~odd], marks)
+    return distinct_sorted(at[~odd], marks)
 
 
 def clear_of(cuts: np.ndarray, raw: bytes, tokens: list[bytes]) -> np.ndarray:
@@ -114,7 +120,7 @@ class CachedTokenizer:
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         raw = data.tobytes()
-        edges = np.union1d(clear_of(safe_cuts(data), raw, self.added), offsets)
+        edges = distinct_sorted(clear_of(safe_cuts(data), raw, self.added), offsets)
         starts, ends = edges[:-1], edges[1:]
         hashes, sample, which = np.unique(
             RollingHash(BYTE_VALUES[data]).of(starts, ends), return_index=True, return_inverse=True
@@ -235,7 +241,7 @@ def tokenize(documents: DataFrame, definition: str) -> DataFrame:
             ], names=["doc_id", "part", "place", "n_tokens", "ids"])
             place += int(ends[-1])
 
-    partitions = -(-documents.count() // PARTITION_DOCUMENTS) or 1
+    partitions = -(-(documents.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // PARTITION_BYTES) or 1
     ordered = documents.select("doc_id", "text").repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
     return ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(
         encode, "doc_id long, part int, place long, n_tokens long, ids binary"
