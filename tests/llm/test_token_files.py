@@ -42,7 +42,7 @@ def test_files_hold_every_document(spark, data_dir, tokenizer, size):
 def test_many_partitions_and_odd_texts(spark, documents, folder_of, tokenizer, monkeypatch):
     from ledgerlens.llm import token_files
 
-    monkeypatch.setattr(token_files, "PARTITION_DOCUMENTS", 7)
+    monkeypatch.setattr(token_files, "PARTITION_BYTES", 9000)
     monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
     texts = [None, "", " ", "it's we'll O'Neil's 'tis", "a  b 　c é, à . x  y", "<|endoftext|> a", "x" * 9000, "a  b\n\n c\t"]
     rows = [(5 * i, texts[i % len(texts)]) for i in range(60)]
