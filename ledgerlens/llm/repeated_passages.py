@@ -31,7 +31,7 @@ from ledgerlens.llm.packed_hashes import (
     target_of,
     unpacked,
 )
-from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, text_slices, word_bounds
+from ledgerlens.llm.words import BYTE_VALUES, RollingHash, joined_words, text_slices, word_bounds
 from ledgerlens.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -98,24 +98,17 @@ def _remove(words: int):
         wanted = keys_of(repeated)
         found = []
         for batch, data, offsets in text_slices(texts.to_batches()):
-            bounds = starts, ends, before = word_bounds(data, offsets)
+            bounds = starts, _, before = word_bounds(data, offsets)
             first, rows, hashes = window_hashes(data, bounds, words)
             hit = first[find(hashes + own_keys(batch["doc_id"].to_numpy())[rows], wanted) >= 0]
             change = np.zeros(len(starts) + 1, np.int64)
             np.add.at(change, hit, 1)
             np.add.at(change, hit + words, -1)
             kept = np.cumsum(change[:-1]) == 0
-            # Each kept word with the byte after it, which is made a space.
-            lengths = (ends - starts + 1) * kept
-            ends_at = np.concatenate([[0], np.cumsum(lengths)])[before]
-            whole = gather_runs(np.append(data, np.uint8(0)), starts[kept], lengths[kept])
-            whole[np.cumsum(lengths[kept]) - 1] = 0x20
-            whole = whole.tobytes()
             counts = np.concatenate([[0], np.cumsum(kept)])[before]
-            left = [whole[a:b].decode("utf-8", "replace")[:-1] for a, b in zip(ends_at[:-1], ends_at[1:], strict=True)]
             found.append(pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.diff(before)), pa.array(np.diff(before) - np.diff(counts)),
-                pa.array(left, pa.string()),
+                pa.array(joined_words(data, bounds, kept), pa.string()),
             ], schema=REMOVED))
         return pa.Table.from_batches(found, REMOVED)
 

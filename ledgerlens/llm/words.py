@@ -94,3 +94,17 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     """The runs values[start:start + length], one after the other."""
     before = np.cumsum(lengths) - lengths
     return values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
+
+
+def joined_words(
+    data: np.ndarray, bounds: tuple[np.ndarray, np.ndarray, np.ndarray], kept: np.ndarray
+) -> list[str]:
+    """The kept words of each text, joined by one space."""
+    starts, ends, before = bounds
+    # Each kept word with the byte after it, which is made a space.
+    lengths = (ends - starts + 1) * kept
+    cuts = np.concatenate([[0], np.cumsum(lengths)])[before]
+    whole = gather_runs(np.append(data, np.uint8(0)), starts[kept], lengths[kept])
+    whole[np.cumsum(lengths[kept]) - 1] = 0x20
+    whole = whole.tobytes()
+    return [whole[a:b].decode("utf-8", "replace")[:-1] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
