@@ -73,14 +73,14 @@ def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE, strict: bool
     """
     c = _col(c)
     text = F.trim(F.replace(c, F.lit(","), F.lit(".")))
-    # The cast would take off other white space as well.
+    # The cast would take off other white space as well.  As part of the first
+    # condition the text is always needed, so Spark works it out only once.
     bare = (F.ascii(text) > 32) & (F.ascii(F.right(text, F.lit(1))) > 32)
-    value = F.when(bare, text.try_cast(type_))
-    if strict:
-        value = F.when(value.isNotNull(), value).otherwise(
-            F.raise_error(F.concat(F.lit("unreadable amount: "), c))
-        )
-    return F.when(~is_missing(c), value)
+    value = F.when(bare & ~is_missing(c), text.try_cast(type_))
+    if not strict:
+        return value
+    unreadable = ~is_missing(c) & value.isNull()
+    return F.when(unreadable, F.raise_error(F.concat(F.lit("unreadable amount: "), c)).cast(type_)).otherwise(value)
 
 
 # Shape of the text each date format can read.  Checking the shape first

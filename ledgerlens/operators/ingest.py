@@ -96,10 +96,18 @@ def output_columns(inv: DataFrame, canonical: tuple[str, ...]) -> list[str]:
 
 
 def records(files: DataFrame, columns: list[str], plain_suffix: str | None = None,
-            delimiter: str = delimited.DELIMITER) -> DataFrame:
-    """Data records of every loadable member, cells aligned to ``columns``."""
+            delimiter: str = delimited.DELIMITER, inv: DataFrame | None = None) -> DataFrame:
+    """Data records of every loadable member, cells aligned to ``columns``.
+
+    With the files' inventory, members are read once, in the encodings found before.
+    """
     body = partial(delimited.record_batches, columns=columns, plain_suffix=plain_suffix, delimiter=delimiter)
-    return _files(files).mapInArrow(body, delimited.RECORD_SCHEMA)
+    files = _files(files)
+    if inv is not None:
+        member = F.struct(F.coalesce("member", F.lit("")).alias("member"), "encoding")
+        found = loadable(inv).groupBy(F.col("path").alias("_path")).agg(F.collect_list(member).alias("encodings"))
+        files = files.join(found, F.col("path") == F.col("_path")).drop("_path")
+    return files.mapInArrow(body, delimited.RECORD_SCHEMA)
 
 
 def quoted(name: str) -> str:

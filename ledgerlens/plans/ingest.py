@@ -18,29 +18,27 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ingest, upsert
+from ledgerlens.plans.manifest import loaded_archive, update_manifest
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.delimited import DELIMITER, LATIN1, UTF8
 from ledgerlens.sources.sinks import REJECTS_SCHEMA, append_new_rows, as_rejects, replace_table, write_table
-from ledgerlens.sources.tables import LEDGER_ARCHIVES, REGISTRY_FILES, ledger, read_table, registry
+from ledgerlens.sources.tables import (
+    LEDGER_ARCHIVES,
+    REGISTRY_FILES,
+    ledger,
+    read_committed_runs,
+    read_if_exists,
+    read_table,
+    registry,
+)
 
 REGISTRY_SUFFIX = ".csv"
 
 
-def read_if_exists(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def archive_file_name(path_col):
     return F.substring_index(path_col, "/", -1)
 
@@ -117,7 +115,7 @@ def ledger_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def loaded_archive_names(*ledgers: DataFrame | None) -> DataFrame:
     """Distinct archive names (the part of source_file before '/') that the ledgers hold rows of."""
-    names = [df.select(F.substring_index("source_file", "/", 1).alias("_archive")) for df in ledgers if df is not None]
+    names = [df.select(loaded_archive().alias("_archive")) for df in ledgers if df is not None]
     return reduce(DataFrame.union, names).distinct()
 
 
@@ -136,15 +134,12 @@ def spread_archives(archives: DataFrame) -> DataFrame:
 
 
 def new_archives(archives: DataFrame, loaded_names: DataFrame) -> DataFrame:
-    """Archives with a '.zip' path whose file name is not loaded yet.
+    """Archives with a '.zip' path whose file name is not among the ``_archive`` names loaded.
 
-    The names are compared without the archives' contents, which stay where
-    they are; only the names that were delivered again reach the driver.
+    A table of names that Spark can broadcast leaves the archives' contents where they are.
     """
     zips = archives.filter(F.col("path").endswith(".zip"))
-    name = archive_file_name(F.col("path"))
-    again = zips.select(name.alias("_archive")).join(loaded_names, "_archive", "left_semi").distinct().collect()
-    return zips.filter(~name.isin([r["_archive"] for r in again]))
+    return zips.join(loaded_names, archive_file_name(F.col("path")) == F.col("_archive"), "left_anti")
 
 
 def ledger_file_rejects(inv: DataFrame) -> DataFrame:
@@ -173,12 +168,42 @@ class LedgerLoad:
     rejects_path: str
 
 
-def _append_new_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+def append_new_rejects(rejects: DataFrame, path: str) -> None:
     """Append rejects not recorded yet, so a repeated load does not repeat them."""
     # A load reports each file and record once, so only earlier loads' rejects need excluding.
     append_new_rows(rejects, path, key=["source_file", "row_no", "stage", "reason"], keep_repeats=True)
 
 
+@dataclass
+class ParsedArchives:
+    """Members and typed records of statement archives; both are kept until released."""
+
+    inventory: DataFrame
+    columns: list[str]
+    typed: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return ingest.accepted_ledger(self.typed, self.columns)
+
+    @property
+    def rejects(self) -> DataFrame:
+        rows = as_rejects(ingest.rejected_rows(self.typed), "row")
+        return as_rejects(ledger_file_rejects(self.inventory), "file").unionByName(rows)
+
+
+def parse_archives(archives: DataFrame, delimiter: str = DELIMITER) -> ParsedArchives:
+    """Read statement archives by the rules of a load."""
+    # Archives are read from their source twice: for the member inventory, and for the records.
+    archives = spread_archives(archives)
+    inv = ingest.inventory(archives, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
+    recs = ingest.records(archives, columns, delimiter=delimiter, inv=inv)
+    # Parsed once, written twice (accepted rows and rejects): kept in memory,
+    # spilling to local disk; lost blocks are parsed again from the archives.
+    return ParsedArchives(inv, columns, ingest.typed_ledger_rows(recs, columns).persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def run_ledger_load(
     spark: SparkSession,
     archives: DataFrame,
@@ -194,28 +219,21 @@ def run_ledger_load(
     read with merged schemas, so a run with a new header adds a column.
     A given ``run_id`` names the run folder, so running the same load again
     under the same id replaces its own rows instead of adding to them.
+
+    The manifest beside ``loaded_path`` tells which archives to skip.  It is
+    made from ``stored_ledger`` by the first load; later ones do not read
+    the ledger.
     """
-    previous = read_committed_runs(spark, loaded_path)
-    if previous is not None and run_id is not None:
-        previous = previous.filter(F.col("load_run") != run_id)
-    # Archives are re-read from their source by each pass; only the member
-    # inventory and the parsed records are kept between passes.
-    todo = spread_archives(new_archives(archives, loaded_archive_names(stored_ledger, previous)))
-    inv = ingest.inventory(todo, delimiter=delimiter).persist(StorageLevel.MEMORY_AND_DISK)
-    columns = ingest.output_columns(inv, ingest.LEDGER_COLUMNS)
-    recs = ingest.records(todo, columns, delimiter=delimiter)
-    # Parsed once, written twice (accepted rows and rejects): kept in memory,
-    # spilling to local disk; lost blocks are parsed again from the archives.
-    typed = ingest.typed_ledger_rows(recs, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    manifest = update_manifest(spark, stored_ledger, loaded_path)
+    known = manifest if run_id is None else manifest.filter(~F.col("run").eqNullSafe(F.lit(run_id)))
+    parsed = parse_archives(new_archives(archives, known.select(F.col("archive").alias("_archive"))), delimiter)
+    inv, typed, accepted = parsed.inventory, parsed.typed, parsed.accepted
 
     run_path = f"{loaded_path.rstrip('/')}/load_run={run_id or "r" + uuid.uuid4().hex[:16]}"
-    accepted = ingest.accepted_ledger(typed, columns)
     partitioned = accepted.withColumns({"statement_year": F.year("data"), "statement_quarter": F.quarter("data")})
     write_table(partitioned, run_path, partition_by=["statement_year", "statement_quarter"])
 
-    row_rejects = as_rejects(ingest.rejected_rows(typed), "row")
-    file_rejects = as_rejects(ledger_file_rejects(inv), "file")
-    _append_new_rejects(spark, file_rejects.unionByName(row_rejects), rejects_path)
+    append_new_rejects(parsed.rejects, rejects_path)
 
     counts = typed.groupBy("source_file", "archive", "member").agg(
         F.count(F.lit(1)).alias("records"),
@@ -236,39 +254,6 @@ def run_ledger_load(
     )
 
 
-def committed_runs(spark: SparkSession, loaded_path: str) -> list[str]:
-    """Run folders of the loaded-ledger table whose write finished (``_SUCCESS`` present).
-
-    A run that failed while committing may have left some files; it is
-    ignored, so its archives count as not loaded and are loaded again.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(loaded_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    runs = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("load_run="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                runs.append(status.getPath().toString())
-    return sorted(runs)
-
-
-def read_committed_runs(spark: SparkSession, loaded_path: str) -> DataFrame | None:
-    """All committed runs of the loaded-ledger table, with ``load_run``, ``statement_year`` and ``statement_quarter`` columns."""
-    runs = committed_runs(spark, loaded_path)
-    if not runs:
-        return None
-    try:
-        return spark.read.option("mergeSchema", "true").option("basePath", loaded_path).parquet(*runs)
-    except AnalysisException as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def read_loaded_ledger(spark: SparkSession, loaded_path: str, keep_partitions: bool = False) -> DataFrame | None:
     """Every row the committed ledger loads appended, all runs, columns merged.
 
@@ -323,7 +308,7 @@ def quarantine_files(spark: SparkSession, folder: str, rejects_path: str | None
     registry_side = registry_file_rejects(ingest.inventory(read_table(spark, folder, REGISTRY_FILES), REGISTRY_SUFFIX))
     out = ledger_side.unionByName(registry_side).select("source_file", "target", "reason")
     path = rejects_path or f"{new_work_dir(spark, 'rejects')}/rejects"
-    _append_new_rejects(spark, as_rejects(out, "file"), path)
+    append_new_rejects(as_rejects(out, "file"), path)
     return out
 
 
@@ -384,7 +369,7 @@ def run_registry_load(spark: SparkSession, files: DataFrame, stored: DataFrame,
     merged, joined = upsert.upsert_plan(stored, rows, batch.columns, keep_join=True)
     current = replace_table(merged, out_path)
     joined.unpersist()
-    _append_new_rejects(spark, batch.rejects, rejects_path)
+    append_new_rejects(batch.rejects, rejects_path)
     rows.unpersist()
     records.unpersist()
     batch.inventory.unpersist()

@@ -278,24 +278,28 @@ def record_batches(batches: Iterator[pa.RecordBatch], columns: list[str], plain_
 
     Archives that cannot be opened, members that cannot be read to their end
     and members whose normalized headers repeat a name are skipped here; the
-    inventory reports them.
+    inventory reports them.  An ``encodings`` column names the members to read
+    and their encodings; without it members are read twice, first to find out.
     """
     out = _Batcher(RECORD_ARROW)
     for batch in batches:
         contents = batch.column("content")
+        known = batch.column("encodings").to_pylist() if "encodings" in batch.schema.names else [None] * len(batch)
         for i, path in enumerate(batch.column("path").to_pylist()):
-            for row in _file_records(path, contents[i].as_py() or b"", columns, plain_suffix, delimiter):
+            encodings = None if known[i] is None else {m["member"]: m["encoding"] for m in known[i]}
+            for row in _file_records(path, contents[i].as_py() or b"", columns, plain_suffix, delimiter, encodings):
                 if (ready := out.add(row)) is not None:
                     yield ready
     if (ready := out.flush()) is not None:
         yield ready
 
 
-def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER):
+def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER, encodings=None):
     if plain_suffix:
         if path.endswith(plain_suffix):
             opener = _bytes_opener(content)
-            yield from _member_records(path, path, None, opener, _encoding(opener), columns, delimiter)
+            encoding = _encoding(opener) if encodings is None else encodings[""]
+            yield from _member_records(path, path, None, opener, encoding, columns, delimiter)
         return
     if not is_zip_path(path):
         return
@@ -307,10 +311,11 @@ def _file_records(path, content, columns, plain_suffix, delimiter=DELIMITER):
     for name in filter(is_loadable_member, names):
         opener = _zip_member_opener(zf, name)
         try:
-            encoding = _encoding(opener)
+            encoding = _encoding(opener) if encodings is None else encodings.get(name)
         except Exception:  # damaged members are reported by the inventory
             continue
-        yield from _member_records(f"{archive_name(path)}/{name}", path, name, opener, encoding, columns, delimiter)
+        if encoding is not None:
+            yield from _member_records(f"{archive_name(path)}/{name}", path, name, opener, encoding, columns, delimiter)
 
 
 MEMBER_ARROW = pa.schema(

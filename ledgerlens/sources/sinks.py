@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.tables import read_if_exists
+
 REJECTS_SCHEMA = "source_file string, row_no long, stage string, reason string, raw string"
 
 
@@ -59,8 +61,6 @@ def create_text_table(spark, path: str, text_columns: list[str], typed: dict[str
     A new table has the typed columns (name to SQL type) followed by one
     nullable text column per name; an existing one is returned as it is.
     """
-    from ledgerlens.plans.ingest import read_if_exists
-
     existing = read_if_exists(spark, path)
     if existing is not None:
         return existing
@@ -98,8 +98,6 @@ def append_new_rows(df: DataFrame, path: str, key: list[str] | None = None, keep
     ``keep_repeats`` keeps all rows of a key that the table does not have.
     """
     spark = df.sparkSession
-    from ledgerlens.plans.ingest import read_if_exists
-
     out = df
     if key:
         if not keep_repeats:

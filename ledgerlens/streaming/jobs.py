@@ -188,17 +188,9 @@ def load_ledger(spark: SparkSession, landing: str, stored_ledger: DataFrame, loa
     from ledgerlens.plans.ingest import run_ledger_load
 
     deliveries = _deliveries(spark, landing, source_format, files_per_batch, ".zip")
-    # Archive names of the stored ledger, computed once: one short row per archive.
-    stored_names = (
-        stored_ledger.select(F.concat(F.substring_index("source_file", "/", 1), F.lit("/")).alias("source_file"))
-        .distinct()
-        .persist()
-    )
-    stored_names.count()
-
     def load(batch: DataFrame, epoch: int) -> None:
         result = run_ledger_load(
-            batch.sparkSession, batch, stored_names, loaded_table, rejects, run_id=f"epoch-{epoch}"
+            batch.sparkSession, batch, stored_ledger, loaded_table, rejects, run_id=f"epoch-{epoch}"
         )
         result.inventory.unpersist()
         result.records.unpersist()
@@ -217,7 +209,7 @@ def upsert_registry(spark: SparkSession, landing: str, initial_registry: DataFra
     epoch's result is written as its own version, so a re-run epoch rebuilds
     the same version from the same input and never applies a file twice.
     """
-    from ledgerlens.plans.ingest import read_registry_batch, _append_new_rejects
+    from ledgerlens.plans.ingest import append_new_rejects, read_registry_batch
     from ledgerlens.operators import upsert
 
     deliveries = _deliveries(spark, landing, source_format, files_per_batch, ".csv")
@@ -230,7 +222,7 @@ def upsert_registry(spark: SparkSession, landing: str, initial_registry: DataFra
         merged, joined = upsert.upsert_plan(current, parsed.rows, parsed.columns, keep_join=True)
         versions.write_version(merged, table, epoch)
         joined.unpersist()
-        _append_new_rejects(session, parsed.rejects, rejects)
+        append_new_rejects(parsed.rejects, rejects)
         parsed.inventory.unpersist()
 
     writer = deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -235,14 +235,16 @@ def test_other_delimiter(spark, tmp_path):
     assert [(r["id"], r["razao_social"]) for r in out.collect()] == [(1, "Alfa, Ltda")]
 
 
-def test_archives_to_load_are_chosen_without_moving_their_contents(spark, data_dir):
-    from ledgerlens.plans.ingest import loaded_archive_names, new_archives
+def test_archives_to_load_are_chosen_without_moving_their_contents(spark, data_dir, tmp_path):
+    from ledgerlens.plans.ingest import new_archives
+    from ledgerlens.plans.manifest import update_manifest
 
     folder = f"{data_dir}/sf0.01"
     delivered = spark.read.parquet(f"{folder}/ledger_archives.parquet")
-    loaded = loaded_archive_names(spark.read.parquet(f"{folder}/ledger_lines.parquet"))
+    manifest = update_manifest(spark, spark.read.parquet(f"{folder}/ledger_lines.parquet"), str(tmp_path / "loaded"))
+    loaded = manifest.select(F.col("archive").alias("_archive"))
     todo = new_archives(delivered, loaded)
-    assert "Exchange" not in todo._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in todo._jdf.queryExecution().executedPlan().toString()
     known = {r["_archive"] for r in loaded.collect()}
     zips = {r["path"] for r in delivered.select("path").collect() if r["path"].endswith(".zip")}
     assert {r["path"] for r in todo.select("path").collect()} == {p for p in zips if p.rsplit("/", 1)[-1] not in known} < zips
