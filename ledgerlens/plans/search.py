@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import clock_hour
 from ledgerlens.operators import search as ops
+from ledgerlens.operators.suggestions import suggest_terms
 from ledgerlens.plans.sql_fragments import (
     REGISTRY_COLUMNS_SQL,
     TERM_MATCHES_SQL,
@@ -72,6 +73,11 @@ def zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suggest_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """For every term that found nothing, the closest wording in the registry's names."""
+    return suggest_terms(zero_result_searches(spark, folder).select("filtro", "requests"), registry(spark, folder))
+
+
 def search_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per term, terms compared ignoring case and surrounding spaces."""
     requests = ops.dedupe_requests(_requests(spark, folder))
