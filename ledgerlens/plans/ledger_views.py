@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import as_date, previous_quarter_bounds, quarter_of
-from ledgerlens.operators import quality, registry as reg_ops
+from ledgerlens.operators import name_matches, quality, registry as reg_ops, rollup
 from ledgerlens.operators.ledger import dedupe_reloaded, parse_ledger_values as typed_ledger
+from ledgerlens.operators.peer_groups import peer_groups
 from ledgerlens.operators.sketches import approx_claims_quantiles as claims_quantiles
 from ledgerlens.operators.sketches import approx_distinct_filers_by_quarter as distinct_filers
 from ledgerlens.plans.rankings import DEFAULT_AS_OF
@@ -182,6 +183,21 @@ def loaded_archives(spark: SparkSession, folder: str) -> DataFrame:
     return quality.loaded_archives(ledger(spark, folder))
 
 
+def insurer_peer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Insurers grouped by how their balances are spread over the accounts."""
+    return peer_groups(ledger(spark, folder))
+
+
+def account_rollup_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Insurers' accounts whose closing balance differs from the sum of their sub-accounts."""
+    return rollup.account_rollup_breaks(ledger(spark, folder))
+
+
+def match_insurers_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of registry rows whose legal names are nearly the same."""
+    return name_matches.match_insurers_by_name(registry(spark, folder))
+
+
 def write_ranking_ledger(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the ledger typed for the rankings (raw keys kept), partitioned by year and quarter.
 
