@@ -3,7 +3,7 @@
 A row holds all hashes that one task has for one target, by document, which
 takes little more room than the hashes themselves.  Rows go out to the target
 that a hash's value picks, and come back to the share of the documents that
-doc_id picks.
+a hash of doc_id picks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from ledgerlens.llm.words import mixed
 
 #: Bytes of text whose hashes are compared, and that are worked on, at a time.
 TARGET_BYTES = 12 << 20
+#: Documents are dealt out by doc_id times the factor, modulo this prime, so that no step between ids piles them up.
+PRIME, FACTOR = (1 << 31) - 1, 1_103_515_245
 HASHES = "target int, settled boolean, doc_ids array<long>, counts array<int>, hashes binary"
 
 
@@ -29,7 +31,13 @@ def count_targets(documents: DataFrame) -> int:
 
 def by_share(documents: DataFrame, targets: int):
     """doc_id and text, grouped into shares of the documents."""
-    return documents.select("doc_id", "text", F.pmod("doc_id", F.lit(targets)).cast("int").alias("target")).groupBy("target")
+    share = F.pmod(F.col("doc_id"), F.lit(PRIME)) * FACTOR % PRIME % targets
+    return documents.select("doc_id", "text", share.cast("int").alias("target")).groupBy("target")
+
+
+def share_of(docs: np.ndarray, targets: int) -> np.ndarray:
+    """The share that each document is in."""
+    return docs % PRIME * FACTOR % PRIME % targets
 
 
 def target_of(hashes: np.ndarray, targets: int) -> np.ndarray:

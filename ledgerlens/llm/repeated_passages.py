@@ -28,6 +28,7 @@ from ledgerlens.llm.packed_hashes import (
     own_keys,
     packed,
     packed_batch,
+    share_of,
     target_of,
     unpacked,
 )
@@ -66,7 +67,7 @@ def _send(targets: int, words: int):
             firsts, first_docs, others, other_docs = first_of_each(hashes, docs)
             # Settled windows are on their way back already; they go along to any target, in even shares.
             found = [(t, False, *r) for t, *r in packed(target_of(firsts, targets), first_docs, firsts)]
-            found += [(t, True, *r) for t, *r in packed(other_docs % targets, other_docs, others)]
+            found += [(t, True, *r) for t, *r in packed(share_of(other_docs, targets), other_docs, others)]
             yield packed_batch(found)
 
     return send
@@ -88,7 +89,7 @@ def _compare(targets: int):
                 hashes, docs = (np.concatenate(x) for x in zip(*settled, strict=True))
                 settled = []
             if len(docs):
-                yield packed_batch([(t, True, *r) for t, *r in packed(docs % targets, docs, hashes)])
+                yield packed_batch([(t, True, *r) for t, *r in packed(share_of(docs, targets), docs, hashes)])
 
     return compare
 

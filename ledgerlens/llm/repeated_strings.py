@@ -34,14 +34,17 @@ from ledgerlens.llm.packed_hashes import (
     own_keys,
     packed,
     packed_batch,
+    share_of,
     target_of,
     unpacked,
 )
 from ledgerlens.llm.suffix_array import suffix_array
-from ledgerlens.llm.words import BYTE_VALUES, SLICE_BYTES, RollingHash, gather_runs, text_slices
+from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, text_slices
 from ledgerlens.sources.tables import read_table
 
 STRING_BYTES = 200
+#: Text worked on at a time; each byte of it takes more than a hundred.
+SLICE_BYTES = 1 << 19
 #: Pieces are sorted together up to this size, whole anchors at a time; anchors whose pieces can be larger are not sorted.
 SORTED_BYTES = 1 << 18
 #: Groups of strings to count for each share of the texts, which can have a hash of 8 bytes for every byte.
@@ -105,7 +108,7 @@ def _send(targets: int, size: int):
 
         Rows that are neither have the numbers of the latter in place of documents.
         """
-        for batch, data, offsets in text_slices(batches):
+        for batch, data, offsets in text_slices(batches, size=SLICE_BYTES):
             rows, _, _, anchors = anchor_runs(data, offsets, size)
             if not len(anchors):
                 continue
@@ -114,7 +117,7 @@ def _send(targets: int, size: int):
             one, sample, number = np.unique(anchors, return_index=True, return_counts=True)
             more = number > 1
             found = [(t, False, *r) for t, *r in packed(target_of(one, targets), docs[sample], one)]
-            found += [(t, True, *r) for t, *r in packed(docs[twice] % targets, docs[twice], anchors[twice])]
+            found += [(t, True, *r) for t, *r in packed(share_of(docs[twice], targets), docs[twice], anchors[twice])]
             found += [(t, None, *r) for t, *r in packed(target_of(one[more], targets), number[more] - 1, one[more])]
             yield packed_batch(found)
 
@@ -135,7 +138,7 @@ def _compare(targets: int):
                 twice = occurs_twice(hashes)
                 hashes, docs = hashes[twice], docs[twice]
             if len(docs):
-                yield packed_batch([(t, True, *r) for t, *r in packed(docs % targets, docs, hashes)])
+                yield packed_batch([(t, True, *r) for t, *r in packed(share_of(docs, targets), docs, hashes)])
 
     return compare
 
@@ -162,7 +165,7 @@ def _cut(size: int):
     def cut(texts: pa.Table, common: pa.Table) -> pa.Table:
         """The pieces at common anchors, one of each in a slice with the number of its copies."""
         wanted, found = keys_of(common), []
-        for batch, data, offsets in text_slices(texts.to_batches()):
+        for batch, data, offsets in text_slices(texts.to_batches(), size=SLICE_BYTES):
             docs, anchors, begin, length, names = runs_of(batch, data, offsets, size)
             here = np.flatnonzero(find(anchors + own_keys(docs), wanted) >= 0)
             names, sample, copies = np.unique(names[here], return_index=True, return_counts=True)
@@ -182,7 +185,7 @@ def _cut(size: int):
 def _deal_strings(size: int, groups: int):
     def strings(pieces: pa.Table) -> Iterator[pa.RecordBatch]:
         """Hashes of all strings in the pieces, packed by group, share, and whether they occur once or more here."""
-        for batch, data, offsets in text_slices(pieces.to_batches(), "piece"):
+        for batch, data, offsets in text_slices(pieces.to_batches(), "piece", SLICE_BYTES):
             starts, rows = string_starts(offsets, size)
             hashes = RollingHash(BYTE_VALUES[data]).of(starts, starts + size)
             shares, copies = batch["share"].to_numpy()[rows], batch["copies"].to_numpy()[rows]
@@ -233,22 +236,32 @@ def repeated_strings(found: list[tuple[int, int, bytes]]) -> Iterator[tuple[int,
 
 
 def repeated_starts(pieces: list[bytes], copies: np.ndarray, size: int) -> list[np.ndarray]:
-    """For each of some different pieces, where the strings start that occur more than once among all copies."""
-    text = np.frombuffer(b"\x00".join(pieces), np.uint8)
-    lengths = np.array([len(p) for p in pieces])
-    begins = np.cumsum(lengths + 1) - lengths - 1
-    piece = np.repeat(np.arange(len(pieces)), lengths + 1)[:-1]
-    order = np.array(suffix_array(text.tolist()))
-    place = order - begins[piece[order]]
-    order = order[place <= lengths[piece[order]] - size]
-    hashes = RollingHash(BYTE_VALUES[text]).of(order, order + size)
-    same = hashes[1:] == hashes[:-1]
-    repeated = copies[piece[order]] > 1
-    repeated[1:] |= same
-    repeated[:-1] |= same
-    found = np.sort(order[repeated])
-    splits = np.searchsorted(found, begins[1:])
-    return [starts - b for starts, b in zip(np.split(found, splits), begins, strict=True)]
+    """For each of some different pieces, where the strings start that occur more than once among all copies.
+
+    Only the stretches made of strings whose hash occurs twice are sorted.
+    """
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    begins = np.cumsum([0, *map(len, pieces)])
+    starts, piece = string_starts(begins, size)
+    repeated = copies[piece] > 1
+    likely = np.flatnonzero(occurs_twice(RollingHash(BYTE_VALUES[data]).of(starts, starts + size)))
+    if len(likely):
+        first = np.flatnonzero((np.diff(likely, prepend=-2) != 1) | (np.diff(piece[likely], prepend=-1) != 0))
+        counts = np.diff(np.append(first, len(likely)))
+        # A byte after each stretch, which no string that counts has in it, keeps it from the next one.
+        text = gather_runs(np.append(data, np.uint8(0)), starts[likely[first]], counts + size)
+        stretch = np.cumsum(counts + size) - counts - size
+        text[stretch[1:] - 1] = text[-1] = 0
+        order = np.array(suffix_array(text.tolist()))
+        row = np.repeat(np.arange(len(first)), counts + size)[order]
+        place = order - stretch[row]
+        whole = place < counts[row]
+        order, string = order[whole], likely[first[row[whole]] + place[whole]]
+        hashes = RollingHash(BYTE_VALUES[text]).of(order, order + size)
+        same = np.flatnonzero(hashes[1:] == hashes[:-1])
+        repeated[string[same]] = repeated[string[same + 1]] = True
+    found = starts[repeated]
+    return [part - begin for part, begin in zip(np.split(found, np.searchsorted(found, begins[1:-1])), begins, strict=False)]
 
 
 def _spans(starts: np.ndarray) -> np.ndarray:
@@ -337,7 +350,7 @@ def _remove(size: int):
         place = spans.offsets.to_numpy()[:-1][order]
         edges = spans.values.to_numpy()
         found = []
-        for batch, data, offsets in text_slices(texts.to_batches()):
+        for batch, data, offsets in text_slices(texts.to_batches(), size=SLICE_BYTES):
             _, _, begin, _, own = runs_of(batch, data, offsets, size)
             at = find(own, names)
             begin, at = begin[at >= 0], at[at >= 0]

@@ -25,7 +25,7 @@ LOWER_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 
 
 def text_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text"
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches, each with the bytes of its texts and where each text starts and the last ends.
 
@@ -37,7 +37,7 @@ def text_slices(
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         row = 0
         while row < len(texts):
-            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1)
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
             yield batch.slice(row, stop - row), data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
             row = stop
 

@@ -1,6 +1,8 @@
 import hashlib
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import packed_hashes
@@ -41,3 +43,12 @@ def test_overlaps_ties_and_many_targets(documents, monkeypatch):
 
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).collect() == []
+
+
+def test_steps_between_ids_do_not_pile_up_documents(documents):
+    for step in (1, 7, 64, 1000):
+        shares = packed_hashes.share_of(np.arange(0, 6400 * step, step) - 5, 64)
+        assert np.bincount(shares, minlength=64).max() < 200
+    rows = [(64 * i - 5, "x") for i in range(300)]
+    sizes = packed_hashes.by_share(documents(rows), 64).count().collect()
+    assert {r["target"]: r["count"] for r in sizes} == dict(Counter(packed_hashes.share_of(np.array([i for i, _ in rows]), 64).tolist()))
