@@ -25,19 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.packed_hashes import (
-    HASHES,
-    by_share,
-    count_targets,
-    find,
-    keys_of,
-    own_keys,
-    packed,
-    packed_batch,
-    share_of,
-    target_of,
-    unpacked,
-)
+from ledgerlens.llm.packed_hashes import by_share, count_targets, find, target_of
 from ledgerlens.llm.suffix_array import suffix_array
 from ledgerlens.llm.words import BYTE_VALUES, RollingHash, gather_runs, text_slices
 from ledgerlens.sources.tables import read_table
@@ -49,6 +37,8 @@ SLICE_BYTES = 1 << 19
 SORTED_BYTES = 1 << 18
 #: Groups of strings to count for each share of the texts, which can have a hash of 8 bytes for every byte.
 STRING_GROUPS = 8
+ANCHORS = pa.schema([("target", pa.int32()), ("share", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
+COMMON = pa.schema([("target", pa.int32()), ("common", pa.binary()), ("frequent", pa.binary())])
 PIECES = pa.schema([
     ("anchor", pa.int64()), ("name", pa.int64()), ("share", pa.int32()), ("copies", pa.int64()), ("piece", pa.binary())
 ])
@@ -85,12 +75,11 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
     return rows[new], starts[new] - offsets[rows[new]], starts[last] - offsets[rows[new]], hashes[anchor[new]]
 
 
-def runs_of(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Document, anchor, begin, length and name of each run's piece: the text that all its strings cover."""
+def runs_of(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Anchor, begin, length and name of each run's piece: the text that all its strings cover."""
     rows, first, last, anchors = anchor_runs(data, offsets, size)
     begin, length = first + offsets[rows], last - first + size
-    names = anchors ^ RollingHash(BYTE_VALUES[data]).of(begin, begin + length)
-    return batch["doc_id"].to_numpy()[rows], anchors, begin, length, names
+    return anchors, begin, length, anchors ^ RollingHash(BYTE_VALUES[data]).of(begin, begin + length)
 
 
 def occurs_twice(values: np.ndarray) -> np.ndarray:
@@ -102,125 +91,93 @@ def occurs_twice(values: np.ndarray) -> np.ndarray:
     return result
 
 
-def _send(targets: int, size: int):
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One of each anchor to compare, and all that occur twice in a slice on their way back.
+def equal_runs(groups: np.ndarray) -> list[tuple[int, slice]]:
+    """Each number in a sorted array, and where it is."""
+    first = np.flatnonzero(np.diff(groups, prepend=-1))
+    return [(int(groups[a]), slice(a, b)) for a, b in zip(first, [*first[1:], len(groups)], strict=False)]
 
-        Rows that are neither have the numbers of the latter in place of documents.
-        """
-        for batch, data, offsets in text_slices(batches, size=SLICE_BYTES):
-            rows, _, _, anchors = anchor_runs(data, offsets, size)
-            if not len(anchors):
-                continue
-            docs = batch["doc_id"].to_numpy()[rows]
-            twice = occurs_twice(anchors)
-            one, sample, number = np.unique(anchors, return_index=True, return_counts=True)
-            more = number > 1
-            found = [(t, False, *r) for t, *r in packed(target_of(one, targets), docs[sample], one)]
-            found += [(t, True, *r) for t, *r in packed(share_of(docs[twice], targets), docs[twice], anchors[twice])]
-            found += [(t, None, *r) for t, *r in packed(target_of(one[more], targets), number[more] - 1, one[more])]
-            yield packed_batch(found)
+
+def hashes_in(column: pa.ChunkedArray) -> np.ndarray:
+    """The sorted hashes of all rows."""
+    return np.sort(np.frombuffer(b"".join(column.to_pylist()), np.uint64))
+
+
+def _send(targets: int, size: int):
+    def send(texts: pa.Table) -> pa.Table:
+        """The anchors in a share of the texts and how often each occurs there, one row for each target."""
+        share = texts["target"][0].as_py()
+        found = [anchor_runs(data, offsets, size)[3] for _, data, offsets in text_slices(texts.to_batches(), size=SLICE_BYTES)]
+        anchors, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.Table.from_pylist([
+            {"target": target, "share": share, "hashes": anchors[part].tobytes(), "counts": counts[part].tobytes()}
+            for target, part in equal_runs(target_of(anchors, targets))
+        ], ANCHORS)
 
     return send
 
 
-def _compare(targets: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int | None, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for batch in batches:
-            for row, (target, settled) in enumerate(zip(batch["target"].to_pylist(), batch["settled"].to_pylist(), strict=True)):
-                if settled is not None:
-                    held.setdefault(None if settled else target, []).append(unpacked(batch, row))
-        while held:
-            target, parts = held.popitem()
-            hashes, docs = (np.concatenate(x) for x in zip(*parts, strict=True))
-            if target is not None:
-                twice = occurs_twice(hashes)
-                hashes, docs = hashes[twice], docs[twice]
-            if len(docs):
-                yield packed_batch([(t, True, *r) for t, *r in packed(share_of(docs, targets), docs, hashes)])
+def _compare(most: int):
+    def compare(rows: pa.Table) -> pa.Table:
+        """For each share, which of its anchors occur more than once in all texts, and which more than ``most`` times."""
+        hashes = [np.frombuffer(h, np.uint64) for h in rows["hashes"].to_pylist()]
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int64)
+        _, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        counts = np.split(np.bincount(which, counts)[which], np.cumsum([len(h) for h in hashes])[:-1])
+        return pa.Table.from_pylist([
+            {"target": share, "common": h[n > 1].tobytes(), "frequent": h[n > most].tobytes()}
+            for share, h, n in zip(rows["share"].to_pylist(), hashes, counts, strict=True) if n.max() > 1
+        ], COMMON)
 
     return compare
 
 
-def _frequent(most: int):
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The anchors that occur more than ``most`` times."""
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for batch in batches:
-            for row, (target, settled) in enumerate(zip(batch["target"].to_pylist(), batch["settled"].to_pylist(), strict=True)):
-                if not settled:
-                    hashes, numbers = unpacked(batch, row)
-                    held.setdefault(target, []).append((hashes, np.ones_like(numbers) if settled is False else numbers))
-        while held:
-            hashes, numbers = (np.concatenate(x) for x in zip(*held.popitem()[1], strict=True))
-            one, which = np.unique(hashes, return_inverse=True)
-            found = one[np.bincount(which, numbers) > most]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["anchor"])
-
-    return frequent
-
-
-def _cut(size: int):
-    def cut(texts: pa.Table, common: pa.Table) -> pa.Table:
-        """The pieces at common anchors, one of each in a slice with the number of its copies."""
-        wanted, found = keys_of(common), []
-        for batch, data, offsets in text_slices(texts.to_batches(), size=SLICE_BYTES):
-            docs, anchors, begin, length, names = runs_of(batch, data, offsets, size)
-            here = np.flatnonzero(find(anchors + own_keys(docs), wanted) >= 0)
+def once_or_more(hashes: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once, in order, and 1 or 2 for how often it occurs: once or more."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    return hashes[first], np.minimum(np.add.reduceat(copies[order], first), 2) if len(first) else copies
+
+
+def _cut(size: int, groups: int):
+    def cut(texts: pa.Table, anchors: pa.Table) -> pa.Table:
+        """The pieces at common anchors, one of each in a slice with the number of its copies.
+
+        Of pieces at frequent anchors, rows without a name have the hashes of
+        all strings, by group and whether they occur once or more here.
+        """
+        share = texts["target"][0].as_py()
+        common, frequent = hashes_in(anchors["common"]), hashes_in(anchors["frequent"])
+        found, strings = [], [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for _, data, offsets in text_slices(texts.to_batches(), size=SLICE_BYTES):
+            anchor, begin, length, names = runs_of(data, offsets, size)
+            here = np.flatnonzero(find(anchor, common) >= 0)
             names, sample, copies = np.unique(names[here], return_index=True, return_counts=True)
             here = here[sample]
+            often = find(anchor[here], frequent) >= 0
+            if often.any():
+                count = length[here[often]] - size + 1
+                starts = gather_runs(np.arange(len(data)), begin[here[often]], count)
+                hashes = RollingHash(BYTE_VALUES[data]).of(starts, starts + size)
+                strings.append(once_or_more(hashes, np.repeat(copies[often], count)))
+            here, names, copies = here[~often], names[~often], copies[~often]
             ends = np.cumsum(length[here])
             text = gather_runs(data, begin[here], length[here]).tobytes()
             found.append(pa.RecordBatch.from_arrays([
-                pa.array(anchors[here].view(np.int64)), pa.array(names.view(np.int64)),
-                pa.array(np.full(len(here), texts["target"][0].as_py()), pa.int32()), pa.array(copies),
+                pa.array(anchor[here].view(np.int64)), pa.array(names.view(np.int64)),
+                pa.array(np.full(len(here), share), pa.int32()), pa.array(copies),
                 pa.array([text[e - n:e] for e, n in zip(ends, length[here], strict=True)], pa.binary()),
             ], schema=PIECES))
+        hashes, copies = once_or_more(*(np.concatenate(x) for x in zip(*strings, strict=True)))
+        found += pa.Table.from_pylist([
+            {"anchor": group, "share": share, "copies": n, "piece": some[part].tobytes()}
+            for n, some in ((n, hashes[copies == n]) for n in (1, 2)) for group, part in equal_runs(target_of(some, groups))
+        ], PIECES).to_batches()
         return pa.Table.from_batches(found, PIECES)
 
     return cut
 
 
-def _deal_strings(size: int, groups: int):
-    def strings(pieces: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Hashes of all strings in the pieces, packed by group, share, and whether they occur once or more here."""
-        for batch, data, offsets in text_slices(pieces.to_batches(), "piece", SLICE_BYTES):
-            starts, rows = string_starts(offsets, size)
-            hashes = RollingHash(BYTE_VALUES[data]).of(starts, starts + size)
-            shares, copies = batch["share"].to_numpy()[rows], batch["copies"].to_numpy()[rows]
-            order = np.lexsort((hashes, shares))
-            hashes, shares = hashes[order], shares[order]
-            new = np.append(True, (hashes[1:] != hashes[:-1]) | (shares[1:] != shares[:-1]))
-            copies = np.minimum(np.add.reduceat(copies[order], np.flatnonzero(new)), 2)
-            hashes, shares = hashes[new], shares[new]
-            group = target_of(hashes, groups)
-            order = np.lexsort((copies, shares, group))
-            keys = np.stack([group, shares, copies])[:, order]
-            first = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))
-            group, shares, copies = keys[:, first]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(group), pa.nulls(len(first), pa.int64()), pa.array(shares, pa.int32()), pa.array(copies),
-                pa.array([h.tobytes() for h in np.split(hashes[order], first[1:])], pa.binary()),
-            ], schema=PIECES)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pieces of most anchors as they are, and the strings of the frequent ones, in rows without a name."""
-        held, total = [], 0
-        for batch in batches:
-            pieces = pa.RecordBatch.from_arrays(batch.columns[:len(PIECES)], schema=PIECES)
-            yield pieces.filter(pc.is_null(batch["frequent"]))
-            held.append(pieces.filter(pc.is_valid(batch["frequent"])))
-            total += held[-1].nbytes
-            if total >= SLICE_BYTES:
-                yield from strings(pa.Table.from_batches(held).combine_chunks())
-                held, total = [], 0
-        if total:
-            yield from strings(pa.Table.from_batches(held).combine_chunks())
-
-    return deal
-
-
 def repeated_strings(found: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, np.ndarray]]:
     """Each share's strings that occur more than once, from (share, copies, hashes) of one group."""
     parts = [np.frombuffer(hashes, np.uint64) for _, _, hashes in found]
@@ -351,7 +308,7 @@ def _remove(size: int):
         edges = spans.values.to_numpy()
         found = []
         for batch, data, offsets in text_slices(texts.to_batches(), size=SLICE_BYTES):
-            _, _, begin, _, own = runs_of(batch, data, offsets, size)
+            _, begin, _, own = runs_of(data, offsets, size)
             at = find(own, names)
             begin, at = begin[at >= 0], at[at >= 0]
             # First and last start of each repeated run of strings, in turn.
@@ -381,17 +338,14 @@ def _remove(size: int):
     return remove
 
 
-def dealt_pieces(documents: DataFrame, shares: GroupedData, targets: int, size: int) -> DataFrame:
+def dealt_pieces(shares: GroupedData, targets: int, size: int) -> DataFrame:
     """What is compared, by anchor: pieces to sort, at most SORTED_BYTES for one anchor, or strings to count."""
-    anchors = documents.select("doc_id", "text").mapInArrow(_send(targets, size), HASHES).repartition(targets, "target")
-    common = anchors.mapInArrow(_compare(targets), HASHES)
-    pieces = shares.cogroup(common.groupBy("target")).applyInArrow(
-        _cut(size), "anchor long, name long, share int, copies long, piece binary"
+    anchors = shares.applyInArrow(_send(targets, size), "target int, share int, hashes binary, counts binary")
+    common = anchors.groupBy("target").applyInArrow(
+        _compare(SORTED_BYTES // (2 * size)), "target int, common binary, frequent binary"
     )
-    # Small beside the texts: each anchor in it occurs hundreds of times.
-    frequent = anchors.mapInArrow(_frequent(SORTED_BYTES // (2 * size)), "anchor long").withColumn("frequent", F.lit(True))
-    return pieces.join(F.broadcast(frequent), "anchor", "left").mapInArrow(
-        _deal_strings(size, STRING_GROUPS * targets), pieces.schema
+    return shares.cogroup(common.groupBy("target")).applyInArrow(
+        _cut(size, STRING_GROUPS * targets), "anchor long, name long, share int, copies long, piece binary"
     )
 
 
@@ -405,9 +359,9 @@ def remove_repeated_strings(documents: DataFrame, size: int = STRING_BYTES) -> D
     """
     documents = documents.where("doc_id is not null")
     targets = count_targets(documents)
-    # The texts are dealt to shares once; both steps that need them read the same shuffle.
+    # The texts are dealt to shares once; all steps that need them read the same shuffle.
     shares = by_share(documents, targets)
-    repeated = dealt_pieces(documents, shares, targets, size).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    repeated = dealt_pieces(shares, targets, size).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_pieces(size), "target int, name long, spans array<long>"
     )
     return shares.cogroup(repeated.groupBy("target")).applyInArrow(

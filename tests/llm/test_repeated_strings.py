@@ -52,7 +52,7 @@ def test_no_task_sorts_all_surroundings_of_a_common_passage(documents):
     passage = some(400)
     rows = [(i, some(150) + passage + some(150)) for i in range(1500)]
     frame = documents(rows)
-    dealt = dealt_pieces(frame, packed_hashes.by_share(frame, 3), 3, 200).where("name is not null")
+    dealt = dealt_pieces(packed_hashes.by_share(frame, 3), 3, 200).where("name is not null")
     sizes = dealt.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("n")).agg(F.max("n")).first()[0]
     assert (sizes or 0) <= SORTED_BYTES
     got = sorted((*r[:4], bytes(r[4])) for r in remove_repeated_strings(frame).collect())
