@@ -148,14 +148,14 @@ class UnigramModel:
             back[to] = length[low:high][better]
             chosen[to] = piece[low:high][better]
 
-        result = np.full(len(data), -1)
+        result, places = np.full(len(data), -1), np.arange(len(data))
         at, word = ends + np.arange(len(starts)), np.arange(len(starts))
         while len(at):
             width, piece = back[at], chosen[at]
             at = at - width
             known = piece >= 0
             result[at[known] - word[known]] = piece[known]
-            lost = gather_runs(np.arange(len(data)), (at - word)[~known], width[~known])
+            lost = gather_runs(places, (at - word)[~known], width[~known])
             result[lost] = self.byte_ids[data[lost]]
             more = at > starts[word] + word
             at, word = at[more], word[more]

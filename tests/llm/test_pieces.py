@@ -1,4 +1,5 @@
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -61,5 +62,15 @@ def test_odd_texts(spark, documents, folder_of):
     assert [r["text"] for r in encode_all_documents(spark, folder).orderBy("doc_id").collect()] == [t or "" for t in texts]
 
 
+def test_long_text_without_spaces_takes_linear_time():
+    model = default_model()
+    characters = np.random.default_rng(3).integers(0x4E00, 0x9FFF, 340_000)
+    data = np.frombuffer("".join(map(chr, characters)).encode(), np.uint8)
+    began = time.process_time()
+    ids, counts = model.encode(data, np.array([0, len(data)]))
+    assert counts.tolist() == [len(ids)]
+    assert time.process_time() - began < 90
+
+
 def test_empty_table(spark, documents, folder_of):
     assert encode_all_documents(spark, folder_of(documents=documents([]))).collect() == []
