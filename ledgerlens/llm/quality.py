@@ -123,6 +123,8 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     table = sample.select("kind", "text").mapInArrow(features, "kind int, features binary").toArrow()
     kind = table["kind"].to_numpy()
     rows = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    if len(np.unique(kind)) < 2:
+        raise ValueError("no labelled text of quality 1, or no other text, is among the documents")
     return fit(rows[kind == 0], rows[kind == 1], prior)
 
 

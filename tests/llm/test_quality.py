@@ -38,6 +38,12 @@ def test_no_positives_is_an_error(documents):
         train(documents([(1, "a")]), labels)
 
 
+def test_positives_without_texts_are_an_error(documents):
+    labels = documents([(i, "") for i in range(9)]).selectExpr("doc_id", "1 as quality")
+    with pytest.raises(ValueError, match="quality 1"):
+        train(documents([(i, "a") for i in range(100, 120)]), labels)
+
+
 def test_unlabelled_positives_do_not_count_as_negatives():
     random = np.random.default_rng(0)
     make = lambda centre, n: np.c_[random.normal(centre, 1, n), np.zeros((n, FEATURES - 1))]
