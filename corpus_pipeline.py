@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sources mixed to their weights: documents may be repeated, cut or left out."""
+    """The sources mixed to their weights: documents may be repeated or left out."""
     return mixing.mixed_documents(docs)
 
 

@@ -10,22 +10,20 @@ source has as many shards as its own words need, so that each holds many
 blocks, however large the other sources are.
 Within a shard a seeded order of the documents makes a stream of words; the
 shard takes it as often as its quota holds it, and for the rest takes it from
-its start up to the quota's edge.  So documents are taken whole, except for
-the one at the edge, of which the first words are taken.
+its start up to the quota's edge.  The document at the edge counts with its
+words before the edge; the mixed texts hold it whole or not at all, whichever
+is nearer.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
@@ -33,6 +31,8 @@ from ledgerlens.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHT_CYCLE = (5, 2, 1)
 BLOCK_WORDS = 64
+#: The smallest target is worth this many blocks at least, so that no source is rounded away.
+LEAST_BLOCKS = 16
 SHARD_WORDS = 2_000_000
 
 
@@ -114,6 +114,7 @@ def mix_sources(
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["size"] for r in totals], dtype=np.int64)
     targets = target_words(sizes, np.array(weigh([r["source"] for r in totals])), max_repeats)
+    block_words = max(1, min(block_words, int(min(targets[targets > 0], default=0)) // LEAST_BLOCKS))
     blocks = apportion(targets, round(sizes.sum() / block_words))
     mix = spark.createDataFrame(
         [
@@ -149,31 +150,15 @@ def mix_sources(
     )
 
 
-@F.pandas_udf(StringType())
-def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
-    """Each text up to the end of its first ``count`` words."""
-    word = re.compile(WORD)
-    ends = (next(islice(word.finditer(t), n - 1, None)).end() for t, n in zip(texts, counts, strict=True))
-    return pd.Series([t[:end] for t, end in zip(texts, ends, strict=True)], dtype=object)
-
-
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``documents``.
 
-    A document appears once for each time that it is taken whole, and once
-    more, cut after the words taken, where the mix takes only a part.
+    A document appears once for each time that it is taken, always with its
+    whole text; of one that is taken in part, half or more counts as taken.
     """
-    taken = mix_sources(documents, **options).where("taken > 0").select(
-        "doc_id", F.explode(F.expr(
-            "concat(array_repeat(0L, int(taken div size)), if(taken % size > 0, array(taken % size), array()))"
-        )).alias("_cut")
-    )
-    joined = documents.join(taken, "doc_id")
-    whole = joined.where("_cut = 0").select(*documents.columns)
-    part = joined.where("_cut > 0").withColumn("text", first_words("text", "_cut"))
-    if "n_chars" in documents.columns:
-        part = part.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return whole.unionByName(part.select(*documents.columns))
+    times = F.expr("int((2 * taken + size) div (2 * size))")
+    taken = mix_sources(documents, **options).where("taken > 0").select("doc_id", F.explode(F.array_repeat(F.lit(0), times)))
+    return documents.join(taken, "doc_id").select(*documents.columns)
 
 
 def mix_all_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,23 +63,25 @@ def test_small_source_is_mixed_in_full_beside_a_large_one(spark, documents):
     assert sum(r["taken"] for r in rows) == pytest.approx(3 * 5 * 300, abs=64)
 
 
-def test_materialised_mix_has_the_words_taken(spark, documents):
-    frame = documents([(i, " ".join(f"w{i}\n" for _ in range(50 + i)), "ab"[i > 20]) for i in range(40)])
-    words = defaultdict(int)
-    for r in mixed_documents(frame).collect():
-        words[r["doc_id"]] += len(r["text"].split())
-        assert r["n_chars"] == len(r["text"])
-    assert words == {r["doc_id"]: r["taken"] for r in mix_sources(frame).collect() if r["taken"]}
+def test_tiny_sources_get_their_targets(spark, documents):
+    frame = documents([(i, "w " * 90, "large") for i in range(500)] + [(-i, "a b c", f"tiny{i}") for i in range(1, 10)])
+    rows = mix_sources(frame).where("source != 'large'").collect()
+    assert len(rows) == 9
+    assert all(r["target"] == 9 == r["taken"] for r in rows)
 
 
 def test_documents_are_mixed_whole(spark, documents):
     texts = {i: " ".join(f"w{i}_{k}" for k in range(100 + i)) for i in range(90)}
     frame = documents([(i, text, "abc"[i % 3]) for i, text in texts.items()])
-    cut = defaultdict(int)
+    times = defaultdict(int)
     for r in mixed_documents(frame).collect():
-        assert texts[r["doc_id"]].startswith(r["text"])
-        cut[r["source"]] += r["text"] != texts[r["doc_id"]]
-    assert set(cut) == set("abc") and max(cut.values()) <= 1
+        assert r["text"] == texts[r["doc_id"]]
+        times[r["doc_id"]] += 1
+    rows = mix_sources(frame).collect()
+    assert all(abs(times[r["doc_id"]] - r["taken"] / r["size"]) <= 0.5 for r in rows)
+    for source in "abc":
+        got = sum(times[r["doc_id"]] * r["size"] for r in rows if r["source"] == source)
+        assert got == pytest.approx(next(r["target"] for r in rows if r["source"] == source), abs=190)
 
 
 def test_empty_table(documents):
