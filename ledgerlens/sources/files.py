@@ -6,7 +6,9 @@ unchanged on a folder of files.  File contents are read by Spark's
 ``binaryFile`` source on the executors; only file names reach the driver,
 as with any file scan.  Zero-byte files, which ``binaryFile`` skips, are
 added back with empty content so that an empty archive is reported instead
-of silently ignored.  A missing folder, or one without matching files, gives
+of silently ignored.  So are files whose name starts with an underscore or a
+dot: Spark takes those for hidden, so they are read from copies with plain
+names.  A missing folder, or one without matching files, gives
 an empty listing.
 """
 
@@ -17,6 +19,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import new_work_dir
+
+HIDDEN = ("_", ".")
 LISTING_SCHEMA = "path string, modification_time timestamp_ntz, length long, content binary"
 
 
@@ -39,12 +44,29 @@ def _literal(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
+def _read_hidden(spark: SparkSession, entries: list[tuple[str, int, int]]) -> DataFrame:
+    """Files that Spark would pass over, by way of numbered copies in the shared work folder."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    copies = new_work_dir(spark, "hidden-files")
+    for number, (path, _, _) in enumerate(entries):
+        source, target = hadoop.Path(path), hadoop.Path(f"{copies}/{number}")
+        hadoop.FileUtil.copy(source.getFileSystem(conf), source, target.getFileSystem(conf), target, False, conf)
+    names = spark.createDataFrame([(n, p, m) for n, (p, _, m) in enumerate(entries)], "number int, original string, millis long")
+    number = F.element_at(F.split("path", "/"), -1).cast("int")
+    read = spark.read.format("binaryFile").load(copies).withColumn("number", number)
+    return read.join(F.broadcast(names), "number").select(
+        F.col("original").alias("path"), F.timestamp_millis("millis").cast("timestamp_ntz").alias("modification_time"),
+        "length", "content",
+    )
+
+
 def scan_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Files directly in ``folder`` whose name ends with ``suffix`` (case-sensitive)."""
     entries = _list(spark, folder, suffix)
     empty = spark.createDataFrame([], LISTING_SCHEMA)
-    readable = [p for p, n, _ in entries if n > 0 and not p.rsplit("/", 1)[-1].startswith(("_", "."))]
-    parts = []
+    hidden = [e for e in entries if e[1] > 0 and e[0].rsplit("/", 1)[-1].startswith(HIDDEN)]
+    readable = [p for p, n, _ in entries if n > 0 and not p.rsplit("/", 1)[-1].startswith(HIDDEN)]
+    parts = [_read_hidden(spark, hidden)] if hidden else []
     if readable:
         read = spark.read.format("binaryFile").load([_literal(p) for p in readable])
         parts.append(

@@ -325,3 +325,14 @@ def test_uncommitted_run_is_ignored(spark, files, tmp_path):
     (broken / "_SUCCESS").unlink()
     assert read_loaded_ledger(spark, loaded).count() == first
     assert run_ledger_load(spark, files, empty_ledger(spark), loaded, rejects).accepted.count() == 0
+
+
+def test_files_with_hidden_names_are_read(spark, tmp_path):
+    from ledgerlens.sources.files import scan_folder
+
+    for name in ("_x.zip", ".y.zip", "plain.zip", "_other.csv"):
+        (tmp_path / name).write_bytes(name.encode())
+    rows = scan_folder(spark, str(tmp_path), ".zip").collect()
+    assert {r["path"].rsplit("/", 1)[-1]: bytes(r["content"]) for r in rows} == {
+        "_x.zip": b"_x.zip", ".y.zip": b".y.zip", "plain.zip": b"plain.zip"
+    }
