@@ -113,6 +113,23 @@ def late_statement_rows(ledger: DataFrame) -> DataFrame:
     )
 
 
+def latest_statements(typed: DataFrame) -> DataFrame:
+    """The rows of a typed ledger without balances that a later quarter's files state anew.
+
+    A statement is all rows of one insurer, account and date; those from files
+    of its latest quarter stay.  Rows that lack one of the three, or whose file
+    names no quarter, stay as well and replace nothing.  They get groups of
+    their own, so that no task gets all of them.
+    """
+    year, quarter = file_quarter(F.col("source_file"))
+    keys = ["reg_ans", "cd_conta_contabil", "data"]
+    filed = F.when(F.expr(" and ".join(f"{k} is not null" for k in keys)), quarter_index(year, quarter))
+    alone = F.when(F.col("_filed").isNull(), F.xxhash64("source_file", "row_no"))
+    latest = F.max("_filed").over(Window.partitionBy(*keys, alone))
+    rows = dedupe_reloaded(typed).withColumn("_filed", filed).withColumn("_latest", latest)
+    return rows.where("_latest is null or _filed = _latest").select(*typed.columns)
+
+
 def ledger_file_quality(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Per source file: lines and counts of each kind of defect.
 

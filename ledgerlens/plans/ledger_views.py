@@ -96,6 +96,11 @@ def late_statement_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_statement_rows(ledger(spark, folder))
 
 
+def latest_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed ledger with restated balances in place of those filed earlier."""
+    return quality.latest_statements(typed_ledger(ledger(spark, folder)))
+
+
 def ledger_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and defects per loaded statement file."""
     return quality.ledger_file_quality(ledger(spark, folder), registry(spark, folder))
@@ -284,6 +289,23 @@ WHERE d IS NOT NULL AND regexp_matches(source_file, '^[^/]*/[1-4]T[0-9]{{4}}')
   AND (file_year * 4 + file_quarter - 1) - (year(d) * 4 + quarter(d) - 1) >= 1
 """
 
+LATEST_STATEMENTS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT ON (source_file, row_no) *,
+    CASE WHEN k IS NOT NULL AND cd_conta_contabil IS NOT NULL AND d IS NOT NULL THEN
+      TRY_CAST(regexp_extract(source_file, '^[^/]*/([1-4])T([0-9]{{4}})', 2) AS INTEGER) * 4
+      + TRY_CAST(regexp_extract(source_file, '^[^/]*/([1-4])T([0-9]{{4}})', 1) AS INTEGER) END AS filed
+  FROM ({TYPED_LEDGER_SQL})
+)
+SELECT d AS data, k AS reg_ans, cd_conta_contabil, descricao, CAST(o AS DECIMAL(18,2)) AS vl_saldo_inicial,
+       CAST(c AS DECIMAL(18,2)) AS vl_saldo_final, source_file, row_no
+FROM t
+WHERE filed IS NULL OR NOT EXISTS (
+  SELECT 1 FROM t AS later
+  WHERE later.k = t.k AND later.cd_conta_contabil = t.cd_conta_contabil AND later.d = t.d AND later.filed > t.filed
+)
+"""
+
 LEDGER_FILE_QUALITY_SQL = f"""
 WITH t AS ({TYPED_LEDGER_SQL}),
 keys AS (SELECT DISTINCT trim(registro_ans, ' ') AS rk FROM insurers)

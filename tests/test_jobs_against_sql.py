@@ -31,6 +31,7 @@ CASES = {
     "PADDED_KEY_VARIANTS_SQL": ledger_views.padded_key_variants,
     "REPEATED_LEDGER_LINES_SQL": ledger_views.repeated_ledger_lines,
     "LATE_STATEMENT_ROWS_SQL": ledger_views.late_statement_rows,
+    "LATEST_STATEMENTS_SQL": ledger_views.latest_statements,
     "LEDGER_FILE_QUALITY_SQL": ledger_views.ledger_file_quality,
     "UNMATCHED_LEDGER_KEYS_SQL": ledger_views.unmatched_ledger_keys,
     "FILING_COVERAGE_SQL": ledger_views.filing_coverage,
