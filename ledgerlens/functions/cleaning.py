@@ -83,6 +83,18 @@ def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE, strict: bool
     return F.when(unreadable, F.raise_error(F.concat(F.lit("unreadable amount: "), c)).cast(type_)).otherwise(value)
 
 
+def parse_written_amount(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
+    """Read a balance written for people: ``R$ 1.234,56``.
+
+    Spaces and one ``R$`` are left out.  Digits are plain or split by ``.``
+    into groups of three, and decimals follow a ``,``.  Anything else gives
+    NULL.
+    """
+    text = F.regexp_replace(F.replace(_col(c), F.lit(" "), F.lit("")), r"(?s)^(.*?)R\$", "$1")
+    number = F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+    return F.when(text.rlike(r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]+)?\z"), number.try_cast(type_))
+
+
 # Shape of the text each date format can read.  Checking the shape first
 # keeps text of another shape away from the formatter, whose failures are
 # slow, and ISO dates are read by the plain date cast, which is equally
@@ -90,6 +102,7 @@ def parse_decimal_comma(c: Column | str, type_: str = AMOUNT_TYPE, strict: bool
 _DATE_SHAPES = {
     "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
     "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
+    "yyyy/M/d": r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z",
 }
 
 
