@@ -151,6 +151,17 @@ def link_members(members: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def band_meetings(sets: DataFrame) -> DataFrame:
+    """(a, b): each set that agrees with others on a band of registers, and the smallest doc_id among them."""
+    bands = sets.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1))).alias("band"), "registers")
+    bands = bands.select("doc_id", F.xxhash64(
+        "band", F.substring("registers", F.col("band") * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))
+    ).alias("key"))
+    met = bands.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    # Size estimates leave out that explode makes a row of each band; without the hint, all bands could be broadcast.
+    return bands.join(met.hint("merge"), "key").select(F.col("doc_id").alias("a"), "b").where("a <> b")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -173,12 +184,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = signatures.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
     sets = written(first.join(signatures.drop("set_digest"), "doc_id"), "sets")
 
-    bands = sets.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1))).alias("band"), "registers")
-    bands = bands.select("doc_id", F.xxhash64(
-        "band", F.substring("registers", F.col("band") * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))
-    ).alias("key"))
-    met = bands.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(bands.join(met, "key").select(F.col("doc_id").alias("a"), "b").where("a <> b"))
+    clusters = connected_components(band_meetings(sets))
 
     members = written(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
                       .join(sets, "doc_id"), "members")

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from ledgerlens.llm.near_duplicates import REGISTERS, likelihood_slope, near_duplicate_documents, near_duplicates, sketch
+from ledgerlens.llm.near_duplicates import REGISTERS, band_meetings, likelihood_slope, near_duplicate_documents, near_duplicates, sketch
 from ledgerlens.operators.components import smallest_reachable
 
 
@@ -49,6 +49,13 @@ def test_large_cluster_in_many_chunks(spark, documents, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_bands_are_never_broadcast(spark):
+    rows = [(i, bytes([i // 2]) * REGISTERS) for i in range(1, 6)]
+    met = band_meetings(spark.createDataFrame(rows, "doc_id long, registers binary"))
+    assert {tuple(r) for r in met.collect()} == {(3, 2), (5, 4)}
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_short_blank_and_missing_texts(documents):
     rows = [(4, "One two"), (2, "one TWO"), (3, None), (1, ""), (5, " \n"), (6, "Éa b"), (7, "éa b"), (8, "one two three")]
     assert sorted(tuple(r) for r in near_duplicates(documents(rows), 85).collect()) == brute_force(rows)
