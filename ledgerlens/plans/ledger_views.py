@@ -61,7 +61,7 @@ def write_partitioned_ledger(spark: SparkSession, folder: str, out_path: str | N
     typed = typed_ledger(ledger(spark, folder))
     typed = typed.withColumns({"year": F.year("data"), "quarter": F.quarter("data")})
     path = out_path or f"{new_work_dir(spark, 'ledger-typed')}/ledger"
-    write_table(typed, path, partition_by=["year", "quarter"])
+    write_table(typed, path, partition_by=["year", "quarter"], spread_by=["source_file", "row_no"])
     schema = TYPED_LEDGER_SCHEMA + ", year int, quarter int"
     return spark.read.schema(schema).parquet(path)
 
