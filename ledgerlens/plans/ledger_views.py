@@ -212,7 +212,7 @@ def write_ranking_ledger(spark: SparkSession, folder: str, out_path: str | None
     from ledgerlens.operators.ledger import ranking_layout
 
     path = out_path or f"{new_work_dir(spark, 'ranking-ledger')}/ledger"
-    write_table(ranking_layout(ledger(spark, folder)), path, partition_by=["year", "quarter"])
+    write_table(ranking_layout(ledger(spark, folder)), path, partition_by=["year", "quarter"], spread_by=["source_file", "row_no"])
     schema = (
         "data date, reg_ans string, cd_conta_contabil string, descricao string, vl_saldo_inicial decimal(18,2), "
         "vl_saldo_final decimal(18,2), source_file string, row_no long, year int, quarter int"

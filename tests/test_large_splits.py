@@ -17,7 +17,7 @@ def lines(spark):
     return spark.createDataFrame(rows, LEDGER).coalesce(1)
 
 
-@pytest.mark.parametrize("write", [ledger_views.write_partitioned_ledger])
+@pytest.mark.parametrize("write", [ledger_views.write_partitioned_ledger, ledger_views.write_ranking_ledger])
 def test_one_split_of_one_quarter_is_written_by_many_tasks(spark, lines, tmp_path, write):
     lines.write.parquet(str(tmp_path / "ledger_lines.parquet"))
     key = "spark.sql.adaptive.coalescePartitions.enabled"
