@@ -101,6 +101,15 @@ def parse_ledger_values(ledger: DataFrame) -> DataFrame:
     )
 
 
+def by_record(ledger: DataFrame) -> DataFrame:
+    """The same rows with all copies of a record (source_file, row_no) in one partition.
+
+    Records rarely repeat, so grouping them before the shuffle saves nothing
+    and makes each task hold its whole input split.
+    """
+    return ledger.repartition("source_file", "row_no")
+
+
 def dedupe_reloaded(ledger: DataFrame) -> DataFrame:
     """One row per (source_file, row_no).
 
@@ -108,7 +117,7 @@ def dedupe_reloaded(ledger: DataFrame) -> DataFrame:
     record number; lines a file itself repeats have other record numbers and
     are all kept.  Idempotent.
     """
-    return ledger.dropDuplicates(["source_file", "row_no"])
+    return by_record(ledger).dropDuplicates(["source_file", "row_no"])
 
 
 def ranking_layout(ledger: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Ledger jobs whose tasks hold a share of the rows, not a whole input split."""
 
+import re
+
 import pytest
 
+from ledgerlens.operators.quality import latest_statements
 from ledgerlens.plans import ledger_views
 
 LEDGER = (
@@ -29,3 +32,14 @@ def test_one_split_of_one_quarter_is_written_by_many_tasks(spark, lines, tmp_pat
         spark.conf.set(key, before)
     assert sorted(r["row_no"] for r in written.collect()) == list(range(200))
     assert len(written.inputFiles()) > 1
+
+
+def shuffled_before_grouping(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    shuffle = re.search(r"Exchange hashpartitioning\(source_file#\d+, row_no#\d+L, \d+\)[^\n]*\n([^\n]*)", plan)
+    return shuffle is not None and "Aggregate" not in shuffle[1] and "Sort" not in shuffle[1]
+
+
+@pytest.mark.parametrize("job", [latest_statements])
+def test_records_are_shuffled_before_they_are_grouped(lines, job):
+    assert shuffled_before_grouping(job(lines))
