@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ledgerlens.operators.ledger import dedupe_reloaded
 from ledgerlens.operators.quality import latest_statements
 from ledgerlens.plans import ledger_views
 
@@ -40,6 +41,6 @@ def shuffled_before_grouping(df):
     return shuffle is not None and "Aggregate" not in shuffle[1] and "Sort" not in shuffle[1]
 
 
-@pytest.mark.parametrize("job", [latest_statements])
+@pytest.mark.parametrize("job", [dedupe_reloaded, latest_statements])
 def test_records_are_shuffled_before_they_are_grouped(lines, job):
     assert shuffled_before_grouping(job(lines))
