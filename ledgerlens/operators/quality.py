@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cleaning import is_missing, trim_key
 from ledgerlens.functions.periods import quarter_index, quarter_label
 from ledgerlens.functions.text import fold_loose, fold_loose_text, is_claims_account, CLAIMS_PHRASES
-from ledgerlens.operators.ledger import TEXT_COLUMNS, dedupe_reloaded, opening_minus_closing, with_quarter, with_typed_values
+from ledgerlens.operators.ledger import TEXT_COLUMNS, by_record, dedupe_reloaded, opening_minus_closing, with_quarter, with_typed_values
 from ledgerlens.operators.registry import registry_keys
 
 REJECT_COLUMNS = ("source_file", "row_no", "stage", "reason", "raw")
@@ -153,11 +153,9 @@ def ledger_file_quality(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         "padded_key": padded,
     }
 
-    def count_if(c):
-        return F.sum(F.when(c, 1).otherwise(0)).cast("long")
-
-    per_record = typed.groupBy("source_file", "row_no", "_key").agg(
-        F.count(F.lit(1)).alias("_n"), *[count_if(c).alias(name) for name, c in flags.items()]
+    flagged = typed.select("source_file", "row_no", "_key", *[F.when(c, 1).otherwise(0).alias(name) for name, c in flags.items()])
+    per_record = by_record(flagged).groupBy("source_file", "row_no", "_key").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(name).alias(name) for name in flags]
     )
     per_key = per_record.groupBy("source_file", "_key").agg(
         F.sum("_n").alias("_lines"),
@@ -313,7 +311,7 @@ def loaded_archives(ledger: DataFrame) -> DataFrame:
     what reloading added.  Dates are read as the rankings read them.
     """
     typed = with_typed_values(ledger).withColumn("archive", F.substring_index("source_file", "/", 1))
-    per_record = typed.groupBy("archive", "source_file", "row_no").agg(
+    per_record = by_record(typed.select("archive", "source_file", "row_no", "_date", "_key")).groupBy("archive", "source_file", "row_no").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_date").alias("_first"),
         F.max("_date").alias("_last"),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerlens.operators.ledger import dedupe_reloaded
-from ledgerlens.operators.quality import latest_statements
+from ledgerlens.operators.quality import latest_statements, ledger_file_quality, loaded_archives
 from ledgerlens.plans import ledger_views
 
 LEDGER = (
@@ -41,6 +41,11 @@ def shuffled_before_grouping(df):
     return shuffle is not None and "Aggregate" not in shuffle[1] and "Sort" not in shuffle[1]
 
 
-@pytest.mark.parametrize("job", [dedupe_reloaded, latest_statements])
+@pytest.mark.parametrize("job", [dedupe_reloaded, latest_statements, loaded_archives])
 def test_records_are_shuffled_before_they_are_grouped(lines, job):
     assert shuffled_before_grouping(job(lines))
+
+
+def test_file_quality_shuffles_records_before_it_groups_them(spark, lines):
+    registry = spark.createDataFrame([(1, "1")], "id long, registro_ans string")
+    assert shuffled_before_grouping(ledger_file_quality(lines, registry))
