@@ -1,8 +1,10 @@
 """Registry rows whose legal names have nearly the same words.
 
-Two sets of words that are alike enough share one of their rarest words: as
-many of them have to be looked at as may be missing, and one more.  Only names
-that meet in such a word are compared.
+Two sets of words that are alike enough have a certain number of words in
+common, which follows from their sizes.  With the rarest words first, the first
+common one stands early enough in both sets for the others to come after it.
+Only names of two such sizes that meet in such an early word are compared, so
+words that most names have bring hardly any names together.
 """
 
 from __future__ import annotations
@@ -17,6 +19,21 @@ from ledgerlens.operators.components import registry_entity_groups
 SIMILARITY = 0.8
 
 
+def candidate_pairs(names: DataFrame, threshold: float) -> DataFrame:
+    """name_a and name_b of the sets of words that may reach the threshold; ``names`` has name and words."""
+    each = names.select("name", F.size("words").alias("size"), F.explode("words").alias("word"))
+    counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("names"))
+    ranked = each.join(counts, "word").groupBy("name", "size").agg(F.array_sort(F.collect_list(F.struct("names", "word"))).alias("ranked"))
+    # Bounds are a little wider than exact, so that rounding never hides a word.
+    sizes = F.sequence(F.ceil(F.col("size") * threshold - 1e-9).cast("int"), F.floor(F.col("size") / threshold + 1e-9).cast("int"))
+    common = F.ceil((F.col("size") + F.col("size_b")) * threshold / (1 + threshold) - 1e-9).cast("int")
+    early = F.slice("ranked", F.lit(1), F.col("size") - common + 1)
+    keyed = ranked.withColumn("size_b", F.explode(sizes)).select("name", "size", "size_b", F.explode(early["word"]).alias("word"))
+    other = keyed.select(F.col("name").alias("name_b"), F.col("size").alias("size_b"), F.col("size_b").alias("size"), "word")
+    met = keyed.join(other, ["word", "size", "size_b"]).where(F.col("name") < F.col("name_b"))
+    return met.select(F.col("name").alias("name_a"), "name_b").distinct()
+
+
 def match_names(registry: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """id_a, id_b and similarity (words in both names / words in either) of all pairs that reach the threshold.
 
@@ -27,16 +44,7 @@ def match_names(registry: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     named = registry.select("id", F.array_sort(words).alias("words")).where(F.size("words") > 0)
     named = named.withColumn("name", F.sha2(F.array_join("words", " "), 256)).persist(StorageLevel.MEMORY_AND_DISK)
     names = named.select("name", "words").dropDuplicates(["name"])
-    each = names.select("name", F.size("words").alias("size"), F.explode("words").alias("word"))
-    counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("names"))
-    ranked = each.join(counts, "word").groupBy("name", "size").agg(F.array_sort(F.collect_list(F.struct("names", "word"))).alias("ranked"))
-    # A little less than the exact product, so that rounding never hides a word.
-    needed = F.ceil(F.col("size") * threshold - 1e-9).cast("int")
-    rarest = ranked.select("name", "size", F.explode(F.slice("ranked", F.lit(1), F.col("size") - needed + 1)).alias("r"))
-    keyed = rarest.select("name", "size", F.col("r.word").alias("word"))
-    other = keyed.select(F.col("name").alias("name_b"), F.col("size").alias("size_b"), "word")
-    alike = (F.col("name") < F.col("name_b")) & (F.least("size", "size_b") >= F.greatest("size", "size_b") * threshold - 1e-9)
-    pairs = keyed.join(other, "word").where(alike).select(F.col("name").alias("name_a"), "name_b").distinct()
+    pairs = candidate_pairs(names, threshold)
     a, b = (names.select(F.col("name").alias(f"name_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     similar = pairs.join(a, "name_a").join(b, "name_b").select(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.operators.ledger import parse_ledger_values
-from ledgerlens.operators.name_matches import match_names
+from ledgerlens.operators.name_matches import candidate_pairs, match_names
 from ledgerlens.operators.peer_groups import account_profiles, peer_groups
 from ledgerlens.plans.ledger_views import account_rollup_breaks, insurer_peer_groups, match_insurers_by_name, registry_entity_groups
 
@@ -102,3 +102,9 @@ def test_peer_groups_of_few_profiles(spark):
     got = {r["reg_ans"]: (r["peer_group"], r["distance"]) for r in peer_groups(ledger).collect()}
     assert set(got) == {"1", "2", "3"} and got["1"] == got["2"] != got["3"] and {d for _, d in got.values()} == {0.0}
     assert peer_groups(ledger.limit(0)).collect() == []
+
+
+def test_names_with_only_common_words_alike_are_not_compared(spark):
+    # Names made up for the test: each has one word of its own and the same four.
+    names = [(f"n{i}", [f"own{i}", "planos", "de", "saude", "ltda"]) for i in range(50)]
+    assert candidate_pairs(spark.createDataFrame(names, "name string, words array<string>"), 0.8).count() == 0
