@@ -64,6 +64,17 @@ def _deliveries(spark: SparkSession, landing: str, source_format: str, files_per
     )
 
 
+def _plan_as(batch: DataFrame, spark: SparkSession) -> SparkSession:
+    """The session of a micro-batch, with adaptive execution as in ``spark``.
+
+    A stream's own session has it off, and then every shuffle of a load has
+    all its partitions, however few rows a batch brings.
+    """
+    key = "spark.sql.adaptive.enabled"
+    batch.sparkSession.conf.set(key, spark.conf.get(key))
+    return batch.sparkSession
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
@@ -190,7 +201,7 @@ def load_ledger(spark: SparkSession, landing: str, stored_ledger: DataFrame, loa
     deliveries = _deliveries(spark, landing, source_format, files_per_batch, ".zip")
     def load(batch: DataFrame, epoch: int) -> None:
         result = run_ledger_load(
-            batch.sparkSession, batch, stored_ledger, loaded_table, rejects, run_id=f"epoch-{epoch}"
+            _plan_as(batch, spark), batch, stored_ledger, loaded_table, rejects, run_id=f"epoch-{epoch}"
         )
         result.inventory.unpersist()
         result.records.unpersist()
@@ -215,7 +226,7 @@ def upsert_registry(spark: SparkSession, landing: str, initial_registry: DataFra
     deliveries = _deliveries(spark, landing, source_format, files_per_batch, ".csv")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
+        session = _plan_as(batch, spark)
         previous = versions.latest_before(session, table, epoch)
         current = session.read.parquet(previous) if previous else initial_registry
         parsed = read_registry_batch(batch)
